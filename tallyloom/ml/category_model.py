@@ -4,11 +4,13 @@ import statistics
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model, PipelineModel
+import numpy as np
+from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
 
 from tallyloom.concurrency import map_concurrently
 from tallyloom.ml.encoding import CodeTables
+from tallyloom.ml.fitted import Fitted
 from tallyloom.ml.training import Examples, with_features
 from tallyloom.sources.workspace import JobFolder
 
@@ -18,7 +20,7 @@ class CategoryModel:
     """A fitted model with its code tables, and the ``details`` needed to read its output."""
 
     codes: CodeTables
-    model: Model
+    fitted: Fitted
     details: Mapping[str, object]
 
     @classmethod
@@ -26,21 +28,20 @@ class CategoryModel:
         """Read a model from the folder that it was saved to."""
         if not folder.has("model.json"):
             raise FileNotFoundError(f"There is no saved model in {folder.root}; train one first")
-        (model,) = PipelineModel.load(folder.path("model")).stages
-        return cls(CodeTables.load(folder), model, folder.load_json("model.json"))
+        return cls(CodeTables.load(folder), Fitted.load(folder), folder.load_json("model.json"))
 
     def save(self, folder: JobFolder) -> None:
         """Save the model to the folder that holds its code tables."""
-        PipelineModel([self.model]).write().overwrite().save(folder.path("model"))
+        self.fitted.save(folder)
         folder.store_json("model.json", self.details)
 
     def predict(self, frame: DataFrame) -> DataFrame:
-        """Encode rows as in training, and add the model's output columns."""
-        return self.model.transform(with_features(self.codes.encode(frame), self.codes.columns))
+        """Encode rows as in training, and add the model's output."""
+        return self.fitted.predict(with_features(self.codes.encode(frame), self.codes.columns))
 
-    def by_field(self, weights) -> dict[str, float]:
-        """Name a vector of importances or coefficients by field, the largest in size first."""
-        named = zip(self.codes.fields, weights.toArray().tolist())
+    def by_field(self, weights: np.ndarray) -> dict[str, float]:
+        """Name importances or coefficients by field, the largest in size first."""
+        named = zip(self.codes.fields, weights.tolist())
         return dict(sorted(named, key=lambda pair: -abs(pair[1])))
 
 
@@ -48,8 +49,8 @@ def cross_validate(estimator: Estimator, examples: Examples, metric: Column) ->
     """The mean of a metric over the folds, each predicted by a model fitted on the others."""
 
     def judge(fold: int) -> float | None:
-        model = estimator.copy().fit(examples.training(fold))
-        return model.transform(examples.held_out(fold)).agg(metric).first()[0]
+        fitted = Fitted([estimator.copy().fit(examples.training(fold))])
+        return fitted.predict(examples.held_out(fold)).agg(metric).first()[0]
 
     scores = map_concurrently(examples.rows.sparkSession, judge, examples.folds)
     defined = [score for score in scores if score is not None]

@@ -14,13 +14,13 @@ _LOWS, _HIGHS = ("low_a", "low_b"), ("high_a", "high_b")
 
 
 def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``n`` and ``correlation`` of each ordered pair, over the rows in which both are non-null.
+    """``n`` and ``correlation`` of each ordered pair, over the rows in which both are numbers.
 
     Hundreds of ``corr`` aggregates would overwhelm code generation, and each fails on a constant
     column. Instead every task sums a few matrix products, and Spark adds those up. The columns
     are centred first, which keeps the sums accurate.
     """
-    means = frame.agg(*[F.zeroifnull(F.avg(name)) for name in columns]).first()
+    means = frame.agg(*[F.zeroifnull(F.avg(F.nanvl(name, F.lit(None)))) for name in columns]).first()
     centred = frame.select(*[(F.col(name) - mean).alias(name) for name, mean in zip(columns, means)])
     measures = ", ".join(f"{name} double" for name in (*_SUMS, *_LOWS, *_HIGHS))
     pairs = (

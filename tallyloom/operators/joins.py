@@ -9,6 +9,8 @@ from tallyloom.session import shuffle_partitions
 
 # Keys with at least this share of the rows are salted. Adaptive execution splits what is left.
 HOT_KEY_SHARE = 0.01
+# Salts are hashed to partitions, so it takes several for each to load them evenly.
+SALTS_PER_PARTITION = 8
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -34,7 +36,7 @@ def lookup(
         return F.xxhash64(*[side[key].cast(facts.schema[key].dataType) for key in keys])
 
     hot = facts.select(key_hash(facts).alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    salts = shuffle_partitions(facts.sparkSession)
+    salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     # The partition id parts identical rows; unlike a random salt, it is the same on a retry.
     spread = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
     last_salt = F.when(key_hash(table).isin(hot), salts - 1).otherwise(0)

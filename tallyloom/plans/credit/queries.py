@@ -64,8 +64,7 @@ def credit_logistic_fit(spark: SparkSession, data_dir: str, *, c_value: float =
 def credit_feature_importance(spark: SparkSession, data_dir: str, *, n: int = 15) -> DataFrame:
     """The features that matter most to a random forest's predictions of default."""
     processed = datasets.processed_accounts(read_accounts(spark, data_dir))
-    forest = datasets.fit_on_all(processed, "forest").model
-    shares = zip(features.FEATURES, forest.featureImportances.toArray())
+    shares = zip(features.FEATURES, datasets.fit_on_all(processed, "forest").importances())
     importances = small_table(spark, shares, "feature string, importance double")
     ranked = top_n(importances, n, [F.desc("importance"), "feature"])
     return ranked.select("position", *importances.columns)

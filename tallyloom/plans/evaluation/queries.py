@@ -42,5 +42,10 @@ def top_classes_from_scores(spark: SparkSession, data_dir: str, *, n: int = 5) -
     return experiments.likeliest_classes(vectors, "vec_id", "embedding", n)
 
 
+def training_best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the best epoch of every run in the table of training histories."""
+    return experiments.best_epochs(read_table(spark, data_dir, "training_histories"))
+
+
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.class_pairs(read_table(spark, data_dir, "image_predictions"))

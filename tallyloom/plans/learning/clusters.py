@@ -22,14 +22,14 @@ def cluster_learners(features: DataFrame, k: int, seed: int) -> DataFrame:
     """
     learners = materialize(features.select("user_id", *MEASURES))
     scale = Standardiser.fit(learners, MEASURES)
-    point = F.array(*map(scale.scaled, MEASURES))
-    distinct = learners.groupBy(*MEASURES).count().withColumn("features", array_to_vector(point))
-    size = learners.count()
-    if not size:
+    if not any(moments["deviation"] for moments in scale.moments.values()):
+        # Spark's k-means fails unless at least two points differ.
         return learners.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
 
+    point = F.array(*map(scale.scaled, MEASURES))
+    distinct = learners.groupBy(*MEASURES).count().withColumn("features", array_to_vector(point))
     kmeans = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="count")
-    model = kmeans.fit(lay_out(distinct, MEASURES, size))
+    model = kmeans.fit(lay_out(distinct, MEASURES, learners.count()))
     rising = sorted((centre.tolist(), found) for found, centre in enumerate(model.clusterCenters()))
     centres = small_table(
         learners.sparkSession,

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from tallyloom.concurrency import run_concurrently
 from tallyloom.functions.arrays import highest_entries
 from tallyloom.ml.category_model import CategoryModel, cross_validate
 from tallyloom.ml.encoding import CodeTables
+from tallyloom.ml.fitted import Fitted
 from tallyloom.ml.metrics import measure, regression_metrics
 from tallyloom.ml.training import SEED, TEST_SET, Examples, with_features
 from tallyloom.operators.sampling import split_rows
@@ -43,12 +43,12 @@ def pay_linear_model(
         lambda: cross_validate(_least_squares(), examples, _errors()["r2"]),
     )
     folder.report(
-        test=_test_figures(trained.model, examples, _errors()),
+        test=_test_figures(trained.fitted, examples, _errors()),
         five_fold_r2=five_fold_r2,
-        intercept=trained.model.intercept,
-        coefficients=trained.by_field(trained.model.coefficients),
+        intercept=trained.fitted.model.intercept,
+        coefficients=trained.by_field(trained.fitted.model.coefficients.toArray()),
     )
-    return _with_pay_range(trained.model.transform(examples.rows), "listing_id", "pay", "split")
+    return _with_pay_range(trained.fitted.predict(examples.rows), "listing_id", "pay", "split")
 
 
 def pay_forest_model(
@@ -60,14 +60,14 @@ def pay_forest_model(
     trained, linear = run_concurrently(
         spark,
         lambda: _train(_forest(trees=200, depth=10), codes, examples, folder),
-        lambda: _least_squares().fit(examples.training(TEST_SET)),
+        lambda: _fit(_least_squares(), examples),
     )
     folder.report(
-        test=_test_figures(trained.model, examples, _errors()),
+        test=_test_figures(trained.fitted, examples, _errors()),
         linear_test=_test_figures(linear, examples, _errors()),
-        importances=trained.by_field(trained.model.featureImportances),
+        importances=trained.by_field(trained.fitted.importances()),
     )
-    return _with_pay_range(trained.model.transform(examples.rows), "listing_id", "pay", "split")
+    return _with_pay_range(trained.fitted.predict(examples.rows), "listing_id", "pay", "split")
 
 
 def city_classifier(
@@ -86,18 +86,19 @@ def city_classifier(
     codes, examples = _examples(labelled, ["listing_id"], CITY_FEATURES, folder, strata=["city"])
 
     tree = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=3, **_TREE_SETTINGS)
-    accuracy = F.avg((F.col("prediction") == F.col("label")).cast("int"))
+    likeliest = highest_entries("probabilities", 1)[0]["index"]
+    accuracy = F.avg((likeliest == F.col("label")).cast("int"))
     trained, five_fold_accuracy = run_concurrently(
         spark,
-        lambda: _train(tree.copy(), codes, examples, folder, cities=cities),
+        lambda: _train(tree, codes, examples, folder, cities=cities),
         lambda: cross_validate(tree, examples, accuracy),
     )
     folder.report(
-        test=_test_figures(trained.model, examples, {"accuracy": accuracy}),
+        test=_test_figures(trained.fitted, examples, {"accuracy": accuracy}),
         five_fold_accuracy=five_fold_accuracy,
-        importances=trained.by_field(trained.model.featureImportances),
+        importances=trained.by_field(trained.fitted.importances()),
     )
-    predicted = trained.model.transform(examples.rows)
+    predicted = trained.fitted.predict(examples.rows)
     return _with_likeliest_cities(predicted, cities, "listing_id", "city", "split")
 
 
@@ -115,15 +116,15 @@ def hiring_intensity_model(
     forest = _forest(trees=150, depth=8)
     trained, five_fold_r2 = run_concurrently(
         spark,
-        lambda: _train(forest.copy(), codes, examples, folder, fewest=fewest, most=most),
+        lambda: _train(forest, codes, examples, folder, fewest=fewest, most=most),
         lambda: cross_validate(forest, examples, _errors()["r2"]),
     )
     folder.report(
-        test=_test_figures(trained.model, examples, _errors()),
+        test=_test_figures(trained.fitted, examples, _errors()),
         five_fold_r2=five_fold_r2,
-        importances=trained.by_field(trained.model.featureImportances),
+        importances=trained.by_field(trained.fitted.importances()),
     )
-    predicted = trained.model.transform(examples.rows)
+    predicted = trained.fitted.predict(examples.rows)
     return _with_demand(predicted, trained, *fields, "job_count", "split")
 
 
@@ -183,16 +184,20 @@ def _examples(
     return codes, Examples.of(with_features(codes.encode(split), codes.columns), key, split)
 
 
+def _fit(estimator: Estimator, examples: Examples) -> Fitted:
+    return Fitted.fit(estimator, examples.training(TEST_SET), examples.training_size(TEST_SET))
+
+
 def _train(
     estimator: Estimator, codes: CodeTables, examples: Examples, folder: JobFolder, **details
 ) -> CategoryModel:
-    trained = CategoryModel(codes, estimator.fit(examples.training(TEST_SET)), details)
+    trained = CategoryModel(codes, _fit(estimator, examples), details)
     trained.save(folder)
     return trained
 
 
-def _test_figures(model, examples: Examples, metrics: dict[str, Column]) -> dict[str, float]:
-    return measure(model.transform(examples.held_out(TEST_SET)), metrics).first().asDict()
+def _test_figures(fitted: Fitted, examples: Examples, metrics: dict[str, Column]) -> dict:
+    return measure(fitted.predict(examples.held_out(TEST_SET)), metrics).first().asDict()
 
 
 def _load(frame: DataFrame, model_dir: str) -> CategoryModel:
@@ -211,7 +216,7 @@ def _with_pay_range(predicted: DataFrame, *kept: str) -> DataFrame:
 
 def _with_likeliest_cities(predicted: DataFrame, cities: list[str], *kept: str) -> DataFrame:
     top3 = F.transform(
-        highest_entries(vector_to_array("probability"), 3),
+        highest_entries("probabilities", 3),
         lambda entry: F.struct(
             F.lit(cities)[entry["index"]].alias("city"), (entry["score"] * 100).alias("pct")
         ),

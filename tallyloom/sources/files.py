@@ -18,9 +18,9 @@ class SparkFormat:
     source: str
     options: Mapping[str, object] = field(default_factory=dict)
 
-    def write(self, frame: DataFrame, path: str) -> None:
+    def write(self, frame: DataFrame, path: str, mode: str = "overwrite") -> None:
         """Write the folder anew."""
-        frame.write.format(self.source).options(**self.options).mode("overwrite").save(path)
+        frame.write.format(self.source).options(**self.options).mode(mode).save(path)
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         """Read the folder with a declared schema."""

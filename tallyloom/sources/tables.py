@@ -46,6 +46,7 @@ SCHEMAS = {
     "image_predictions": """
         image_id bigint, image_path string, true_label int, true_name string, pred_label int,
         pred_name string, confidence double""",
+    "training_histories": "run_id bigint, epoch bigint, score double",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "conversations": "conv_id bigint, turn bigint, role string, text string",

@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results with DuckDB."""
 
+import json
 import math
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
@@ -32,17 +33,31 @@ def rows(frame: DataFrame) -> list[tuple]:
     return _canonical(frame.toArrow())
 
 
+def report(output_dir: str, job: str) -> dict:
+    """The figures that a job reported."""
+    return json.loads(Path(output_dir, f"{job}.report.json").read_text(encoding="utf-8"))
+
+
+def json_lines(output_dir: str, name: str) -> list:
+    """The JSON documents in one of a job's output folders."""
+    parts = sorted(Path(output_dir, name).glob("part-*"))
+    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]):
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in changes}
+    before = {name: spark.conf.get(name, None) for name in changes}
     try:
         for name, value in changes.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def as_on_a_cluster(spark: SparkSession):
@@ -82,7 +97,8 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
 
 
 def _canonical(table: pa.Table) -> list[tuple]:
-    return sorted(map(_plain, table.to_pylist()), key=_sort_key)
+    records = zip(*(column.to_pylist() for column in table.columns))
+    return sorted((_plain(list(record)) for record in records), key=_sort_key)
 
 
 def _plain(value):
