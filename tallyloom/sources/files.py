@@ -151,4 +151,6 @@ def write_routed_lines(
     write_partitioned(lines, path, ["route"], SparkFormat("text"))
     for number in routes:
         filesystem.make_folder(spark, filesystem.join(path, f"route={number}"))
-    return spark.read.schema("line string, route int").text(path)
+    stored = spark.read.text(path).withColumnRenamed("value", "line")
+    # Without any file there is no folder name for Spark to take the route from.
+    return stored if "route" in stored.columns else lines.limit(0)

@@ -163,3 +163,8 @@ def test_routes_follow_the_rule_and_replace_earlier_ones(spark, root, output_dir
     jobs.listings_routed_write(spark, root, output_dir=output_dir)
     routed = jobs.listings_routed_write(spark, root, output_dir=output_dir, rule="listing_id % 3")
     assert rows(routed) == [(0, 1, 9, 9), (1, 1, 7, 7), (2, 0, None, None)]
+
+
+def test_routes_exist_even_without_listings(spark, tmp_path):
+    routed = jobs.listings_routed_write(spark, write_table(tmp_path, "job_listings", []))
+    assert rows(routed) == [(route, 0, None, None) for route in range(3)]
