@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import ColumnOrName
+from tallyloom.functions.numeric import ColumnOrName, ratio
 
 
 def once_per_row(value: Column) -> Column:
@@ -15,6 +15,27 @@ def once_per_row(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def array_sum(values: ColumnOrName) -> Column:
+    """The sum of an array of non-null numbers, as a double."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def array_mean(values: ColumnOrName) -> Column:
+    """The mean of an array of non-null numbers; null if it is empty."""
+    return ratio(array_sum(values), F.size(values))
+
+
+def array_stddev(values: ColumnOrName, mean: Column) -> Column:
+    """The sample deviation of non-null numbers about their ``mean``; needs two of them."""
+    squares = array_sum(F.transform(values, lambda value: (value - mean) ** 2))
+    return F.when(F.size(values) > 1, F.sqrt(squares / (F.size(values) - 1)))
+
+
+def dot_product(first: ColumnOrName, second: ColumnOrName) -> Column:
+    """The inner product of two arrays of equal length."""
+    return array_sum(F.zip_with(first, second, lambda one, other: one * other))
+
+
 def highest_entries(scores: ColumnOrName, n: int) -> Column:
     """The ``n`` highest scores as structs of ``index`` and ``score``; ties go to the first."""
     entries = F.transform(

@@ -1,7 +1,7 @@
 """Null-safe arithmetic that neither raises under ANSI mode nor misrounds exact halves."""
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -47,26 +47,10 @@ def clip(value: ColumnOrName, low: float | None = None, high: float | None = Non
 
 def row_count_if(conditions: Iterable[Column]) -> Column:
     """How many of a row's conditions hold; null counts as false."""
-    return reduce(operator.add, (F.when(condition, 1).otherwise(0) for condition in conditions))
-
-
-def row_mean(values: Sequence[Column]) -> Column:
-    """Mean of a row's non-null values."""
-    return ratio(_row_sum(values), row_count_if(value.isNotNull() for value in values))
-
-
-def row_stddev(values: Sequence[Column], mean: Column) -> Column:
-    """Sample deviation of a row's non-null values about their ``mean``; needs two of them."""
-    present = row_count_if(value.isNotNull() for value in values)
-    squares = _row_sum((value - mean) * (value - mean) for value in values)
-    return F.when(present > 1, F.sqrt(squares / (present - 1)))
+    return reduce(operator.add, (holds.eqNullSafe(True).cast("int") for holds in conditions))
 
 
 def plain_decimal(text: ColumnOrName) -> Column:
     """The number in text like ``-12.50``; null for anything else, such as ``1,024`` or ``1e3``."""
     text = as_column(text)
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
-
-
-def _row_sum(values: Iterable[Column]) -> Column:
-    return reduce(operator.add, (F.zeroifnull(value.cast("double")) for value in values))

@@ -1,6 +1,6 @@
 """Encodings that are learned once, stored, and applied alike to training and new rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,8 @@ from tallyloom.operators.joins import lookup
 from tallyloom.operators.ranking import number_rows_per_group
 from tallyloom.sources.workspace import JobFolder
 
+_NOISE = 1e-14
+
 
 @dataclass(frozen=True)
 class CodeTables:
@@ -54,8 +56,14 @@ class CodeTables:
         encoded = frame
         for field, column in zip(self.fields, self.columns):
             codes = self.table.where(F.col("field") == field).select("label", "code")
-            labelled = encoded.withColumn("_label", filled_or(field, self.blank))
-            encoded = lookup(labelled, codes.toDF("_label", column), "_label", "left")
+            label = filled_or(field, self.blank).alias("_label")
+            encoded = lookup(
+                encoded.withColumn("_label", label),
+                codes.toDF("_label", column),
+                "_label",
+                "left",
+                keys_from=frame.select(label),
+            )
         return encoded.select(*frame.columns, *self.columns).fillna(0, self.columns)
 
 
@@ -66,27 +74,25 @@ class Standardiser:
     Spark's own scaler uses the sample deviation, and works on vectors, which can't hold nulls.
     """
 
-    moments: dict[str, dict[str, float | None]]
+    moments: Mapping[str, Sequence[float | None]]
 
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str]) -> "Standardiser":
         """Measure the non-null values of all columns in one pass."""
-        measures = (F.avg, F.stddev_pop, F.min, F.max)
-        measured = frame.agg(
-            *[F.struct(*[measure(name) for measure in measures]) for name in columns]
-        ).first()
-        # Rounding can leave a constant column with a tiny deviation, so its extremes decide.
-        return cls(
-            {
-                name: {"mean": mean, "deviation": 0.0 if least == greatest else deviation}
-                for name, (mean, deviation, least, greatest) in zip(columns, measured)
-            }
-        )
+        measured = frame.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in columns])
+        return cls(dict(zip(columns, measured.first())))
+
+    def varies(self, name: str) -> bool:
+        """Whether a column held different values, and not just rounding noise."""
+        mean, deviation = self.moments[name]
+        return mean is not None and deviation > abs(mean) * _NOISE
 
     def scaled(self, name: str) -> Column:
         """The standardised value of one column; 0 if it was constant, and null for null."""
-        mean, deviation = self.moments[name]["mean"], self.moments[name]["deviation"]
-        return (F.col(name) - mean) / deviation if deviation else F.when(F.isnotnull(name), 0.0)
+        if not self.varies(name):
+            return F.when(F.isnotnull(name), 0.0)
+        mean, deviation = self.moments[name]
+        return (F.col(name) - mean) * (1 / deviation)
 
     def apply(self, frame: DataFrame) -> DataFrame:
         """Replace the columns by their standardised values."""

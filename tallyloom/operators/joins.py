@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.sizing import fits_broadcast
 from tallyloom.session import shuffle_partitions
 
 # Keys with at least this share of the rows are salted. Adaptive execution splits what is left.
@@ -13,36 +14,33 @@ HOT_KEY_SHARE = 0.01
 SALTS_PER_PARTITION = 8
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's limit for broadcast joins."""
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def lookup(
-    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join many facts to a table with few rows per key; ``how`` is ``inner`` or a left join.
 
-    Spark broadcasts a table within the session's limit. Otherwise one pass finds the facts' hot
-    keys, null included; their facts are spread over all shuffle partitions, and only their
-    rows of the table are copied to each.
+    Spark broadcasts a table within the session's limit. Otherwise one pass finds the hot keys,
+    null included; their facts are spread over all shuffle partitions, and only their rows of
+    the table are copied to each. If the facts are costly to compute, ``keys_from`` can name the
+    table that their keys come from, for that pass to read instead.
     """
-    keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
-        return facts.join(table, keys, how)
-
-    def key_hash(side: DataFrame):
-        return F.xxhash64(*[side[key].cast(facts.schema[key].dataType) for key in keys])
+        return facts.join(table, key, how)
 
-    hot = facts.select(key_hash(facts).alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    key_hash = F.xxhash64(F.col(key).try_cast(facts.schema[key].dataType))
+    hashes = (keys_from or facts).select(key_hash.alias("hash"))
+    (hot_hashes,) = hashes.freqItems(["hash"], HOT_KEY_SHARE).first()
+    is_hot = key_hash.isin(hot_hashes)
     salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     # The partition id parts identical rows; unlike a random salt, it is the same on a retry.
     spread = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
-    last_salt = F.when(key_hash(table).isin(hot), salts - 1).otherwise(0)
-    salted_facts = facts.withColumn("_salt", F.when(key_hash(facts).isin(hot), spread).otherwise(0))
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted_facts.join(salted_table, [*keys, "_salt"], how).drop("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted = facts.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
+    return salted.join(table.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import ColumnOrName
-from tallyloom.operators.joins import fits_broadcast, join_null_safe
+from tallyloom.operators.joins import join_null_safe
+from tallyloom.operators.sizing import fits_broadcast
 from tallyloom.sources.workspace import materialize
 
 Order = Sequence[ColumnOrName]
@@ -51,6 +52,8 @@ def number_rows(frame: DataFrame, order: Order, name: str = "position") -> DataF
     it. Only one row per block is collected.
     """
     blocks = _sorted_blocks(frame, order)
+    if _is_one_block(blocks):
+        return blocks.withColumn(name, F.col("_row") + 1).drop("_block", "_row")
     sizes = blocks.groupBy("_block").agg(F.min("_row"), F.count("*")).collect()
     shifts = [0] * (max((block for block, _, _ in sizes), default=0) + 1)
     numbered = 0
@@ -79,6 +82,9 @@ def number_rows_per_group(
     """Number the rows of each group from 1, however large a group is."""
     blocks = _sorted_blocks(frame, [*keys, *order])
     piece = ["_block", *keys]
+    if _is_one_block(blocks):
+        number = F.row_number().over(Window.partitionBy(*piece).orderBy("_row"))
+        return blocks.select(*frame.columns, number.cast("bigint").alias(name))
     numbered_so_far = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_block"))
     shifts = (
         blocks.groupBy(*piece)
@@ -100,18 +106,21 @@ def running_totals(
     """
     blocks = _sorted_blocks(frame, [*keys, *order])
     piece = ["_block", *keys]
-    across = Window.partitionBy(*keys).orderBy("_block")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    everything = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    within = Window.partitionBy(*piece).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-
+    within = Window.partitionBy(*piece)
+    so_far = within.orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = blocks.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
+    if _is_one_block(blocks):
+        finals = {f"{name}_final": F.sum(value).over(within) for name, value in totals.items()}
+        return local.withColumns(finals).drop("_block", "_row")
+
+    across = Window.partitionBy(*keys)
+    earlier = across.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     sums = blocks.groupBy(*piece).agg(*[F.sum(value).alias(name) for name, value in totals.items()])
     offsets = sums.select(
         *piece,
         *[F.zeroifnull(F.sum(name).over(earlier)).alias(f"_before_{name}") for name in totals],
-        *[F.sum(name).over(everything).alias(f"{name}_final") for name in totals],
+        *[F.sum(name).over(across).alias(f"{name}_final") for name in totals],
     )
-    local = blocks.withColumns({name: F.sum(value).over(within) for name, value in totals.items()})
     return join_null_safe(local, offsets, piece).select(
         *frame.columns,
         *[(F.col(name) + F.col(f"_before_{name}")).alias(name) for name in totals],
@@ -141,3 +150,8 @@ def _sorted_blocks(frame: DataFrame, order: Order) -> DataFrame:
     """Range-sort a frame and store it, since range boundaries differ from one run to the next."""
     places = {"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     return materialize(frame.orderBy(*order).withColumns(places))
+
+
+def _is_one_block(blocks: DataFrame) -> bool:
+    """Whether adaptive execution found the sorted rows few enough for a single partition."""
+    return blocks.rdd.getNumPartitions() <= 1

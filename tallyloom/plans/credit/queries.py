@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.ranking import top_n
 from tallyloom.plans.credit import datasets, features, profile
 from tallyloom.plans.credit.accounts import ID, read_accounts
-from tallyloom.plans.credit.models import NeighbourVote, predicts_default
+from tallyloom.plans.credit.models import NEIGHBOUR_REACH, NeighbourVote, predicts_default
 from tallyloom.sources.tables import small_table
 
 
@@ -71,12 +71,15 @@ def credit_feature_importance(spark: SparkSession, data_dir: str, *, n: int = 15
 
 
 def credit_nearest_neighbours(
-    spark: SparkSession, data_dir: str, *, reach: float = 1.0
+    spark: SparkSession, data_dir: str, *, reach: float = NEIGHBOUR_REACH
 ) -> DataFrame:
-    """Score accounts of unknown outcome by the outcomes of the most similar labelled accounts."""
+    """Score accounts of unknown outcome by the outcomes of the most similar labelled accounts.
+
+    The search is exact with a ``reach`` of 1, and nearly so and much cheaper with the default.
+    """
     vectors = datasets.feature_vectors(datasets.processed_accounts(read_accounts(spark, data_dir)))
     unknown = vectors.where(F.isnull("label"))
-    votes = NeighbourVote(vectors.where(F.isnotnull("label"))).votes(unknown, reach=reach)
+    votes = NeighbourVote(vectors.where(F.isnotnull("label")), reach).votes(unknown)
     return unknown.join(votes, ID, "left").select(
         ID,
         F.coalesce("neighbour_ids", F.array()).alias("neighbour_ids"),

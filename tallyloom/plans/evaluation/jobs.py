@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from tallyloom.concurrency import map_concurrently
 from tallyloom.plans.evaluation import classes, experiments
+from tallyloom.session import shuffle_partitions
 from tallyloom.sources.files import JSON_WITH_NULLS, read_csv_by_name, write_partitioned
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.workspace import JobFolder, materialize
@@ -43,8 +44,9 @@ def store_split_manifest(
     folder = JobFolder(images.sparkSession, "image_split_manifest", output_dir)
     manifest = materialize(experiments.split_manifest(images, id_lists))
     by_folder = manifest.withColumn("folder", F.split_part("target_path", F.lit("/"), F.lit(2)))
-    # Rebalancing gives small classes one file each, and still spreads a huge one over tasks.
-    balanced = by_folder.hint("rebalance", "split", "folder")
+    # Ranges give a small class one file, and still spread a huge one over many tasks.
+    tasks = shuffle_partitions(folder.spark)
+    balanced = by_folder.repartitionByRange(tasks, "split", "folder", "image_id")
     write_partitioned(balanced, folder.path("manifest"), ["split", "folder"], JSON_WITH_NULLS)
     return manifest
 

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.arrays import array_sum
 from tallyloom.ml.encoding import Standardiser
 from tallyloom.ml.training import lay_out
 from tallyloom.sources.tables import small_table
@@ -22,7 +23,7 @@ def cluster_learners(features: DataFrame, k: int, seed: int) -> DataFrame:
     """
     learners = materialize(features.select("user_id", *MEASURES))
     scale = Standardiser.fit(learners, MEASURES)
-    if not any(moments["deviation"] for moments in scale.moments.values()):
+    if not any(map(scale.varies, MEASURES)):
         # Spark's k-means fails unless at least two points differ.
         return learners.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
 
@@ -37,9 +38,8 @@ def cluster_learners(features: DataFrame, k: int, seed: int) -> DataFrame:
         "prediction int, cluster_id int, centre array<double>",
     )
     squares = F.zip_with(point, "centre", lambda value, middle: (value - middle) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return (
         model.transform(learners.withColumn("features", array_to_vector(point)))
         .join(centres, "prediction")
-        .select(*learners.columns, "cluster_id", distance.alias("distance"))
+        .select(*learners.columns, "cluster_id", F.sqrt(array_sum(squares)).alias("distance"))
     )

@@ -3,10 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.concurrency import run_concurrently
+from tallyloom.functions.arrays import dot_product
 from tallyloom.functions.numeric import clip
 from tallyloom.ml.training import SEED, lay_out, partitions_for
 from tallyloom.operators.joins import lookup
@@ -69,7 +70,8 @@ class RatingModel:
         """Add ``predicted``, which is the mean if the user or the subject is unknown."""
         with_user = lookup(pairs, self.users, "user_id", "left")
         with_both = lookup(with_user, self.subjects, "subject_id", "left")
-        offset = F.col("user_bias") + F.col("subject_bias") + _dot("user_taste", "subject_taste")
+        affinity = dot_product("user_taste", "subject_taste")
+        offset = F.col("user_bias") + F.col("subject_bias") + affinity
         estimate = F.coalesce(F.round(self.mean + offset, PLACES), F.lit(self.mean))
         return with_both.select(*pairs.columns, clip(estimate, *RATING_RANGE).alias("predicted"))
 
@@ -82,7 +84,7 @@ class RatingModel:
         """
         vector = F.array_append("subject_taste", F.col("subject_bias"))
         described = self.subjects.withColumn("vector", vector)
-        square = _dot("vector", "vector")
+        square = dot_product("vector", "vector")
         padding = F.sqrt(described.agg(F.max(square)).scalar() - square)
         points = described.select(
             F.col("subject_id").alias("point_id"),
@@ -120,8 +122,3 @@ def _store_tastes(biases: DataFrame, factors: DataFrame, side: str, folder: JobF
         F.col("id").alias(index), F.col("features").cast("array<double>").alias(f"{side}_taste")
     )
     return folder.store(f"{side}_model", biases.join(tastes, index).drop(index))
-
-
-def _dot(first: str, second: str) -> Column:
-    products = F.zip_with(first, second, lambda one, other: one * other)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

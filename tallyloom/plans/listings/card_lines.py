@@ -11,6 +11,7 @@ from tallyloom.functions.arrays import once_per_row
 from tallyloom.functions.labels import first_rule
 from tallyloom.functions.text import any_word, filled_or, is_filled, or_empty, whole
 from tallyloom.operators.ranking import first_per_group
+from tallyloom.operators.sizing import spread_if_small
 from tallyloom.plans.listings.cards import HEADCOUNT, job_area
 from tallyloom.plans.listings.pay import DASH, STRICT_RULES, with_pay_range
 from tallyloom.plans.listings.vocabulary import (
@@ -71,7 +72,7 @@ def with_line_roles(cards: DataFrame) -> DataFrame:
     )
     pay_text = F.when(F.array_contains("_body", NEGOTIABLE), NEGOTIABLE).otherwise(_last("pay"))
     return (
-        cards.where(F.size("card_lines") >= MIN_LINES)
+        spread_if_small(cards.where(F.size("card_lines") >= MIN_LINES))
         .withColumn("_body", body)
         .withColumn("_first_pay", once_per_row(F.array_position(F.transform("_body", is_pay), True)))
         .withColumn("lines", F.transform("_body", with_role))

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.labels import first_case
+from tallyloom.functions.labels import first_case, recode
+from tallyloom.functions.numeric import clip
 from tallyloom.functions.text import whole
 
 DASH = "[-~至到]"
@@ -24,18 +25,21 @@ Ends = tuple[Column, Column]
 class PayForm:
     """One way to write pay.
 
-    ``ends`` computes the range from the first and second number of the leftmost match, and
-    from its unit in thousands. The form doesn't fit if that match holds the pattern ``unless``.
+    ``ends`` computes the range in whole thousands from the first and second number of the
+    leftmost match, both in hundredths, and from its unit in thousands. The form doesn't fit
+    if that match holds the pattern ``unless``.
     """
 
     pattern: str
     ends: Callable[[Column, Column, Column], Ends]
     unless: str | None = None
+    must_be_plausible: bool = False
 
-    def match(self, text: Column) -> Column:
-        """The part of the text that has this form, or null."""
-        found = F.regexp_substr(text, F.lit(self.pattern))
-        return found if self.unless is None else F.when(~found.rlike(self.unless), found)
+    def fits(self, text: Column) -> Column:
+        """Whether the text has this form."""
+        if self.unless is None:
+            return text.rlike(self.pattern)
+        return ~F.regexp_substr(text, F.lit(self.pattern)).rlike(self.unless)
 
 
 @dataclass(frozen=True)
@@ -46,29 +50,34 @@ class PayRules:
     forms: tuple[PayForm, ...]
 
 
-def _plausible(low: Column, high: Column) -> Ends:
-    """Both ends in order, or nulls if either is no believable monthly pay."""
-    low, high = F.floor(low), F.floor(high)
-    believable = low.between(*PLAUSIBLE_PAY) & high.between(*PLAUSIBLE_PAY)
-    return F.when(believable, F.least(low, high)), F.when(believable, F.greatest(low, high))
+def _whole(hundredths: Column, per: int = 1) -> Column:
+    return F.floor(hundredths / (100 * per))
 
 
 def _from_day_rate(low: Column, high: Column, _unit: Column) -> Ends:
     """Estimate a month's pay from the top day rate."""
-    monthly = F.floor(high) * WORKING_DAYS / 1000
-    readable = low.isNotNull() & high.isNotNull()
-    lower_end = F.greatest(monthly * DAY_RATE_LOWER_PCT / 100, F.lit(1))
-    return F.when(readable, lower_end), F.when(readable, F.greatest(monthly, F.lit(2)))
+    monthly = F.when(low.isNotNull(), _whole(high) * WORKING_DAYS)
+    lower_end, upper_end = _whole(monthly * DAY_RATE_LOWER_PCT, 1000), F.floor(monthly / 1000)
+    return clip(lower_end, low=1), F.greatest(upper_end, F.lit(2))
 
 
-_MIXED_UNITS = PayForm(f"{_NUMBER}千{DASH}{_NUMBER}万", lambda a, b, unit: (a, b * unit))
+def _in_one_unit(low: Column, high: Column, unit: Column) -> Ends:
+    return _whole(low * unit), _whole(high * unit)
+
+
+_MIXED_UNITS = PayForm(
+    f"{_NUMBER}千{DASH}{_NUMBER}万", lambda low, high, unit: (_whole(low), _whole(high * unit))
+)
 
 BASIC_RULES = PayRules(
     noise="·1[3-6]薪|/月",
     forms=(
         _MIXED_UNITS,
-        PayForm(f"{_NUMBER}{DASH}{_NUMBER}万?", lambda a, b, unit: (a * unit, b * unit), _ZERO),
-        PayForm(f"{_NUMBER}[万千Kk]以上", lambda a, _, unit: (a * unit, a * unit * 2)),
+        PayForm(f"{_NUMBER}{DASH}{_NUMBER}万?", _in_one_unit, unless=_ZERO),
+        PayForm(
+            f"{_NUMBER}[万千Kk]以上",
+            lambda least, _, unit: (_whole(least * unit), _whole(least * unit * 2)),
+        ),
     ),
 )
 
@@ -76,13 +85,17 @@ STRICT_RULES = PayRules(
     noise="·[0-9]+薪",
     forms=(
         PayForm(f"{_NUMBER}-{_NUMBER}元/天", _from_day_rate),
-        PayForm(whole(f"[0-9]+{DASH}[0-9]+元"), lambda a, b, _: _plausible(a / 1000, b / 1000)),
+        PayForm(
+            whole(f"[0-9]+{DASH}[0-9]+元"),
+            lambda low, high, _: (_whole(low, 1000), _whole(high, 1000)),
+            must_be_plausible=True,
+        ),
         _MIXED_UNITS,
+        PayForm(whole(f"{_NUMBER}{DASH}{_NUMBER}[万千Kk]?"), _in_one_unit, must_be_plausible=True),
         PayForm(
-            whole(f"{_NUMBER}{DASH}{_NUMBER}[万千Kk]?"),
-            lambda a, b, unit: _plausible(a * unit, b * unit),
+            f"{_NUMBER}[万Kk]以上",
+            lambda least, _, unit: (_whole(least * unit), _whole(least * unit) * 2),
         ),
-        PayForm(f"{_NUMBER}[万Kk]以上", lambda a, _, unit: (a * unit, F.floor(a * unit) * 2)),
     ),
 )
 
@@ -90,41 +103,33 @@ STRICT_RULES = PayRules(
 def with_pay_range(frame: DataFrame, text_column: str, rules: PayRules) -> DataFrame:
     """Add ``salary_lower`` and ``salary_high``: both whole numbers, or both null.
 
-    Each step is its own projection, so that a row meets every pattern at most once or twice.
-    Numbers are decimals, since 4.1 × 10 in binary floats can fall just short of 41.
+    Each step is its own projection, so that later steps don't repeat the pattern matching.
     """
-    cleaned = F.regexp_replace(F.replace(text_column, F.lit(" ")), rules.noise, "")
-    matches = [form.match(F.col("_text")) for form in rules.forms]
-    first_fit = first_case(
-        (match.isNotNull(), F.struct(F.lit(place).alias("form"), match.alias("text")))
-        for place, match in enumerate(matches)
-    )
-    numbers = F.regexp_extract_all("_fit.text", F.lit(_NUMBER), 0)
-    operands = {
-        "_a": _decimal(F.get("_numbers", 0)),
-        "_b": _decimal(F.get("_numbers", 1)),
-        "_unit": F.when(F.col("_fit.text").contains("万"), 10).otherwise(1),
-    }
 
-    def whole_ends(form: PayForm) -> Column:
-        return F.array(*[F.floor(end).try_cast("int") for end in form.ends(*map(F.col, operands))])
-
-    ends = first_case(
-        (F.col("_fit.form") == place, whole_ends(form)) for place, form in enumerate(rules.forms)
-    )
-    low, high = F.get("_ends", 0), F.get("_ends", 1)
-    return (
-        frame.withColumn("_text", cleaned)
-        .withColumn("_fit", first_fit)
-        .withColumn("_numbers", numbers)
-        .withColumns(operands)
-        .withColumn("_ends", ends)
-        .select(
-            *frame.columns,
-            F.when(high.isNotNull(), low).alias("salary_lower"),
-            F.when(low.isNotNull(), high).alias("salary_high"),
-        )
-    )
+    def by_form(value: Callable[[PayForm], object]) -> Column:
+        return recode("_form", {place: value(form) for place, form in enumerate(rules.forms)})
+
+    text, numbers = F.col("_text"), F.col("_numbers")
+    first_fit = first_case((form.fits(text), place) for place, form in enumerate(rules.forms))
+    unit = F.when(F.col("_match").contains("万"), 10).otherwise(1)
+    ends = by_form(lambda form: F.array(*form.ends(F.get(numbers, 0), F.get(numbers, 1), unit)))
+    is_readable = F.forall("_ends", lambda end: end.try_cast("int").isNotNull())
+    is_plausible = F.forall("_ends", lambda end: end.between(*PLAUSIBLE_PAY))
+    accepted = F.when(
+        by_form(lambda form: form.must_be_plausible), F.when(is_plausible, F.sort_array("_ends"))
+    ).when(is_readable, F.col("_ends"))
+    steps = {
+        "_text": F.regexp_replace(F.replace(text_column, F.lit(" ")), rules.noise, ""),
+        "_form": first_fit,
+        "_match": by_form(lambda form: F.regexp_extract(text, form.pattern, 0)),
+        "_numbers": F.transform(F.regexp_extract_all("_match", F.lit(_NUMBER), 0), _hundredths),
+        "_ends": ends,
+        "_range": accepted.cast("array<int>"),
+    }
+    for name, step in steps.items():
+        frame = frame.withColumn(name, step)
+    pay = {"salary_lower": F.get("_range", 0), "salary_high": F.get("_range", 1)}
+    return frame.withColumns(pay).drop(*steps)
 
 
 def midpoint_pay() -> Column:
@@ -132,6 +137,7 @@ def midpoint_pay() -> Column:
     return (F.col("salary_lower").cast("bigint") + F.col("salary_high")) / 2
 
 
-def _decimal(number: Column) -> Column:
-    """Null if malformed or oversized. Long fractions are cut, as the cast would round them up."""
-    return F.regexp_replace(number, r"(\.[0-9]{4})[0-9]+", "$1").try_cast("decimal(15,4)")
+def _hundredths(number: Column) -> Column:
+    """A number in whole hundredths, which keeps cutting exact; null if malformed or oversized."""
+    two_places = F.regexp_replace(number, r"(\.[0-9]{2})[0-9]+", "$1").try_cast("decimal(13,2)")
+    return (two_places * 100).cast("bigint")

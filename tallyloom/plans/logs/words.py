@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ranking import top_n_per_group
+from tallyloom.operators.sizing import spread_if_small
 
 _LETTERS_AND_DIGITS = r"[\p{L}\p{Nd}]+"
 
@@ -13,7 +14,7 @@ def count_words(texts: DataFrame, column: str) -> DataFrame:
     # Splitting at one plain character needs no regular expression, and is much faster.
     space = F.lit(" ")
     spaced = F.replace(F.replace(column, F.lit("\n"), space), F.lit("\r"), space)
-    words = texts.select(F.explode(F.split(spaced, " ")).alias("word"))
+    words = spread_if_small(texts).select(F.explode(F.split(spaced, " ")).alias("word"))
     return words.where(F.col("word") != "").groupBy("word").agg(F.count("*").alias("cnt"))
 
 

@@ -129,6 +129,7 @@ def anomalies(moves: DataFrame, counts: DataFrame, period: Sequence[str]) -> Dat
     by_severity = Window.partitionBy(*period).orderBy(
         listed_place("alert_level", (ALERT, WARNING)), F.asc_nulls_last("symbol")
     )
-    return events.where(F.isnotnull("alert_level")).select(
-        *period, F.row_number().over(by_severity).alias("position"), *events.columns[len(period) :]
-    )
+    # Quiet candidates sort last, so leaving them out afterwards makes no gaps in the numbers.
+    position = F.row_number().over(by_severity).alias("position")
+    numbered = events.select(*period, position, *events.drop(*period).columns)
+    return numbered.where(F.isnotnull("alert_level"))

@@ -1,5 +1,6 @@
 """File formats for exchanging tables with other systems."""
 
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyloom.functions.arrays import once_per_row
 from tallyloom.functions.text import or_empty
 from tallyloom.sources import filesystem
 
@@ -90,7 +92,8 @@ def read_fields(
     line = F.col("value")
     if encoding.upper() != "UTF-8":
         line = F.decode(line.cast("binary"), encoding)
-    return spark.read.text(path).select(F.split(line, rf"\Q{separator}\E").alias("fields"))
+    fields = once_per_row(F.split(line, re.escape(separator)))
+    return spark.read.text(path).select(fields.alias("fields"))
 
 
 def read_csv_by_name(
