@@ -30,7 +30,6 @@ from tallyloom.plans.market import queries as market_queries
 from tallyloom.plans.movies import jobs as movie_jobs
 from tallyloom.plans.movies import queries as movie_queries
 from tallyloom.session import build_session
-from tallyloom.sources.database import Database
 from tallyloom.sources.files import REPORT_FORMATS
 from tallyloom.streaming import market as market_streams
 from tallyloom.streaming import studies as study_streams
@@ -53,7 +52,6 @@ _OPTION_SYNTAX = {
     str: {},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[str]: {"nargs": "*"},
-    Database: {"type": Database, "metavar": "JDBC_URL"},
 }
 _AS_JSON = {"type": json.loads, "metavar": "JSON"}
 
@@ -77,7 +75,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in entry_points().items():
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="local or remote folder that holds the input")
         for parameter in inspect.signature(function).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation is not Calculation:

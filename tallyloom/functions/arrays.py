@@ -49,5 +49,5 @@ def highest_entries(scores: ColumnOrName, n: int) -> Column:
 
 def commonest(values: ColumnOrName) -> Column:
     """The most frequent value of a short array, ties to the one seen first; null if empty."""
-    counts = F.transform(values, lambda value: F.size(F.filter(values, lambda other: other == value)))
-    return F.get(values, F.array_position(counts, F.array_max(counts)).cast("int") - 1)
+    others = F.transform(values, lambda value: F.size(F.array_remove(values, value)))
+    return F.get(values, F.array_position(others, F.array_min(others)).cast("int") - 1)

@@ -44,15 +44,19 @@ def contains_keyword(text: ColumnOrName, keyword: str) -> Column:
     return as_column(text).rlike(f"(?i){re.escape(keyword)}")
 
 
+def spaced_out(text: ColumnOrName, words: Iterable[str]) -> Column:
+    """Put spaces around the given words; of overlapping ones, the leftmost and longest."""
+    return F.regexp_replace(text, any_word(words), " $0 ")
+
+
 def dictionary_tokens(text: ColumnOrName, dictionary: Iterable[str], separators: str) -> Column:
     """Cut text at white space, at ``separators`` and around dictionary words.
 
-    This segments scripts that are written without spaces. Where dictionary words overlap, the
-    leftmost wins, then the longest. The array may hold empty strings.
+    This segments scripts that are written without spaces. The array may hold empty strings.
     """
     boundary = rf"[\s{re.escape(separators)}]"
     words = [word for word in dictionary if not re.search(boundary, word, re.ASCII)]
-    return F.split(F.regexp_replace(text, any_word(words), " $0 "), f"{boundary}+")
+    return F.split(spaced_out(text, words), f"{boundary}+")
 
 
 def zero_padded(number: Column, width: int) -> Column:

@@ -37,7 +37,8 @@ class CodeTables:
             .agg(F.count("*").alias("n"))
         )
         ranked = number_rows_per_group(labels, ["field"], ["label"])
-        codes = ranked.select("field", "label", (F.col("position") - 1).cast("int").alias("code"), "n")
+        code = (F.col("position") - 1).cast("int").alias("code")
+        codes = ranked.select("field", "label", code, "n")
         folder.store_json("codes.json", {"fields": list(fields), "blank": blank})
         return cls(folder.store("codes", codes), fields, blank)
 

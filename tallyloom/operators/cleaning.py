@@ -1,12 +1,10 @@
-"""Clean records and measure how complete they are."""
+"""Clean records that have gaps and duplicates."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import percent
-
 
 def clean_records(
     records: DataFrame,
@@ -30,14 +28,3 @@ def clean_records(
         .select(*records.columns, "copies")
         .withColumns({name: F.coalesce(name, F.lit(value)) for name, value in fill.items()})
     )
-
-
-def coverage(records: DataFrame, filled: Mapping[str, Column]) -> DataFrame:
-    """For each named condition, how many records meet it; all in one pass."""
-    counts = [F.count_if(condition).alias(name) for name, condition in filled.items()]
-    return (
-        records.agg(F.count("*").alias("total"), *counts)
-        .unpivot("total", list(filled), "field", "filled")
-        .select("field", "filled", "total")
-        .withColumn("coverage_pct", F.zeroifnull(percent("filled", "total")))
-    )

@@ -20,11 +20,13 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     column. Instead every task sums a few matrix products, and Spark adds those up. The columns
     are centred first, which keeps the sums accurate.
     """
-    means = frame.agg(*[F.zeroifnull(F.avg(F.nanvl(name, F.lit(None)))) for name in columns]).first()
-    centred = frame.select(*[(F.col(name) - mean).alias(name) for name, mean in zip(columns, means)])
+    values = [F.nanvl(name, F.lit(None)) for name in columns]
+    means = frame.agg(*[F.zeroifnull(F.avg(value)) for value in values]).first()
+    centred = frame.select(*[value - mean for value, mean in zip(values, means)]).toDF(*columns)
     measures = ", ".join(f"{name} double" for name in (*_SUMS, *_LOWS, *_HIGHS))
+    schema = f"column_a string, column_b string, {measures}"
     pairs = (
-        centred.mapInArrow(_pair_sums(list(columns)), f"column_a string, column_b string, {measures}")
+        centred.mapInArrow(_pair_sums(list(columns)), schema)
         .groupBy("column_a", "column_b")
         .agg(
             *[F.sum(name).alias(name) for name in _SUMS],

@@ -2,11 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.sources import filesystem
-from tallyloom.sources.files import read_csv_by_name
-from tallyloom.sources.tables import read_table, table_path, table_schema
+from tallyloom.sources.tables import read_table
 
-TABLE = "credit_accounts"
 ID = "account_id"
 LABEL = "default_next_month"
 DELAYS = ("pay_0", "pay_2", "pay_3", "pay_4", "pay_5", "pay_6")
@@ -14,17 +11,7 @@ BILLS = tuple(f"bill_amt{month}" for month in range(1, 7))
 PAYMENTS = tuple(f"pay_amt{month}" for month in range(1, 7))
 AMOUNTS = ("limit_bal", *BILLS, *PAYMENTS)
 
-# Other names that account files use in their header.
-HEADER_ALIASES = {
-    "id": ID,
-    "default.payment.next.month": LABEL,
-    "default payment next month": LABEL,
-}
-
 
 def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read a data root's Parquet table of accounts or, without one, ``credit_accounts.csv``."""
-    if filesystem.exists(spark, table_path(data_dir, TABLE)):
-        return read_table(spark, data_dir, TABLE)
-    path = filesystem.join(data_dir, f"{TABLE}.csv")
-    return read_csv_by_name(spark, path, table_schema(TABLE), HEADER_ALIASES)
+    """The raw accounts of a data root."""
+    return read_table(spark, data_dir, "credit_accounts")

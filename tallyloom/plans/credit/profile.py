@@ -56,6 +56,7 @@ def column_profile(accounts: DataFrame) -> DataFrame:
             F.sum(F.when(is_outlier, n)).alias("outliers"),
         )
     )
+    is_amount = F.col("column_name").isin(*AMOUNTS)
     names = small_table(accounts.sparkSession, zip(columns), "column_name string")
     return names.join(spread, "column_name", "left").select(
         "column_name",
@@ -68,7 +69,7 @@ def column_profile(accounts: DataFrame) -> DataFrame:
         "median_value",
         "q3",
         "max_value",
-        F.when(F.col("column_name").isin(*AMOUNTS), F.zeroifnull("outliers")).alias("outlier_count"),
+        F.when(is_amount, F.zeroifnull("outliers")).alias("outlier_count"),
     )
 
 
@@ -143,13 +144,15 @@ def histograms(accounts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
         if low is not None
         for place in range(bins)
     ]
-    every_bin = small_table(accounts.sparkSession, starts, "feature string, bin int, bin_start double")
+    schema = "feature string, bin int, bin_start double"
+    every_bin = small_table(accounts.sparkSession, starts, schema)
     return every_bin.join(counts, ["feature", "bin"], "left").fillna(0)
 
 
 def approximate_percentiles(accounts: DataFrame) -> DataFrame:
     """Percentiles of the amount columns, from one pass with a mergeable sketch per column."""
     shares = [pct / 100 for pct in PERCENTILES]
+    each_percentile = F.posexplode(F.lit(list(PERCENTILES))).alias("place", "pct")
     sketched = [
         F.struct(
             F.count(name).alias("n"),
@@ -160,7 +163,7 @@ def approximate_percentiles(accounts: DataFrame) -> DataFrame:
     return (
         accounts.agg(*sketched)
         .unpivot([], list(AMOUNTS), "column_name", "sketch")
-        .select("column_name", "sketch.*", F.posexplode(F.lit(list(PERCENTILES))).alias("place", "pct"))
+        .select("column_name", "sketch.*", each_percentile)
         .select("column_name", "pct", "n", F.get("estimates", "place").alias("estimate"))
     )
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators.correlation import correlation_matrix
 from tallyloom.operators.ranking import top_n
 from tallyloom.plans.credit import datasets, features, profile
-from tallyloom.plans.credit.accounts import ID, read_accounts
+from tallyloom.plans.credit.accounts import ID, LABEL, read_accounts
 from tallyloom.plans.credit.models import NEIGHBOUR_REACH, NeighbourVote, predicts_default
 from tallyloom.sources.tables import small_table
 
@@ -53,6 +54,12 @@ def credit_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.select(ID, *features.MERGED_CODES, *features.DERIVED)
 
 
+def credit_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the twelve derived features correlate with each other and with default."""
+    derived = features.derive_features(read_accounts(spark, data_dir))
+    return correlation_matrix(derived, [*features.DERIVED, LABEL])
+
+
 def credit_logistic_fit(spark: SparkSession, data_dir: str, *, c_value: float = 1.0) -> DataFrame:
     """The coefficients of the regularised logistic default model."""
     processed = datasets.processed_accounts(read_accounts(spark, data_dir))

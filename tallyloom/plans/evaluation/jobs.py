@@ -56,4 +56,5 @@ def image_split_manifest(
 ) -> DataFrame:
     """Assign images to split and class folders, by a CSV file of ``image_id`` and ``split``."""
     listed = read_csv_by_name(spark, id_lists, StructType.fromDDL("image_id bigint, split string"))
-    return store_split_manifest(read_table(spark, data_dir, "image_predictions"), listed, output_dir)
+    images = read_table(spark, data_dir, "image_predictions")
+    return store_split_manifest(images, listed, output_dir)

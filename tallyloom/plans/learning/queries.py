@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.calculations import Calculation, call_by_name
 from tallyloom.operators.cleaning import clean_records
+from tallyloom.operators.counting import value_shares
 from tallyloom.plans.learning import activity, clusters, recommendations, studies, subjects
 from tallyloom.sources.tables import read_table, read_tables
 
@@ -90,6 +91,11 @@ def subject_rating_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return subjects.rating_bands(read_table(spark, data_dir, "subject_ratings"))
 
 
+def subject_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often subjects get each rating, with its share of all ratings."""
+    return value_shares(read_table(spark, data_dir, "subject_ratings"), "rating")
+
+
 def study_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Study records and study time per calendar day."""
     return studies.daily_trend(read_table(spark, data_dir, "study_logs"))
@@ -108,6 +114,14 @@ def study_keyword_search(
     return studies.keyword_search(logs, keyword, page, page_size)
 
 
+def platform_user_directory(
+    spark: SparkSession, data_dir: str, *, name: str = "", page: int = 1, page_size: int = 10
+) -> DataFrame:
+    """One page of the users, newest first, with the total; optionally searched by real name."""
+    users = read_table(spark, data_dir, "platform_users")
+    return studies.user_directory(users, name, page, page_size)
+
+
 def user_records_clean(
     spark: SparkSession,
     data_dir: str,

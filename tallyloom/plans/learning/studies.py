@@ -1,4 +1,4 @@
-"""The study log itself, and the platform's headline figures."""
+"""Trends, searches and lookups in the platform's records, and its headline figures."""
 
 import operator
 from collections.abc import Sequence
@@ -43,6 +43,13 @@ def keyword_search(
     return shown.select("position", *matches.columns, "total_matches")
 
 
+def user_directory(users: DataFrame, name: str, page: int, page_size: int) -> DataFrame:
+    """One page, newest first, of the users whose real name holds ``name``, or of all."""
+    matches = users.where(contains_keyword("real_name", name)) if name else users
+    shown = page_of(matches, [F.desc("user_id")], page, page_size)
+    return shown.select("position", *users.columns, "total_matches")
+
+
 def with_category(logs: DataFrame, subjects: DataFrame) -> DataFrame:
     """Look up each log's subject by name; among namesakes the newest subject wins."""
     by_name = subjects.groupBy("subject_name").agg(

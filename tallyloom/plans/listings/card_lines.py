@@ -67,14 +67,15 @@ def with_line_roles(cards: DataFrame) -> DataFrame:
         role = F.when(place + 1 == F.col("_first_pay"), "pay").otherwise(first_rule(line, _ROLES))
         return F.struct(line.alias("text"), role.alias("role"))
 
-    body = F.filter(
-        "card_lines", lambda line, place: (place > 0) & (F.length(line) > 1) & ~line.rlike(_RECRUITER)
-    )
+    def counts(line: Column, place: Column) -> Column:
+        return (place > 0) & (F.length(line) > 1) & ~line.rlike(_RECRUITER)
+
+    first_pay = F.array_position(F.transform("_body", is_pay), True)
     pay_text = F.when(F.array_contains("_body", NEGOTIABLE), NEGOTIABLE).otherwise(_last("pay"))
     return (
         spread_if_small(cards.where(F.size("card_lines") >= MIN_LINES))
-        .withColumn("_body", body)
-        .withColumn("_first_pay", once_per_row(F.array_position(F.transform("_body", is_pay), True)))
+        .withColumn("_body", F.filter("card_lines", counts))
+        .withColumn("_first_pay", once_per_row(first_pay))
         .withColumn("lines", F.transform("_body", with_role))
         .withColumns({"job_name": F.get("card_lines", 0), "pay_text": pay_text})
         .withColumns({role: _last(role) for role, _ in _ROLES})
@@ -104,7 +105,8 @@ def with_company(with_roles: DataFrame) -> DataFrame:
 
     def refined(line: Column) -> Column:
         city = F.when(line["text"] == F.col("city"), "city")
-        role = F.coalesce(line["role"], city, first_rule(line["text"], _FURTHER_ROLES), F.lit("free"))
+        further = first_rule(line["text"], _FURTHER_ROLES)
+        role = F.coalesce(line["role"], city, further, F.lit("free"))
         return line.withField("role", role)
 
     def places_of(*roles: str) -> Column:
@@ -132,14 +134,16 @@ def with_company(with_roles: DataFrame) -> DataFrame:
         .withColumn("_industry", F.array_join(free_lines(lambda place: place > company), " "))
         .withColumn("com_type", or_empty(F.coalesce(*industries)))
         .withColumn("job_benefits", F.array_join(tags, "/"))
-        .withColumn("pay_text", filled_or("pay_text", _last("loose_pay")))
         .drop("_before_details", "_company_place", "_industry")
     )
 
 
 def incoming_listings(cards: DataFrame) -> DataFrame:
     """The first card of every job as a listing, with strictly read pay and 0 for unknown pay."""
-    named = with_company(with_line_roles(cards)).where(is_filled("job_name") & is_filled("com_name"))
+    parsed = with_company(with_line_roles(cards))
+    named = parsed.where(is_filled("job_name") & is_filled("com_name")).withColumn(
+        "pay_text", filled_or("pay_text", _last("loose_pay"))
+    )
     first = first_per_group(with_standard_labels(named), ["job_name", "com_name"], ["card_id"])
     return with_pay_range(first, "pay_text", STRICT_RULES).select(
         "card_id",

@@ -32,7 +32,9 @@ def repair_company_types(
     ``directory`` has one row per ``com_name``.
     """
     entries = directory.select(
-        "com_name", F.col("com_type").alias("listed_type"), or_empty("com_size").alias("listed_size")
+        "com_name",
+        F.col("com_type").alias("listed_type"),
+        or_empty("com_size").alias("listed_size"),
     )
     is_blank = ~is_filled("com_type")
     is_listed = is_blank & F.isnotnull("listed_type")

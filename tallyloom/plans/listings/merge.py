@@ -61,7 +61,7 @@ def _fill_gaps(listings: DataFrame, matched: DataFrame) -> DataFrame:
     offer = F.col("offer")
     fills = {field: ~is_filled(field) & is_filled(offer[field]) for field in FILLABLE}
     filled = F.array_compact(F.array(*[F.when(fill, field) for field, fill in fills.items()]))
-    values = {name: F.when(fill, offer[name]).otherwise(F.col(name)) for name, fill in fills.items()}
+    values = {name: F.coalesce(F.when(fill, offer[name]), name) for name, fill in fills.items()}
     return (
         listings.join(offers, "listing_id", "left")
         .withColumns({"filled": filled, **values})

@@ -136,7 +136,8 @@ def predict_pay(listings: DataFrame, model_dir: str) -> DataFrame:
 def predict_city(listings: DataFrame, model_dir: str) -> DataFrame:
     """Add the likeliest cities to new listings, by a saved classifier."""
     saved = _load(listings, model_dir)
-    return _with_likeliest_cities(saved.predict(listings), saved.details["cities"], *listings.columns)
+    predicted = saved.predict(listings)
+    return _with_likeliest_cities(predicted, saved.details["cities"], *listings.columns)
 
 
 def predict_demand(combinations: DataFrame, model_dir: str) -> DataFrame:

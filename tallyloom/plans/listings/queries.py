@@ -4,7 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.plans.listings import benefits, card_lines, cards, companies, pay, reports, vocabulary
+from tallyloom.plans.listings import (
+    benefits,
+    card_lines,
+    cards,
+    companies,
+    pay,
+    reports,
+    vocabulary,
+)
 from tallyloom.sources.tables import read_table
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.labels import Bands, listed_place
 from tallyloom.functions.numeric import clip, percent, ratio
 from tallyloom.functions.text import filled_or, is_filled
-from tallyloom.operators.cleaning import coverage
+from tallyloom.operators.counting import coverage
 from tallyloom.operators.ranking import number_rows, number_rows_per_group
 from tallyloom.plans.listings.merge import FILLABLE
 from tallyloom.plans.listings.pay import midpoint_pay
@@ -130,7 +130,7 @@ def job_counts(listings: DataFrame) -> DataFrame:
 
 
 def with_demand_score(frame: DataFrame, jobs: str, fewest: Column, most: Column) -> DataFrame:
-    """Add a ``score`` from 0 to 100 for where ``jobs`` lies in a range, and its ``demand_level``."""
+    """Add a ``score`` from 0 to 100 for where ``jobs`` lies in a range, and its level."""
     share = percent((F.col(jobs) - fewest) * 100, (most - fewest) * FULL_SCORE_AT_PCT, 1)
     scored = frame.withColumn("score", clip(F.zeroifnull(share), 0, 100))
     return scored.withColumn("demand_level", DEMAND_LEVELS.of("score"))

@@ -1,5 +1,7 @@
 """Text and log queries."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,12 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.count_words(spark.read.text(data_dir), "value")
 
 
-def search_hot_keys(spark: SparkSession, data_dir: str, *, n: int = 5) -> DataFrame:
+def search_hot_keys(
+    spark: SparkSession, data_dir: str, *, n: int = 5, dictionary: Sequence[str] = ()
+) -> DataFrame:
     """Each user's most frequent search words, as ``<user>_<word>`` keys."""
     searches = read_table(spark, data_dir, "conversations").where(F.col("role") == "user")
-    return words.hot_keys(searches, "conv_id", "text", n)
+    return words.hot_keys(searches, "conv_id", "text", n, dictionary)
 
 
 def order_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Count words in texts and in searches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.text import spaced_out
 from tallyloom.operators.ranking import top_n_per_group
 from tallyloom.operators.sizing import spread_if_small
 
@@ -18,9 +21,16 @@ def count_words(texts: DataFrame, column: str) -> DataFrame:
     return words.where(F.col("word") != "").groupBy("word").agg(F.count("*").alias("cnt"))
 
 
-def hot_keys(searches: DataFrame, user: str, text: str, n: int) -> DataFrame:
-    """Each user's ``n`` most frequent words, also joined into a ``<user>_<word>`` key."""
-    words = F.regexp_extract_all(text, F.lit(_LETTERS_AND_DIGITS), 0)
+def hot_keys(
+    searches: DataFrame, user: str, text: str, n: int, dictionary: Sequence[str] = ()
+) -> DataFrame:
+    """Each user's ``n`` most frequent words, also joined into a ``<user>_<word>`` key.
+
+    Words are runs of letters and digits. A ``dictionary`` cuts its words out of such runs, for
+    searches in scripts without spaces.
+    """
+    spaced = spaced_out(text, dictionary) if dictionary else text
+    words = F.regexp_extract_all(spaced, F.lit(_LETTERS_AND_DIGITS), 0)
     counts = (
         searches.select(user, F.explode(words).alias("word"))
         .groupBy(user, "word")

@@ -105,6 +105,7 @@ def sector_ranks(quotes: DataFrame, period: Sequence[str], n: int = SECTORS_PER_
 def anomalies(moves: DataFrame, counts: DataFrame, period: Sequence[str]) -> DataFrame:
     """Large index moves and extreme breadth, the most severe first."""
     direction = F.when(F.col("change_pct") > 0, "rose").otherwise("fell")
+    figures = ("symbol", direction, F.abs("change_pct"))
     index_events = moves.select(
         *period,
         F.lit("index_move").alias("event_type"),
@@ -112,7 +113,7 @@ def anomalies(moves: DataFrame, counts: DataFrame, period: Sequence[str]) -> Dat
         "alert_level",
         F.col("change_pct").alias("measure"),
         F.lit(INDEX_MOVE_LEVELS.bounds[WARNING]).alias("threshold"),
-        F.format_string("%s %s by %.2f%%", "symbol", direction, F.abs("change_pct")).alias("message"),
+        F.format_string("%s %s by %.2f%%", *figures).alias("message"),
     )
     movers = F.greatest("advancing", "declining")
     direction = F.when(movers == F.col("advancing"), "rose").otherwise("fell")

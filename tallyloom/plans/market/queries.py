@@ -8,6 +8,14 @@ from tallyloom.plans.market import history, indicators
 from tallyloom.plans.market.quotes import EACH_DAY, TRACKED_INDEXES, read_quotes
 
 
+def daily_index_moves(
+    spark: SparkSession, data_dir: str, *, tracked: Sequence[str] = TRACKED_INDEXES
+) -> DataFrame:
+    """The closing price, change and alert level of the tracked indexes on each trading day."""
+    moves = indicators.index_moves(read_quotes(spark, data_dir), EACH_DAY, tracked)
+    return moves.drop("volume_text")
+
+
 def market_breadth_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advancing, declining and unchanged stocks for each trading day."""
     counts = indicators.breadth(read_quotes(spark, data_dir), EACH_DAY)

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, DoubleType, StringType
 from tallyloom.functions.text import or_empty
 from tallyloom.sources import filesystem
 from tallyloom.sources.files import read_fields
-from tallyloom.sources.tables import read_tables, table_path, table_schema
+from tallyloom.sources.tables import in_database, read_tables, table_schema
 
 SEPARATOR = "::"
 ENCODING = "ISO-8859-1"
@@ -79,18 +79,21 @@ def require_rating_files(spark: SparkSession, data_dir: str) -> None:
     filesystem.require(spark, [file.path(data_dir) for file in RATING_FILES])
 
 
-def load_movie_tables(spark: SparkSession, data_dir: str) -> MovieTables:
-    """Read the Parquet tables of a local or remote data root or, without any, its text files.
+def read_movie_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read tables from a data root's delimited files, or as usual if it has none of those.
 
-    Every line of a text file becomes a row here; fields that can't be read are null.
+    Every line of a file becomes a row here; fields that can't be read are null.
     """
-    names = [file.table for file in RATING_FILES]
-    if any(filesystem.exists(spark, table_path(data_dir, name)) for name in names):
-        return MovieTables(*read_tables(spark, data_dir, *names))
-    require_rating_files(spark, data_dir)
-    return MovieTables._make(
-        file.parse(spark, data_dir).drop("fields", "is_valid") for file in RATING_FILES
-    )
+    files = {file.table: file for file in RATING_FILES}
+    if in_database(data_dir) or not filesystem.glob(spark, filesystem.join(data_dir, "*.dat")):
+        return read_tables(spark, data_dir, *names)
+    filesystem.require(spark, [files[name].path(data_dir) for name in names])
+    return [files[name].parse(spark, data_dir).drop("fields", "is_valid") for name in names]
+
+
+def load_movie_tables(spark: SparkSession, data_dir: str) -> MovieTables:
+    """All three tables of a data root."""
+    return MovieTables(*read_movie_tables(spark, data_dir, "movies", "viewers", "movie_ratings"))
 
 
 def _typed(field: Column, data_type: DataType) -> Column:

@@ -2,23 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.operators.counting import value_shares
 from tallyloom.operators.sampling import exact_sample
 from tallyloom.plans.movies import audiences, catalog, statistics
-from tallyloom.plans.movies.inputs import load_movie_tables
+from tallyloom.plans.movies.inputs import load_movie_tables, read_movie_tables
 from tallyloom.plans.movies.totals import rating_totals
-from tallyloom.sources.tables import read_table, read_tables
+
+
+def movie_table_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of movies, viewers and ratings, in one row."""
+    return statistics.table_totals(load_movie_tables(spark, data_dir))
 
 
 def movie_catalog_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split catalog entries into title, release year and genre list."""
-    return catalog.parse_catalog(read_table(spark, data_dir, "movies"))
+    (movies,) = read_movie_tables(spark, data_dir, "movies")
+    return catalog.parse_catalog(movies)
 
 
 def movie_title_index(
     spark: SparkSession, data_dir: str, *, page_size: int = catalog.PAGE_SIZE
 ) -> DataFrame:
     """Give every movie its place and page in the alphabetical catalog."""
-    return catalog.title_index(read_table(spark, data_dir, "movies"), page_size)
+    (movies,) = read_movie_tables(spark, data_dir, "movies")
+    return catalog.title_index(movies, page_size)
 
 
 def movie_catalog_search(
@@ -36,44 +43,46 @@ def movie_catalog_search(
 ) -> DataFrame:
     """Search rated movies by title, genre, mean rating and popularity; return one page."""
     search = catalog.CatalogSearch(text, genre, min_rating, max_rating, min_count, sort_by)
-    movies, ratings = read_tables(spark, data_dir, "movies", "movie_ratings")
+    movies, ratings = read_movie_tables(spark, data_dir, "movies", "movie_ratings")
     return catalog.search_catalog(movies, ratings, search, page, page_size)
 
 
 def movie_detail(spark: SparkSession, data_dir: str, *, movie_id: int) -> DataFrame:
     """Look up one rated movie by its id."""
-    return catalog.look_up_movie(*read_tables(spark, data_dir, "movies", "movie_ratings"), movie_id)
+    movies, ratings = read_movie_tables(spark, data_dir, "movies", "movie_ratings")
+    return catalog.look_up_movie(movies, ratings, movie_id)
 
 
 def movie_rating_stats(
     spark: SparkSession, data_dir: str, *, min_ratings: int = statistics.MIN_RATINGS
 ) -> DataFrame:
     """Count, mean, spread and share of high ratings of every movie with enough ratings."""
-    movies, ratings = read_tables(spark, data_dir, "movies", "movie_ratings")
+    movies, ratings = read_movie_tables(spark, data_dir, "movies", "movie_ratings")
     return statistics.movie_statistics(rating_totals(ratings, "movie_id"), movies, min_ratings)
 
 
 def genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and share of high ratings per genre."""
-    movies, ratings = read_tables(spark, data_dir, "movies", "movie_ratings")
+    movies, ratings = read_movie_tables(spark, data_dir, "movies", "movie_ratings")
     return statistics.genre_statistics(rating_totals(ratings, "movie_id"), movies)
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each star value is given, with its share of all ratings."""
-    ratings = read_table(spark, data_dir, "movie_ratings")
-    return statistics.star_distribution(rating_totals(ratings, "rating"), ratings)
+    (ratings,) = read_movie_tables(spark, data_dir, "movie_ratings")
+    return value_shares(ratings, "rating")
 
 
 def viewer_activity_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group viewers by how much they rate, with their mean rating and mean number of ratings."""
-    ratings = read_table(spark, data_dir, "movie_ratings")
+    (ratings,) = read_movie_tables(spark, data_dir, "movie_ratings")
     return statistics.activity_levels(rating_totals(ratings, "user_id"))
 
 
 def demographic_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active viewers, rating count, mean and exact median by gender and by age band."""
-    return audiences.demographic_profile(*read_tables(spark, data_dir, "viewers", "movie_ratings"))
+    viewers, ratings = read_movie_tables(spark, data_dir, "viewers", "movie_ratings")
+    return audiences.demographic_profile(viewers, ratings)
 
 
 def ratings_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,18 +92,20 @@ def ratings_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_audience_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of distinct viewers per genre and month."""
-    movies, ratings = read_tables(spark, data_dir, "movies", "movie_ratings")
+    movies, ratings = read_movie_tables(spark, data_dir, "movies", "movie_ratings")
     return audiences.monthly_genre_audience(movies, ratings)
 
 
 def viewer_movie_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather each viewer's rated movies into one list in time order, with totals."""
-    return statistics.movie_lists(read_table(spark, data_dir, "movie_ratings"))
+    (ratings,) = read_movie_tables(spark, data_dir, "movie_ratings")
+    return statistics.movie_lists(ratings)
 
 
 def viewer_movie_pages(spark: SparkSession, data_dir: str, *, page_size: int = 100) -> DataFrame:
     """List each viewer's rated movies in time order, in pages of bounded length."""
-    return statistics.movie_list_pages(read_table(spark, data_dir, "movie_ratings"), page_size)
+    (ratings,) = read_movie_tables(spark, data_dir, "movie_ratings")
+    return statistics.movie_list_pages(ratings, page_size)
 
 
 def ratings_sample(
@@ -106,4 +117,5 @@ def ratings_sample(
     with_replacement: bool = False,
 ) -> DataFrame:
     """Draw a repeatable random sample of an exact size from the ratings."""
-    return exact_sample(read_table(spark, data_dir, "movie_ratings"), size, seed, with_replacement)
+    (ratings,) = read_movie_tables(spark, data_dir, "movie_ratings")
+    return exact_sample(ratings, size, seed, with_replacement)

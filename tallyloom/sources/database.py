@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import or_empty
@@ -26,8 +26,6 @@ class Database:
     @classmethod
     def in_process(cls, spark: SparkSession, name: str = "tallyloom") -> "Database":
         """An embedded Derby database that lives in the memory of a single-process session."""
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"Executors can't reach an in-process database; set {URL_SETTING}")
         # Derby would otherwise leave a log file in the working directory.
         spark.sparkContext.setSystemProperty(
             "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
@@ -35,17 +33,22 @@ class Database:
         return cls(f"jdbc:derby:memory:{name};create=true")
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> "Database | None":
-        """The session's configured database, else an in-process one where that is possible."""
-        url = spark.conf.get(URL_SETTING, None)
-        if not url:
-            return cls.in_process(spark) if runs_in_one_process(spark) else None
+    def at(cls, spark: SparkSession, url: str) -> "Database":
+        """The database at a URL, with the login that the session's settings give."""
         login = {
             "user": spark.conf.get(USER_SETTING, None),
             "password": spark.conf.get(PASSWORD_SETTING, None),
         }
         return cls(url, {name: value for name, value in login.items() if value is not None})
 
+    @classmethod
+    def for_output(cls, spark: SparkSession, url: str | None = None) -> "Database | None":
+        """The one at ``url``, else the session's configured one, else an in-process one, if any."""
+        url = url or spark.conf.get(URL_SETTING, None)
+        if url:
+            return cls.at(spark, url)
+        return cls.in_process(spark) if runs_in_one_process(spark) else None
+
     def quote(self, column: str) -> str:
         """A column name as this database's SQL must spell it."""
         mark = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
@@ -80,8 +83,9 @@ class Database:
         """Have the database run a query, and fetch only its result."""
         return self._reader(spark).option("query", sql).load()
 
-    def _reader(self, spark: SparkSession):
-        return spark.read.format("jdbc").options(url=self.url, **self.properties)
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        reader = spark.read.format("jdbc").options(url=self.url, preferTimestampNTZ=True)
+        return reader.options(**self.properties)
 
 
 def fit_to_widths(frame: DataFrame, widths: Mapping[str, int]) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The input tables and their declared schemas."""
+"""The input tables, their declared schemas, and the data roots that hold them.
+
+A data root is a local or remote folder with a ``<table>.parquet`` or ``<table>.csv`` for each
+table, or the JDBC URL of a database with tables of those names.
+"""
 
 from collections.abc import Iterable, Sequence
 
@@ -8,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyloom.sources import filesystem
+from tallyloom.sources.database import Database
+from tallyloom.sources.files import read_csv_by_name
 
 SCHEMAS = {
     "movies": "movie_id bigint, title string, genres string",
@@ -52,6 +58,15 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+# Other names that CSV files use in their header.
+HEADER_ALIASES = {
+    "credit_accounts": {
+        "id": "account_id",
+        "default.payment.next.month": "default_next_month",
+        "default payment next month": "default_next_month",
+    },
+}
+
 
 def table_schema(name: str) -> StructType:
     """The declared schema of a table."""
@@ -59,10 +74,15 @@ def table_schema(name: str) -> StructType:
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """A table is the Parquet file or folder ``<name>.parquet`` under the data root."""
+    """The Parquet file or folder of a table."""
     return filesystem.join(data_dir, f"{name}.parquet")
 
 
+def in_database(data_dir: str) -> bool:
+    """Whether a data root is a database rather than a folder."""
+    return str(data_dir).startswith("jdbc:")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
     return read_tables(spark, data_dir, name)[0]
@@ -70,8 +90,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, failing before any work if one of them is missing."""
-    filesystem.require(spark, [table_path(data_dir, name) for name in names])
-    return [spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)) for name in names]
+    if in_database(data_dir):
+        return [_from_database(spark, Database.at(spark, data_dir), name) for name in names]
+    paths = [_find(spark, data_dir, name) for name in names]
+    return [
+        spark.read.schema(SCHEMAS[name]).parquet(path)
+        if path.endswith(".parquet")
+        else read_csv_by_name(spark, path, table_schema(name), HEADER_ALIASES.get(name))
+        for name, path in zip(names, paths)
+    ]
 
 
 def register_views(tables: dict[str, DataFrame], across_sessions: bool = False) -> None:
@@ -91,3 +118,17 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def _find(spark: SparkSession, data_dir: str, name: str) -> str:
+    candidates = (table_path(data_dir, name), filesystem.join(data_dir, f"{name}.csv"))
+    for path in candidates:
+        if filesystem.exists(spark, path):
+            return path
+    raise FileNotFoundError(f"Missing input: {' or '.join(candidates)}")
+
+
+def _from_database(spark: SparkSession, database: Database, name: str) -> DataFrame:
+    schema = table_schema(name)
+    stored = database.read(spark, name, split_by=schema.names[0])
+    return stored.select(*[stored[field.name].cast(field.dataType) for field in schema])

@@ -62,7 +62,9 @@ def breadth_figures(latest: DataFrame) -> dict[str, DataFrame]:
     return {"breadth": counts.withColumn("alert_level", indicators.breadth_alert_level())}
 
 
-def all_figures(latest: DataFrame, tracked: Sequence[str] = TRACKED_INDEXES) -> dict[str, DataFrame]:
+def all_figures(
+    latest: DataFrame, tracked: Sequence[str] = TRACKED_INDEXES
+) -> dict[str, DataFrame]:
     """Current indexes, sector ranks, breadth and anomalies."""
     moves = indicators.index_moves(latest, RIGHT_NOW, tracked)
     counts = breadth_figures(latest)["breadth"]

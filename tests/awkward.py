@@ -16,7 +16,8 @@ CLOCK_CHANGE = datetime(2025, 3, 9, 2, 29, 59, 999999)
 
 TITLES = [
     *("The Quay (1995)", "the quay (1995)", "THE QUAY (1989) (2001)", "Été (1990) ", "Ode (n.d.)"),
-    *("Other (1234567890)", "(7)", "Bathe (2000)\n", 'The "Q"::x (1999)', "～ (1991)", "😀", "", None),
+    *("Other (1234567890)", "(7)", "Bathe (2000)\n", 'The "Q"::x (1999)', "～ (1991)", "😀"),
+    *("", None),
 ]
 GENRES = ["Drama", "Drama|Romance", "Romance|Romance|", "drama|", "|", "", "～|😀", None]
 PAY_TEXTS = [
@@ -93,12 +94,15 @@ def write_awkward_tables(root: Path, seed: int = 7) -> str:
     )
     table(
         "subjects", 8, "subject_id",
-        subject_name=subjects, creator=["user0", None], status=["启用", "", None], category=["A", None],
+        subject_name=subjects, creator=["user0", None], status=["启用", "", None],
+        category=["A", None],
     )
     table(
         "study_logs", 200, "study_id",
-        title=["MOCK TEST", "moc\N{KELVIN SIGN} test", "mock%"], subject_id=[*range(-2, 5), 99, None],
-        subject_name=[*subjects, None], creator=[*names[:6], *["user0"] * 9, "user1 ", "nobody", None],
+        title=["MOCK TEST", "moc\N{KELVIN SIGN} test", "mock%"],
+        subject_id=[*range(-2, 5), 99, None],
+        subject_name=[*subjects, None],
+        creator=[*names[:6], *["user0"] * 9, "user1 ", "nobody", None],
         create_time=moment(40, gaps=0.1), download_count=[INT_MAX, -1, 0, None],
         duration=[INT_MAX, 59, 60, -5, None],
     )
@@ -152,8 +156,11 @@ def write_awkward_tables(root: Path, seed: int = 7) -> str:
         true_name=["b", "～"], pred_name=["a", "😀"], confidence=[0.0, 0.25, 0.5, 1.0],
     )
     scores = [0.0, -0.0, 1.5, 1.5, -2.0, 3e38, -3e38] * 6 + [float("nan"), float("inf"), None]
-    table("embeddings", 60, "vec_id", embedding=lambda: several(scores, 0, 8) or chance.choice([[], None]))
-    pieces = ["a", "A", "é", "e\N{COMBINING ACUTE ACCENT}", "词", "٣", "½", "_", " ", " ", "\n", "\r", "\t"]
+    table(
+        "embeddings", 60, "vec_id",
+        embedding=lambda: several(scores, 0, 8) or chance.choice([[], None]),
+    )
+    pieces = [*"aAé", "e\N{COMBINING ACUTE ACCENT}", *"词٣½_  \n\r\t"]
     table("documents", 30, "doc_id", text=joined(pieces, "", 30))
     table(
         "conversations", 40, None,

@@ -1,4 +1,4 @@
-"""The jobs that write market overviews, evaluations and manifests, and read order logs."""
+"""The jobs that write market overviews, evaluations and manifests, and read logs."""
 
 from datetime import datetime
 from decimal import Decimal
@@ -6,7 +6,7 @@ from pathlib import Path
 
 from tallyloom.plans.evaluation import jobs as evaluation_jobs
 from tallyloom.plans.evaluation.queries import training_best_epoch
-from tallyloom.plans.logs.queries import order_log_parse
+from tallyloom.plans.logs.queries import order_log_parse, search_hot_keys
 from tallyloom.plans.market.jobs import market_overview_document
 from tests.support import json_lines, rows, write_table
 
@@ -15,7 +15,9 @@ IMAGES = [(1, "x/y/a.jpg", 0, "rose", 0, "rose", 0.9), (2, "b.jpg", 101, "iris",
 
 def test_a_rerun_replaces_only_the_overviews_of_its_days(spark, tmp_path, output_dir):
     def run(name, prices):
-        quotes = [(day, "index", "idx01", None, datetime(2025, 3, day), price) for day, price in prices]
+        quotes = [
+            (day, "index", "idx01", None, datetime(2025, 3, day), price) for day, price in prices
+        ]
         root = write_table(tmp_path / name, "market_quotes", quotes)
         market_overview_document(spark, root, output_dir=output_dir)
 
@@ -31,7 +33,8 @@ def test_evaluation_replaces_all_its_outputs(spark, tmp_path, output_dir):
     root = write_table(tmp_path, "image_predictions", IMAGES)
     for _ in range(2):
         evaluation_jobs.classifier_evaluation(spark, root, output_dir=output_dir)
-    sizes = {path.name: len(json_lines(output_dir, path.name)) for path in Path(output_dir).iterdir()}
+    names = [path.name for path in Path(output_dir).iterdir()]
+    sizes = {name: len(json_lines(output_dir, name)) for name in names}
     assert sizes == {
         "per_class_metrics": 102,
         "classifier_summary": 1,
@@ -78,3 +81,10 @@ def test_order_log_totals_what_can_be_read(spark, tmp_path):
         (None, None, 1, 0, None, None),
         ("北", "书", 3, Decimal("0.30"), time, time),
     ]
+
+
+def test_a_dictionary_splits_searches_without_spaces(spark, tmp_path):
+    # Made-up searches.
+    root = write_table(tmp_path, "conversations", [(7, 1, "user", "大数据课程"), (7, 2, "user", "大数据")])
+    keys = search_hot_keys(spark, root, dictionary=["大数据"]).select("position", "hot_key", "n")
+    assert rows(keys) == [(1, "7_大数据", 2), (2, "7_课程", 1)]

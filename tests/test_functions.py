@@ -12,7 +12,8 @@ from tallyloom.sources.tables import small_table
 @pytest.fixture
 def evaluate(spark):
     def on_values(expression, kind, values):
-        return [row[0] for row in small_table(spark, zip(values), f"x {kind}").select(expression).collect()]
+        table = small_table(spark, zip(values), f"x {kind}")
+        return [row[0] for row in table.select(expression).collect()]
 
     return on_values
 
@@ -32,7 +33,8 @@ def test_plain_decimal_accepts_nothing_else(evaluate):
 
 def test_price_arithmetic_rounds_halves_away_from_zero(evaluate):
     assert evaluate(percent_change("x", F.lit(8.0)), "double", [8.01, 7.99]) == [0.13, -0.13]
-    assert evaluate(price_difference("x", F.lit(10.0)), "double", [10.075, 1e15]) == [0.08, 1e15 - 10]
+    differences = evaluate(price_difference("x", F.lit(10.0)), "double", [10.075, 1e15])
+    assert differences == [0.08, 1e15 - 10]
 
 
 @pytest.mark.parametrize(("inclusive", "at_bound"), [(True, "high"), (False, "low")])
@@ -53,7 +55,11 @@ def test_keywords_have_no_wildcards(evaluate):
 
 @pytest.mark.parametrize(
     ("dictionary", "tokens"),
-    [(["ab", "abc", "cd"], ["x", "abc", "d", "y"]), ([], ["xabcd", "y"]), (["d/y"], ["xabcd", "y"])],
+    [
+        (["ab", "abc", "cd"], ["x", "abc", "d", "y"]),
+        ([], ["xabcd", "y"]),
+        (["d/y"], ["xabcd", "y"]),
+    ],
 )
 def test_dictionary_words_are_cut_leftmost_then_longest(evaluate, dictionary, tokens):
     found = F.array_remove(text.dictionary_tokens("x", dictionary, "/"), "")
@@ -67,10 +73,12 @@ def test_readable_numbers(evaluate):
 
 
 def test_commonest_prefers_the_value_seen_first(evaluate):
-    assert evaluate(arrays.commonest("x"), "array<int>", [[2, 1, 1, 2], [3, 1, 1], []]) == [2, 1, None]
+    lists = [[2, 1, 1, 2], [3, 1, 1], []]
+    assert evaluate(arrays.commonest("x"), "array<int>", lists) == [2, 1, None]
 
 
 def test_times_ignore_the_clock_change_of_the_session_zone(evaluate):
     there_and_back = times.to_clock_time(times.to_instant(times.utc_clock_time("x")))
-    shown = evaluate(times.minute_start(there_and_back).cast("string"), "bigint", [1741487430, 2**62])
+    minute = times.minute_start(there_and_back).cast("string")
+    shown = evaluate(minute, "bigint", [1741487430, 2**62])
     assert shown == ["2025-03-09 02:30:00", None]

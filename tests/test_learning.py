@@ -25,7 +25,7 @@ def test_overview_is_the_same_from_a_database(spark, awkward_dir, output_dir):
     database = Database.in_process(spark, "platform")
     for name in jobs.PLATFORM_TABLES:
         database.write(read_table(spark, awkward_dir, name), name)
-    overview = jobs.platform_overview(spark, None, output_dir=output_dir, database=database)
+    overview = jobs.platform_overview(spark, database.url, output_dir=output_dir)
     assert rows(overview) == rows(jobs.platform_overview(spark, awkward_dir))
     (document,) = json_lines(output_dir, "overview")
     assert {"metric": "users", "label": None, "amount": 12.0} in document
@@ -66,7 +66,8 @@ def test_hot_subjects_fill_short_lists_without_repeating_a_name(spark, tmp_path)
 
 def test_category_lookup_reports_unmatched_logs(spark, tmp_path, output_dir):
     write_table(tmp_path, "subjects", [(1, "Art")])
-    root = write_table(tmp_path, "study_logs", [{"subject_name": name} for name in ("Art", "?", None)])
+    logs = [{"subject_name": name} for name in ("Art", "?", None)]
+    root = write_table(tmp_path, "study_logs", logs)
     jobs.study_category_lookup(spark, root, output_dir=output_dir)
     assert report(output_dir, "study_category_lookup") == {"processed": 3, "unmatched": 2}
 
@@ -96,7 +97,8 @@ def test_clusters_are_a_good_fixed_point_of_k_means(spark, data_dir):
 def test_identical_learners_share_one_cluster(spark, tmp_path):
     write_table(tmp_path, "study_logs", [])
     root = write_table(tmp_path, "platform_users", map(learner, range(3)))
-    assert rows(queries.learner_clusters(spark, root).select("cluster_id", "distance")) == [(0, 0)] * 3
+    clustered = queries.learner_clusters(spark, root)
+    assert rows(clustered.select("cluster_id", "distance")) == [(0, 0)] * 3
 
 
 def test_predictions_beat_the_mean_and_offers_are_the_best_unrated(spark, data_dir, output_dir):
@@ -104,7 +106,8 @@ def test_predictions_beat_the_mean_and_offers_are_the_best_unrated(spark, data_d
     ratings = read_table(spark, data_dir, "subject_ratings").toPandas()
     mean = ratings[ratings.rating_id % 5 != 0].rating.mean()
     assert len(held_out) == ratings[ratings.rating_id % 5 == 0].rating.count()
-    error, baseline = (np.linalg.norm(guess - held_out.rating) for guess in (held_out.predicted, mean))
+    error = np.linalg.norm(held_out.predicted - held_out.rating)
+    baseline = np.linalg.norm(mean - held_out.rating)
     assert error < 0.95 * baseline
 
     subjects = rows(spark.read.parquet(f"{output_dir}/subject_model"))
@@ -120,4 +123,5 @@ def test_unknown_users_and_subjects_get_the_training_mean(spark, tmp_path):
     huge = 2**40
     training = [(1, huge, 1, 2.0), (2, huge, 2, 4.0), (3, 2, 1, None)]
     root = write_table(tmp_path, "subject_ratings", [*training, (5, 2, 1, 5.0), (10, huge, 3, 5.0)])
-    assert rows(jobs.subject_rating_predictions(spark, root).select("predicted")) == [(3.0,), (3.0,)]
+    held_out = jobs.subject_rating_predictions(spark, root)
+    assert rows(held_out.select("predicted")) == [(3.0,), (3.0,)]

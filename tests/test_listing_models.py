@@ -42,7 +42,8 @@ def test_forest_explains_held_out_pay(spark, data_dir, output_dir):
 
 
 def test_city_tree_beats_the_commonest_city_and_reloads(spark, data_dir, output_dir):
-    found = with_listings(spark, data_dir, models.city_classifier(spark, data_dir, output_dir=output_dir))
+    classified = models.city_classifier(spark, data_dir, output_dir=output_dir)
+    found = with_listings(spark, data_dir, classified)
     test = found[found.split == "test"]
     guessing = test.city.value_counts(normalize=True).max()
     assert (test.predicted_city == test.city).mean() > guessing + 0.03

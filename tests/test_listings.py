@@ -123,7 +123,8 @@ def test_repair_takes_its_directory_and_rules(spark, root, directory, output_dir
 
 def test_refresh_goes_on_after_a_stop(spark, root, directory, output_dir, monkeypatch):
     def refresh():
-        return jobs.listing_refresh_end_to_end(spark, root, directory=directory, output_dir=output_dir)
+        job = jobs.listing_refresh_end_to_end
+        return job(spark, root, directory=directory, output_dir=output_dir)
 
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
         patch.delattr(companies, "repair_company_types")

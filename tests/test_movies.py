@@ -54,10 +54,10 @@ def test_a_missing_file_is_named_before_any_work(spark, tmp_path, output_dir, jo
 def test_audience_tasks_overwrite_their_tables_unless_switched_off(spark, files_dir, output_dir):
     database = Database.in_process(spark, "audiences")
     database.write(spark.range(1), "romance_female_top10")
-    jobs.movie_audience_tasks(spark, files_dir, database=database, skip_database=True)
+    jobs.movie_audience_tasks(spark, files_dir, database_url=database.url, skip_database=True)
     assert rows(database.read(spark, "romance_female_top10")) == [(0,)]
 
-    jobs.movie_audience_tasks(spark, files_dir, output_dir=output_dir, database=database)
+    jobs.movie_audience_tasks(spark, files_dir, output_dir=output_dir, database_url=database.url)
     assert rows(database.read(spark, "romance_female_top10")) == [(1, 3, 66.67, 4.0, 1)]
     counts = report(output_dir, "movie_audience_tasks")["input_rows"]
     assert counts == {"movies": 5, "viewers": 3, "ratings": 6}
@@ -66,12 +66,13 @@ def test_audience_tasks_overwrite_their_tables_unless_switched_off(spark, files_
 def test_reports_reach_folders_and_tables(spark, files_dir, output_dir):
     database = Database.in_process(spark, "reports")
     jobs.movie_reports_publish(
-        spark, files_dir, output_dir=output_dir, file_format="csv", database=database
+        spark, files_dir, output_dir=output_dir, file_format="csv", database_url=database.url
     )
     counts = report(output_dir, "movie_reports_publish")["rows"]
     assert counts.keys() == jobs.PUBLISHED_REPORTS.keys()
     for name in ("genre_stats", "user_activity"):
-        stored, table = spark.read.csv(f"{output_dir}/{name}", header=True), database.read(spark, name)
+        stored = spark.read.csv(f"{output_dir}/{name}", header=True)
+        table = database.read(spark, name)
         assert stored.columns == table.columns
         assert stored.count() == table.count() == counts[name] > 0
 

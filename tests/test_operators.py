@@ -40,12 +40,13 @@ def largest_partition_share(frame) -> float:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, skewed, how):
-    names = small_table(spark, [(0, "a"), (0, "b"), (1, "c"), (None, "d")], "key bigint, name string")
+    entries = [(0, "a"), (0, "b"), (1, "c"), (None, "d")]
+    names = small_table(spark, entries, "key bigint, name string")
     assert rows(lookup(skewed, names, "key", how)) == rows(skewed.join(names, "key", how))
 
 
 def test_lookup_spreads_a_hot_key(spark):
-    facts = spark.range(4000).withColumn("key", F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(1))
+    facts = spark.range(4000).withColumn("key", F.expr("if(id % 2 = 0, id, 1)"))
     joined = lookup(facts, spark.range(4000).toDF("key"), "key")
     assert largest_partition_share(joined) < 0.2
 
@@ -53,7 +54,8 @@ def test_lookup_spreads_a_hot_key(spark):
 def test_upsert_replaces_by_key_including_null(spark):
     stored = small_table(spark, [(1, "old"), (2, "old"), (None, "old")], "key int, value string")
     updates = small_table(spark, [(2, "new"), (3, "new"), (None, "new")], "key int, value string")
-    assert rows(upsert(stored, updates, ["key"])) == [(None, "new"), (1, "old"), (2, "new"), (3, "new")]
+    merged = upsert(stored, updates, ["key"])
+    assert rows(merged) == [(None, "new"), (1, "old"), (2, "new"), (3, "new")]
 
 
 def test_row_numbers_equal_those_of_a_window(skewed):
@@ -64,7 +66,8 @@ def test_row_numbers_equal_those_of_a_window(skewed):
     assert largest_partition_share(numbered) < 0.3
 
     in_group = F.row_number().over(Window.partitionBy("key").orderBy(*order))
-    assert rows(ranking.number_rows_per_group(skewed, ["key"], order)) == rows(skewed.select("*", in_group))
+    numbered = ranking.number_rows_per_group(skewed, ["key"], order)
+    assert rows(numbered) == rows(skewed.select("*", in_group))
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
@@ -171,7 +174,7 @@ def test_calculations_take_any_function_and_type(spark):
     stars = Calculation(lambda count: "*" * count, "string")
     stars.register(spark, "stars")
     counts = small_table(spark, [(2,), (None,)], "n int")
-    ways = {"a": call_by_name(spark, "stars", "n"), "b": stars.apply("n"), "c": stars.apply_to_batches("n")}
-    assert rows(counts.withColumns(ways)) == [(None, None, None, None), (2, "**", "**", "**")]
+    ways = [call_by_name(spark, "stars", "n"), stars.apply("n"), stars.apply_to_batches("n")]
+    assert rows(counts.select(*ways).toDF("a", "b", "c")) == [(None,) * 3, ("**",) * 3]
     with pytest.raises(LookupError, match="never_registered"):
         call_by_name(spark, "never_registered", "n")

@@ -56,7 +56,7 @@ def test_database_reads_are_split_and_whole(spark):
 def test_configured_database_is_used_and_not_shown(spark):
     # A made-up address; nothing connects to it.
     with settings(spark, {URL_SETTING: "jdbc:mysql://example.invalid/reports"}):
-        database = Database.of_session(spark)
+        database = Database.for_output(spark)
     assert database.quote("n") == "`n`"
     assert "example" not in repr(database)
 
