@@ -1,5 +1,7 @@
 """Helpers for work that stays inside one row's array."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ def once_per_row(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def integer_array(values: Iterable[int]) -> Column:
+    """A literal array of whole numbers, built in one call however many there are."""
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+
+
 def array_sum(values: ColumnOrName) -> Column:
     """The sum of an array of non-null numbers, as a double."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

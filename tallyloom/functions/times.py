@@ -25,11 +25,6 @@ def to_instant(clock_time: ColumnOrName) -> Column:
     return F.timestamp_seconds((as_column(clock_time) - _epoch()).cast("decimal(19,6)"))
 
 
-def to_clock_time(instant: ColumnOrName) -> Column:
-    """The inverse of :func:`to_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
-
-
 def minute_start(clock_time: ColumnOrName) -> Column:
     """A zoneless timestamp cut to its minute; ``date_trunc`` would pass it through a zone."""
     midnight = as_column(clock_time).cast("date").cast("timestamp_ntz")

@@ -49,7 +49,7 @@ def cross_validate(estimator: Estimator, examples: Examples, metric: Column) ->
     """The mean of a metric over the folds, each predicted by a model fitted on the others."""
 
     def judge(fold: int) -> float | None:
-        fitted = Fitted([estimator.copy().fit(examples.training(fold))])
+        fitted = Fitted.fit(estimator, examples.training(fold))
         return fitted.predict(examples.held_out(fold)).agg(metric).first()[0]
 
     scores = map_concurrently(examples.rows.sparkSession, judge, examples.folds)

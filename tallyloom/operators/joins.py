@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.sizing import fits_broadcast
 from tallyloom.session import shuffle_partitions
 
-# Keys with at least this share of the rows are salted. Adaptive execution splits what is left.
-HOT_KEY_SHARE = 0.01
+# The share of the facts from which the frequency of keys is estimated. It affects only how the
+# work is spread; every fact is joined.
+PROBE_FRACTION = 0.01
 # Salts are hashed to partitions, so it takes several for each to load them evenly.
 SALTS_PER_PARTITION = 8
 
@@ -23,24 +24,35 @@ def lookup(
 ) -> DataFrame:
     """Join many facts to a table with few rows per key; ``how`` is ``inner`` or a left join.
 
-    Spark broadcasts a table within the session's limit. Otherwise one pass finds the hot keys,
-    null included; their facts are spread over all shuffle partitions, and only their rows of
-    the table are copied to each. If the facts are costly to compute, ``keys_from`` can name the
-    table that their keys come from, for that pass to read instead.
+    Spark broadcasts a table within the session's limit. Otherwise the facts of each hot key,
+    null included, are spread over a number of salts that matches the key's share, and only the
+    table's rows for those keys are copied. If the facts are costly to compute, ``keys_from``
+    can name the table that their keys come from, to find the hot ones in.
     """
     if fits_broadcast(table):
         return facts.join(table, key, how)
 
-    key_hash = F.xxhash64(F.col(key).try_cast(facts.schema[key].dataType))
-    hashes = (keys_from or facts).select(key_hash.alias("hash"))
-    (hot_hashes,) = hashes.freqItems(["hash"], HOT_KEY_SHARE).first()
-    is_hot = key_hash.isin(hot_hashes)
-    salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    hot = F.broadcast(_hot_keys(keys_from or facts, key))
+    salts = F.coalesce("_salts", F.lit(1))
     # The partition id parts identical rows; unlike a random salt, it is the same on a retry.
-    spread = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = facts.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
-    return salted.join(table.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")
+    one_salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return join_null_safe(side, hot, [key], "left").withColumn("_salt", salt).drop("_salts")
+
+    joined = salted(facts, one_salt).join(salted(table, every_salt), [key, "_salt"], how)
+    return joined.drop("_salt")
+
+
+def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
+    """The keys that need several salts, of which there can't be more than salts in all."""
+    spark = facts.sparkSession
+    all_salts = SALTS_PER_PARTITION * shuffle_partitions(spark)
+    counts = facts.select(key).sample(PROBE_FRACTION, seed=0).groupBy(key).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    needs = counts.select(key, F.ceil(share * all_salts).cast("int").alias("_salts"))
+    return spark.createDataFrame(needs.where(F.col("_salts") > 1).toArrow(), needs.schema)
 
 
 def join_null_safe(

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.arrays import integer_array
 from tallyloom.functions.numeric import ColumnOrName
 from tallyloom.operators.joins import join_null_safe
 from tallyloom.operators.sizing import fits_broadcast
@@ -60,7 +61,7 @@ def number_rows(frame: DataFrame, order: Order, name: str = "position") -> DataF
     for block, first_row, size in sorted(sizes):
         shifts[block] = numbered + 1 - first_row
         numbered += size
-    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[_block]")
+    shift = integer_array(shifts)[F.col("_block")]
     return blocks.withColumn(name, F.col("_row") + shift).drop("_block", "_row")
 
 

@@ -10,6 +10,7 @@ from tallyloom.functions.numeric import clip, percent, ratio, row_count_if
 from tallyloom.operators.correlation import correlation_matrix
 from tallyloom.operators.quantiles import quantile, rank_value_counts
 from tallyloom.plans.credit.accounts import AMOUNTS, BILLS, DELAYS, ID, LABEL, PAYMENTS
+from tallyloom.session import shuffle_partitions
 from tallyloom.sources.tables import small_table
 from tallyloom.sources.workspace import materialize
 
@@ -150,22 +151,28 @@ def histograms(accounts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
 
 
 def approximate_percentiles(accounts: DataFrame) -> DataFrame:
-    """Percentiles of the amount columns, from one pass with a mergeable sketch per column."""
+    """Percentiles of the amount columns, from one pass with a mergeable sketch per column.
+
+    One task merges the sketches of a column, so their number must not grow with the table.
+    """
     shares = [pct / 100 for pct in PERCENTILES]
-    each_percentile = F.posexplode(F.lit(list(PERCENTILES))).alias("place", "pct")
-    sketched = [
-        F.struct(
-            F.count(name).alias("n"),
-            F.percentile_approx(name, shares, PERCENTILE_ACCURACY).alias("estimates"),
-        ).alias(name)
-        for name in AMOUNTS
-    ]
-    return (
-        accounts.agg(*sketched)
-        .unpivot([], list(AMOUNTS), "column_name", "sketch")
-        .select("column_name", "sketch.*", each_percentile)
-        .select("column_name", "pct", "n", F.get("estimates", "place").alias("estimate"))
+    sketched = (
+        accounts.coalesce(shuffle_partitions(accounts.sparkSession))
+        .unpivot([], list(AMOUNTS), "column_name", "value")
+        .groupBy("column_name")
+        .agg(
+            F.count("value").alias("n"),
+            F.percentile_approx("value", shares, PERCENTILE_ACCURACY).alias("estimates"),
+        )
+    )
+    wanted = small_table(
+        accounts.sparkSession,
+        [(name, place, pct) for name in AMOUNTS for place, pct in enumerate(PERCENTILES)],
+        "column_name string, place int, pct int",
     )
+    estimate = F.get("estimates", "place").alias("estimate")
+    estimated = wanted.join(sketched, "column_name", "left")
+    return estimated.select("column_name", "pct", F.zeroifnull("n").alias("n"), estimate)
 
 
 def _bin(name: str, low: int | None, high: int | None, bins: int) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import commonest
 from tallyloom.functions.numeric import percent, ratio, round_settled
-from tallyloom.functions.text import or_empty, zero_padded
+from tallyloom.functions.text import zero_padded
 from tallyloom.ml.metrics import roc_curve
 from tallyloom.operators.ranking import list_in_order, top_n, top_n_per_group
 from tallyloom.sources.tables import small_table
@@ -31,15 +31,19 @@ def class_folder(label: str) -> Column:
 
 
 def class_pairs(predictions: DataFrame) -> DataFrame:
-    """Per pair of true and predicted class: its images, its names and its first image."""
+    """Per pair of true and predicted class: the number of its images and the id of the first."""
     return predictions.groupBy("true_label", "pred_label").agg(
-        F.count("*").alias("n"),
-        F.min("true_name").alias("true_name"),
-        F.min("pred_name").alias("pred_name"),
-        F.min_by("image_path", "image_id").alias("example_path"),
+        F.count("*").alias("n"), F.min("image_id").alias("image_id")
     )
 
 
+def class_names(predictions: DataFrame) -> DataFrame:
+    """The least of the names that each label goes by, as a true or as a predicted class."""
+    distinct = predictions.select("true_label", "true_name", "pred_label", "pred_name").distinct()
+    named = distinct.select(F.stack(F.lit(2), *distinct.columns)).toDF("class_label", "name")
+    return named.groupBy("class_label").agg(F.min("name").alias("class_name"))
+
+
 def confusion_counts(pairs: DataFrame) -> DataFrame:
     """The confusion matrix in long form, with each class's errors totalled and ranked."""
     same_class = Window.partitionBy("true_label")
@@ -54,23 +58,33 @@ def confusion_counts(pairs: DataFrame) -> DataFrame:
     )
 
 
-def most_confused(pairs: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` commonest mistakes, each with an image of it and one of the class it went to."""
-    mistakes = top_n(pairs.where(~is_correct()), n, [F.desc("n"), "true_label", "pred_label"])
-    genuine = pairs.where(is_correct()).select("pred_label", F.col("example_path").alias("genuine"))
-    return mistakes.join(genuine, "pred_label", "left").select(
-        "position",
-        "true_label",
-        "pred_label",
-        "n",
-        F.col("example_path").alias("example_true_path"),
-        or_empty("genuine").alias("example_pred_path"),
+def most_confused(pairs: DataFrame, predictions: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` commonest mistakes, each with an image of it and one of the class it went to.
+
+    The at most ``2 n`` paths are fetched by id afterwards, instead of carrying all of them
+    through the grouping.
+    """
+    genuine = F.min(F.when(is_correct(), F.col("image_id"))).over(Window.partitionBy("pred_label"))
+    mistakes = pairs.withColumn("genuine_id", genuine).where(~is_correct())
+    top = top_n(mistakes, n, [F.desc("n"), "true_label", "pred_label"]).collect()
+    ids = {image_id for row in top for image_id in (row.image_id, row.genuine_id)} - {None}
+    examples = predictions.where(F.col("image_id").isin(*ids)).select("image_id", "image_path")
+    paths = dict(examples.collect())
+    return small_table(
+        pairs.sparkSession,
+        [
+            (position, true_label, pred_label, count, paths[image_id], paths.get(genuine_id, ""))
+            for true_label, pred_label, count, image_id, genuine_id, position in top
+        ],
+        """position int, true_label int, pred_label int, n bigint,
+        example_true_path string, example_pred_path string""",
     )
 
 
-def class_metrics(pairs: DataFrame, classes: int = CLASSES) -> DataFrame:
+def class_metrics(pairs: DataFrame, names: DataFrame, classes: int = CLASSES) -> DataFrame:
     """Counts, recall, precision and F1 of every class, even of those that never occur."""
-    return _class_counts(pairs, classes).select(
+    named = _class_counts(pairs, classes).join(names, "class_label", "left")
+    return named.select(
         "class_label",
         class_folder("class_label").alias("folder"),
         "class_name",
@@ -111,8 +125,10 @@ def weakest_classes(
     predictions: DataFrame, classes: int = CLASSES, n: int = 6, examples: int = 4
 ) -> DataFrame:
     """The ``n`` classes of lowest recall, with their first mistakes and the usual wrong answer."""
-    metrics = class_metrics(class_pairs(predictions), classes).select(
-        "class_label", "recall_score", (F.col("support") - F.col("correct")).alias("error_count")
+    metrics = _class_counts(class_pairs(predictions), classes).select(
+        "class_label",
+        F.round(_scores()["recall"], SCORE_PLACES).alias("recall_score"),
+        (F.col("support") - F.col("correct")).alias("error_count"),
     )
     low = metrics.where(F.col("recall_score") < LOW_RECALL)
     weakest = materialize(top_n(low, n, ["recall_score", "class_label"]))
@@ -141,15 +157,11 @@ def confidence_roc(predictions: DataFrame) -> DataFrame:
 def _class_counts(pairs: DataFrame, classes: int) -> DataFrame:
     """Each pair counts once for its true class and once for its predicted class."""
     as_true = F.col("as_true")
-
-    def of_side(field: str) -> Column:
-        return F.when(as_true, F.col(f"true_{field}")).otherwise(F.col(f"pred_{field}"))
-
+    label = F.when(as_true, F.col("true_label")).otherwise(F.col("pred_label"))
     counts = (
         pairs.withColumn("as_true", F.explode(F.lit([True, False])))
-        .groupBy(of_side("label").alias("class_label"))
+        .groupBy(label.alias("class_label"))
         .agg(
-            F.min(of_side("name")).alias("class_name"),
             F.sum(F.when(as_true, F.col("n"))).alias("support"),
             F.sum(F.when(~as_true, F.col("n"))).alias("predicted"),
             F.sum(F.when(as_true & is_correct(), F.col("n"))).alias("correct"),

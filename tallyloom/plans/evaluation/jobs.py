@@ -23,11 +23,12 @@ def classifier_evaluation(
     predictions = read_table(spark, data_dir, "image_predictions")
     folder = JobFolder(spark, "classifier_evaluation", output_dir)
     pairs = materialize(classes.class_pairs(predictions))
+    names = classes.class_names(predictions)
     outputs = {
-        "per_class_metrics": classes.class_metrics(pairs, class_count),
+        "per_class_metrics": classes.class_metrics(pairs, names, class_count),
         "classifier_summary": classes.overall_quality(pairs, class_count),
         "confusion_matrix": classes.confusion_counts(pairs),
-        "top_confusions": classes.most_confused(pairs),
+        "top_confusions": classes.most_confused(pairs, predictions),
         "predictions": predictions.withColumn("correct", classes.is_correct()),
     }
     map_concurrently(

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.plans.evaluation import classes, experiments
 from tallyloom.sources.tables import read_table
-from tallyloom.sources.workspace import materialize
 
 
 def classifier_summary(
@@ -21,7 +20,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_confusions(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
     """The most confused class pairs, with an example image for each side."""
-    return classes.most_confused(materialize(_pairs(spark, data_dir)), n)
+    predictions = read_table(spark, data_dir, "image_predictions")
+    return classes.most_confused(classes.class_pairs(predictions), predictions, n)
 
 
 def low_recall_classes(

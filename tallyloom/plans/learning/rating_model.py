@@ -21,7 +21,8 @@ BIAS_DAMPING = 3
 RANK = 4
 REGULARISATION = 0.2
 ITERATIONS = 8
-PLACES = 4
+# ALS works in single precision, so further places would be noise.
+PLACES = 6
 
 
 @dataclass(frozen=True)

@@ -57,16 +57,17 @@ def pay_forest_model(
     """Predict pay with a random forest, and compare it with the linear model."""
     folder = JobFolder(spark, "pay_forest_model", output_dir).child("pay_forest_model")
     codes, examples = _pay_examples(read_table(spark, data_dir, "job_listings"), folder)
-    trained, linear = run_concurrently(
+    training, rows = examples.training(TEST_SET), examples.training_size(TEST_SET)
+    forest = Fitted.fit_alone(_forest(trees=200, depth=10), training, rows)
+    trained = CategoryModel(codes, forest, details={})
+    _, test, linear_test = run_concurrently(
         spark,
-        lambda: _train(_forest(trees=200, depth=10), codes, examples, folder),
-        lambda: _fit(_least_squares(), examples),
-    )
-    folder.report(
-        test=_test_figures(trained.fitted, examples, _errors()),
-        linear_test=_test_figures(linear, examples, _errors()),
-        importances=trained.by_field(trained.fitted.importances()),
+        lambda: trained.save(folder),
+        lambda: _test_figures(forest, examples, _errors()),
+        lambda: _test_figures(Fitted.fit(_least_squares(), training), examples, _errors()),
     )
+    importances = trained.by_field(forest.importances())
+    folder.report(test=test, linear_test=linear_test, importances=importances)
     return _with_pay_range(trained.fitted.predict(examples.rows), "listing_id", "pay", "split")
 
 
@@ -185,14 +186,10 @@ def _examples(
     return codes, Examples.of(with_features(codes.encode(split), codes.columns), key, split)
 
 
-def _fit(estimator: Estimator, examples: Examples) -> Fitted:
-    return Fitted.fit(estimator, examples.training(TEST_SET), examples.training_size(TEST_SET))
-
-
 def _train(
     estimator: Estimator, codes: CodeTables, examples: Examples, folder: JobFolder, **details
 ) -> CategoryModel:
-    trained = CategoryModel(codes, _fit(estimator, examples), details)
+    trained = CategoryModel(codes, Fitted.fit(estimator, examples.training(TEST_SET)), details)
     trained.save(folder)
     return trained
 

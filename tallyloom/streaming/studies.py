@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.functions.times import minute_start, to_clock_time, to_instant
+from tallyloom.functions.times import minute_start, to_instant
 from tallyloom.sources.snapshots import SnapshotTable
 from tallyloom.sources.workspace import JobFolder
 from tallyloom.streaming import runner
@@ -22,17 +22,17 @@ ANALYTICS_SCHEMA = """
 
 def final_minute_counts(logs: DataFrame) -> DataFrame:
     """A stream with the number of logs in each minute, emitted once the minute is final."""
+    # A watermark starts in 1970 and would drop earlier logs as late, so it sees those as logs
+    # of that first instant. They are still counted under their own minute.
+    event_time = F.greatest(to_instant("create_time"), F.timestamp_seconds(F.lit(0)))
+    window_end = F.timestamp_add("MINUTE", F.lit(1), "window_start")
     return (
         logs.where(F.isnotnull("create_time"))
-        .select(to_instant("create_time").alias("event_time"))
+        .select(event_time.alias("event_time"), minute_start("create_time").alias("window_start"))
         .withWatermark("event_time", ALLOWED_DELAY)
-        .groupBy(F.window("event_time", "1 minute"))
+        .groupBy(F.window("event_time", "1 minute"), "window_start")
         .agg(F.count("*").alias("event_count"))
-        .select(
-            to_clock_time("window.start").alias("window_start"),
-            to_clock_time("window.end").alias("window_end"),
-            "event_count",
-        )
+        .select("window_start", window_end.alias("window_end"), "event_count")
     )
 
 

@@ -78,7 +78,8 @@ def test_commonest_prefers_the_value_seen_first(evaluate):
 
 
 def test_times_ignore_the_clock_change_of_the_session_zone(evaluate):
-    there_and_back = times.to_clock_time(times.to_instant(times.utc_clock_time("x")))
+    instant = times.to_instant(times.utc_clock_time("x"))
+    there_and_back = times.utc_clock_time(F.unix_seconds(instant))
     minute = times.minute_start(there_and_back).cast("string")
     shown = evaluate(minute, "bigint", [1741487430, 2**62])
     assert shown == ["2025-03-09 02:30:00", None]

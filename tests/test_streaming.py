@@ -31,6 +31,13 @@ def test_minutes_are_emitted_once_and_late_rows_dropped(spark, tmp_path, output_
     assert deliver(at(0, 30), at(1, 30), at(3, 59)) == [(at(0), 2), (at(1), 2)]
 
 
+def test_a_backlog_may_reach_back_before_1970(spark, tmp_path):
+    long_ago = datetime(1969, 12, 31, 23, 50)
+    logs = [{"create_time": time} for time in (long_ago.replace(second=59), at(0))]
+    counted = studies.study_minute_counts_stream(spark, write_table(tmp_path, "study_logs", logs))
+    assert rows(counted.drop("window_end")) == [(long_ago, 1)]
+
+
 def test_a_second_start_returns_the_running_query(spark, tmp_path, output_dir):
     logs = runner.stream_table(spark, write_table(tmp_path, "study_logs", []), "study_logs")
     folder = JobFolder(spark, "live", output_dir)
