@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +22,10 @@ MAX_PARTITION_ROWS = 1_000_000
 
 def with_features(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the vector ``features`` of the given non-null columns."""
-    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(frame)
+    vector = array_to_vector(F.array(*columns).cast("array<double>"))
+    # Declaring the length saves every fit a job to find it out.
+    length = {"ml_attr": {"num_attrs": len(columns)}}
+    return frame.select("*", vector.alias("features", metadata=length))
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:

@@ -148,9 +148,14 @@ def page_of(matches: DataFrame, order: Order, page: int, page_size: int) -> Data
 
 
 def _sorted_blocks(frame: DataFrame, order: Order) -> DataFrame:
-    """Range-sort a frame and store it, since range boundaries differ from one run to the next."""
+    """Range-sort a frame and store it, since range boundaries differ from one run to the next.
+
+    Rows that tie are ordered by the partition they come from, so that a mass of copies can
+    still be cut into several blocks.
+    """
+    in_order = frame.withColumn("_block", F.spark_partition_id()).orderBy(*order, "_block")
     places = {"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    return materialize(frame.orderBy(*order).withColumns(places))
+    return materialize(in_order.withColumns(places))
 
 
 def _is_one_block(blocks: DataFrame) -> bool:

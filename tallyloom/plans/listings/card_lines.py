@@ -1,7 +1,7 @@
 """Turn cards that come as bare text lines into listings.
 
 A line's role follows from its content, not from its place. All work stays inside the card's
-array of lines, so nothing is shuffled until duplicates are removed.
+array of lines, so lines never have to be regrouped by card.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -39,7 +39,7 @@ _FURTHER_ROLES = (
     ("badge", whole("最佳雇主|优选雇主|[A-D]轮|天使轮|已上市|未融资|不需要融资|[0-9,.]+")),
     ("badge", "回复|活跃|投递|关注|收藏|查看"),
     ("requirement", whole(r"[-\p{Nd} 一十]+年 ?(?:经验|以上|以内)?|中技")),
-    ("loose_pay", whole(rf"\p{{Nd}}(?:[\p{{Nd}}. 万千元Kk]|{DASH})+(?:以上)?")),
+    ("loose_pay", whole(rf"\p{{Nd}}(?:[\p{{Nd}}. 万千元Kk]|{DASH})+(?:以上)?|{NEGOTIABLE}")),
     ("company", r"..(?:公司|集团|工作室|事务所|研究院|研究所|银行|医院|大学|学院|中心|厂)(?:[(（].*[)）])?\z"),
 )
 

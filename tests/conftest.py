@@ -11,13 +11,14 @@ from tests.awkward import write_awkward_tables
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, on which no result may depend."""
+    """A session that rejects cross joins, in a zone with daylight saving that must not matter."""
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         "tests",
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -26,7 +26,7 @@ def test_linear_model_is_the_least_squares_fit(spark, awkward_dir, output_dir):
     assert abs((~is_train).sum() - len(found) / 4) < 1
     assert (found.range_low == (found.predicted - 5).clip(lower=0).astype(int)).all()
 
-    unseen = spark.range(1).withColumns(dict.fromkeys(CATEGORY_FIELDS, F.lit("新")))
+    unseen = spark.createDataFrame([dict.fromkeys(CATEGORY_FIELDS, "新")])
     scored = models.predict_pay(unseen, f"{output_dir}/pay_linear_model").first()
     assert scored.predicted == pytest.approx(weights[0])
 

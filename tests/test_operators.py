@@ -70,6 +70,13 @@ def test_row_numbers_equal_those_of_a_window(skewed):
     assert rows(numbered) == rows(skewed.select("*", in_group))
 
 
+def test_copies_of_one_row_are_numbered_by_many_tasks(spark):
+    copies = spark.range(800, numPartitions=8).select((F.col("id") < 0).alias("same"))
+    numbered = ranking.number_rows(copies, ["same"])
+    assert rows(numbered) == [(False, position) for position in range(1, 801)]
+    assert largest_partition_share(numbered) < 0.3
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_running_totals_equal_those_of_a_window(skewed, keys):
     group = Window.partitionBy(*keys)
