@@ -12,6 +12,10 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python stack frame for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has one session, and a class loader of its own only slows down code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Jobs with many stages or batches would otherwise compile the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
