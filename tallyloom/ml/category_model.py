@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from tallyloom.concurrency import map_concurrently
 from tallyloom.ml.encoding import CodeTables
 from tallyloom.ml.fitted import Fitted
+from tallyloom.ml.store import ModelStore
 from tallyloom.ml.training import Examples, with_features
-from tallyloom.sources.workspace import JobFolder
 
 
 @dataclass(frozen=True)
@@ -24,16 +24,17 @@ class CategoryModel:
     details: Mapping[str, object]
 
     @classmethod
-    def load(cls, folder: JobFolder) -> "CategoryModel":
-        """Read a model from the folder that it was saved to."""
-        if not folder.has("model.json"):
-            raise FileNotFoundError(f"There is no saved model in {folder.root}; train one first")
-        return cls(CodeTables.load(folder), Fitted.load(folder), folder.load_json("model.json"))
-
-    def save(self, folder: JobFolder) -> None:
-        """Save the model to the folder that holds its code tables."""
-        self.fitted.save(folder)
-        folder.store_json("model.json", self.details)
+    def load(cls, store: ModelStore) -> "CategoryModel":
+        """Read the current version of a model."""
+        saved = store.current()
+        return cls(CodeTables.load(saved), Fitted.load(saved), saved.load_json("details.json"))
+
+    def save(self, store: ModelStore) -> None:
+        """Complete and publish the draft of the store in which the code tables were fitted."""
+        draft = self.codes.folder
+        self.fitted.save(draft)
+        draft.store_json("details.json", self.details)
+        store.publish(draft)
 
     def predict(self, frame: DataFrame) -> DataFrame:
         """Encode rows as in training, and add the model's output."""

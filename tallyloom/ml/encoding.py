@@ -22,6 +22,7 @@ class CodeTables:
     share the label ``blank``.
     """
 
+    folder: JobFolder
     table: DataFrame
     fields: Sequence[str]
     blank: str
@@ -40,12 +41,12 @@ class CodeTables:
         code = (F.col("position") - 1).cast("int").alias("code")
         codes = ranked.select("field", "label", code, "n")
         folder.store_json("codes.json", {"fields": list(fields), "blank": blank})
-        return cls(folder.store("codes", codes), fields, blank)
+        return cls(folder, folder.store("codes", codes), fields, blank)
 
     @classmethod
     def load(cls, folder: JobFolder) -> "CodeTables":
         """Read the codes that :meth:`fit` stored."""
-        return cls(folder.load("codes"), **folder.load_json("codes.json"))
+        return cls(folder, folder.load("codes"), **folder.load_json("codes.json"))
 
     @property
     def columns(self) -> list[str]:

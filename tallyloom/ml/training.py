@@ -16,7 +16,7 @@ TEST_SET = None
 
 # Learners exchange statistics of a fixed size with every partition in every iteration, so
 # partitions below the first size cost more than they gain. The second keeps them in memory.
-MIN_PARTITION_ROWS = 50_000
+MIN_PARTITION_ROWS = 25_000
 MAX_PARTITION_ROWS = 1_000_000
 
 
@@ -53,7 +53,7 @@ class Examples:
     @classmethod
     def of(cls, frame: DataFrame, key: Sequence[str], folds: DataFrame | None = None) -> "Examples":
         """Lay out a frame for training. ``folds`` may give the same rows' folds more cheaply."""
-        sizes = dict((folds or frame).groupBy("fold").count().collect())
+        sizes = dict((frame if folds is None else folds).groupBy("fold").count().collect())
         if not sizes.keys() - {TEST_SET}:
             raise ValueError("There are no rows to train on")
         return cls(lay_out(frame, key, sum(sizes.values())), sizes)

@@ -32,7 +32,7 @@ def lookup(
     if fits_broadcast(table):
         return facts.join(table, key, how)
 
-    hot = F.broadcast(_hot_keys(keys_from or facts, key))
+    hot = F.broadcast(_hot_keys(facts if keys_from is None else keys_from, key))
     salts = F.coalesce("_salts", F.lit(1))
     # The partition id parts identical rows; unlike a random salt, it is the same on a retry.
     one_salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)

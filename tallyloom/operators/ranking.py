@@ -41,7 +41,7 @@ def first_per_group(frame: DataFrame, keys: Sequence[str], order: Order) -> Data
 
 
 def list_in_order(item: ColumnOrName, *order: ColumnOrName) -> Column:
-    """Aggregate the items of a group, which a top list has bounded, in ascending ``order``."""
+    """Aggregate the items of a group into an array in ascending ``order``, then by item."""
     entries = F.collect_list(F.named_struct(F.lit("key"), F.struct(*order), F.lit("item"), item))
     return F.sort_array(entries)["item"]
 
@@ -130,12 +130,14 @@ def running_totals(
 
 
 def page_of(matches: DataFrame, order: Order, page: int, page_size: int) -> DataFrame:
-    """One page of search results, with each row's ``position`` and ``total_matches``."""
+    """One page of search results, with each row's ``position`` and ``total_matches``.
+
+    The matches are read twice, so materialize them if they are costly to find.
+    """
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size must be at least 1")
     last = page * page_size
     if last <= SHALLOW_PAGE_ROWS:
-        matches = materialize(matches)
         numbered = top_n(matches, last, order)
     else:
         matches = numbered = number_rows(matches, order)

@@ -11,7 +11,7 @@ from tallyloom.operators.correlation import correlation_matrix
 from tallyloom.operators.quantiles import quantile, rank_value_counts
 from tallyloom.plans.credit.accounts import AMOUNTS, BILLS, DELAYS, ID, LABEL, PAYMENTS
 from tallyloom.session import shuffle_partitions
-from tallyloom.sources.tables import small_table
+from tallyloom.sources.literals import small_table, value_list
 from tallyloom.sources.workspace import materialize
 
 OUTLIER_FENCE = 1.5
@@ -58,7 +58,7 @@ def column_profile(accounts: DataFrame) -> DataFrame:
         )
     )
     is_amount = F.col("column_name").isin(*AMOUNTS)
-    names = small_table(accounts.sparkSession, zip(columns), "column_name string")
+    names = value_list(accounts.sparkSession, columns, "column_name string")
     return names.join(spread, "column_name", "left").select(
         "column_name",
         F.zeroifnull("present").alias("n"),

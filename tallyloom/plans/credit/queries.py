@@ -8,7 +8,7 @@ from tallyloom.operators.ranking import top_n
 from tallyloom.plans.credit import datasets, features, profile
 from tallyloom.plans.credit.accounts import ID, LABEL, read_accounts
 from tallyloom.plans.credit.models import NEIGHBOUR_REACH, NeighbourVote, predicts_default
-from tallyloom.sources.tables import small_table
+from tallyloom.sources.literals import small_table
 
 
 def credit_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyloom.functions.numeric import percent, ratio, round_settled
 from tallyloom.functions.text import zero_padded
 from tallyloom.ml.metrics import roc_curve
 from tallyloom.operators.ranking import list_in_order, top_n, top_n_per_group
-from tallyloom.sources.tables import small_table
+from tallyloom.sources.literals import small_table, value_list
 from tallyloom.sources.workspace import materialize
 
 CLASSES = 102
@@ -167,7 +167,7 @@ def _class_counts(pairs: DataFrame, classes: int) -> DataFrame:
             F.sum(F.when(as_true & is_correct(), F.col("n"))).alias("correct"),
         )
     )
-    labels = small_table(pairs.sparkSession, zip(range(classes)), "class_label int")
+    labels = value_list(pairs.sparkSession, range(classes), "class_label int")
     return labels.join(counts, "class_label", "left").fillna(0)
 
 

@@ -10,7 +10,7 @@ from tallyloom.functions.numeric import ratio, round_settled
 from tallyloom.functions.text import duration_text
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ranking import top_n
-from tallyloom.sources.tables import small_table
+from tallyloom.sources.literals import value_list
 
 LEARNER = "学员"
 REVIEW_DAYS = 7
@@ -121,7 +121,7 @@ def volume_segments(users: DataFrame, logs: DataFrame) -> DataFrame:
         .groupBy(BY_STUDY_COUNT.of("study_count").alias("segment"))
         .agg(F.count("*").alias("user_count"), F.avg("study_count").alias("avg_studies"))
     )
-    segments = small_table(users.sparkSession, zip(BY_STUDY_COUNT.labels), "segment string")
+    segments = value_list(users.sparkSession, BY_STUDY_COUNT.labels, "segment string")
     return segments.join(occupied, "segment", "left").fillna(0)
 
 

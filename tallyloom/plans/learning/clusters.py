@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.arrays import array_sum
 from tallyloom.ml.encoding import Standardiser
 from tallyloom.ml.training import lay_out
-from tallyloom.sources.tables import small_table
+from tallyloom.sources.literals import small_table
 from tallyloom.sources.workspace import materialize
 
 MEASURES = ("study_count", "study_days", "subject_count", "study_hours")

@@ -12,6 +12,7 @@ from tallyloom.functions.text import contains_keyword, or_empty
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ranking import page_of
 from tallyloom.operators.reshape import union_all
+from tallyloom.sources.workspace import materialize
 
 SEARCHED_FIELDS = ("title", "subject_name", "summary", "creator")
 
@@ -39,7 +40,7 @@ def keyword_search(
     """One page, newest first, of the logs that hold the keyword in any of the fields."""
     found = reduce(operator.or_, (contains_keyword(field, keyword) for field in fields))
     matches = logs.where(found).select("study_id", "title", "subject_name", "creator")
-    shown = page_of(matches, [F.desc("study_id")], page, page_size)
+    shown = page_of(materialize(matches), [F.desc("study_id")], page, page_size)
     return shown.select("position", *matches.columns, "total_matches")
 
 

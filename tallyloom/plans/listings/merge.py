@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numeric import percent
 from tallyloom.functions.text import is_filled
 from tallyloom.operators.ranking import number_rows
-from tallyloom.sources.tables import SCHEMAS
 from tallyloom.sources.workspace import materialize
 
 JOB_KEY = ["job_name", "com_name"]
 FILLABLE = ("education", "work_year", "com_type", "com_size")
-MERGED_SCHEMA = f"{SCHEMAS['job_listings']}, card_id bigint, outcome string, filled array<string>"
+MERGE_NOTES = ("card_id bigint", "outcome string", "filled array<string>")
 
 
 def merge_listings(listings: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -14,12 +14,13 @@ from tallyloom.ml.category_model import CategoryModel, cross_validate
 from tallyloom.ml.encoding import CodeTables
 from tallyloom.ml.fitted import Fitted
 from tallyloom.ml.metrics import measure, regression_metrics
+from tallyloom.ml.store import ModelStore
 from tallyloom.ml.training import SEED, TEST_SET, Examples, with_features
 from tallyloom.operators.sampling import split_rows
 from tallyloom.plans.listings.pay import midpoint_pay
 from tallyloom.plans.listings.reports import DEMAND_DIMENSIONS, job_counts, with_demand_score
+from tallyloom.plans.listings.table import current_listings
 from tallyloom.plans.listings.vocabulary import CATEGORY_FIELDS, UNKNOWN
-from tallyloom.sources.tables import read_table
 from tallyloom.sources.workspace import JobFolder, materialize
 
 TEST_SHARE = 0.25
@@ -35,14 +36,14 @@ def pay_linear_model(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Fit, evaluate and save a linear pay model, and give each listing a predicted pay range."""
-    folder = JobFolder(spark, "pay_linear_model", output_dir).child("pay_linear_model")
-    codes, examples = _pay_examples(read_table(spark, data_dir, "job_listings"), folder)
+    listings, store = _open(spark, "pay_linear_model", data_dir, output_dir)
+    codes, examples = _pay_examples(listings, store)
     trained, five_fold_r2 = run_concurrently(
         spark,
-        lambda: _train(_least_squares(), codes, examples, folder),
+        lambda: _train(_least_squares(), codes, examples, store),
         lambda: cross_validate(_least_squares(), examples, _errors()["r2"]),
     )
-    folder.report(
+    store.folder.report(
         test=_test_figures(trained.fitted, examples, _errors()),
         five_fold_r2=five_fold_r2,
         intercept=trained.fitted.model.intercept,
@@ -55,19 +56,19 @@ def pay_forest_model(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Predict pay with a random forest, and compare it with the linear model."""
-    folder = JobFolder(spark, "pay_forest_model", output_dir).child("pay_forest_model")
-    codes, examples = _pay_examples(read_table(spark, data_dir, "job_listings"), folder)
+    listings, store = _open(spark, "pay_forest_model", data_dir, output_dir)
+    codes, examples = _pay_examples(listings, store)
     training, rows = examples.training(TEST_SET), examples.training_size(TEST_SET)
     forest = Fitted.fit_alone(_forest(trees=200, depth=10), training, rows)
     trained = CategoryModel(codes, forest, details={})
     _, test, linear_test = run_concurrently(
         spark,
-        lambda: trained.save(folder),
+        lambda: trained.save(store),
         lambda: _test_figures(forest, examples, _errors()),
         lambda: _test_figures(Fitted.fit(_least_squares(), training), examples, _errors()),
     )
     importances = trained.by_field(forest.importances())
-    folder.report(test=test, linear_test=linear_test, importances=importances)
+    store.folder.report(test=test, linear_test=linear_test, importances=importances)
     return _with_pay_range(trained.fitted.predict(examples.rows), "listing_id", "pay", "split")
 
 
@@ -75,8 +76,8 @@ def city_classifier(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Train, evaluate and save a tree that predicts a job's city; list the three likeliest."""
-    folder = JobFolder(spark, "city_classifier", output_dir).child("city_classifier")
-    listings = read_table(spark, data_dir, "job_listings").where(F.isnotnull("city"))
+    listings, store = _open(spark, "city_classifier", data_dir, output_dir)
+    listings = listings.where(F.isnotnull("city"))
     cities = sorted(row.city for row in listings.select("city").distinct().take(MAX_CITIES + 1))
     if len(cities) > MAX_CITIES:
         raise ValueError(f"A tree can't tell more than {MAX_CITIES} cities apart")
@@ -84,17 +85,17 @@ def city_classifier(
         "label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(cities), 2)}}
     )
     labelled = listings.select("listing_id", "city", *CITY_FEATURES, label)
-    codes, examples = _examples(labelled, ["listing_id"], CITY_FEATURES, folder, strata=["city"])
+    codes, examples = _examples(labelled, ["listing_id"], CITY_FEATURES, store, strata=["city"])
 
     tree = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=3, **_TREE_SETTINGS)
     likeliest = highest_entries("probabilities", 1)[0]["index"]
     accuracy = F.avg((likeliest == F.col("label")).cast("int"))
     trained, five_fold_accuracy = run_concurrently(
         spark,
-        lambda: _train(tree, codes, examples, folder, cities=cities),
+        lambda: _train(tree, codes, examples, store, cities=cities),
         lambda: cross_validate(tree, examples, accuracy),
     )
-    folder.report(
+    store.folder.report(
         test=_test_figures(trained.fitted, examples, {"accuracy": accuracy}),
         five_fold_accuracy=five_fold_accuracy,
         importances=trained.by_field(trained.fitted.importances()),
@@ -107,20 +108,20 @@ def hiring_intensity_model(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Train, evaluate and save a forest that predicts hiring demand, with a score and level."""
-    folder = JobFolder(spark, "hiring_intensity_model", output_dir).child("hiring_intensity_model")
+    listings, store = _open(spark, "hiring_intensity_model", data_dir, output_dir)
     fields = list(DEMAND_DIMENSIONS)
-    counts = materialize(job_counts(read_table(spark, data_dir, "job_listings")))
+    counts = materialize(job_counts(listings))
     fewest, most = counts.agg(F.min("job_count"), F.max("job_count")).first()
     labelled = counts.withColumn("label", F.col("job_count"))
-    codes, examples = _examples(labelled, fields, fields, folder)
+    codes, examples = _examples(labelled, fields, fields, store)
 
     forest = _forest(trees=150, depth=8)
     trained, five_fold_r2 = run_concurrently(
         spark,
-        lambda: _train(forest, codes, examples, folder, fewest=fewest, most=most),
+        lambda: _train(forest, codes, examples, store, fewest=fewest, most=most),
         lambda: cross_validate(forest, examples, _errors()["r2"]),
     )
-    folder.report(
+    store.folder.report(
         test=_test_figures(trained.fitted, examples, _errors()),
         five_fold_r2=five_fold_r2,
         importances=trained.by_field(trained.fitted.importances()),
@@ -147,6 +148,14 @@ def predict_demand(combinations: DataFrame, model_dir: str) -> DataFrame:
     return _with_demand(saved.predict(combinations), saved, *combinations.columns)
 
 
+def _open(
+    spark: SparkSession, job: str, data_dir: str, output_dir: str | None
+) -> tuple[DataFrame, ModelStore]:
+    """The listings to learn from, and the subfolder named after the job to save its model in."""
+    folder = JobFolder(spark, job, output_dir)
+    return current_listings(folder, data_dir), ModelStore(folder.child(job))
+
+
 def _least_squares() -> Estimator:
     return LinearRegression(solver="normal", tol=1e-12)
 
@@ -165,32 +174,32 @@ def _errors() -> dict[str, Column]:
     return regression_metrics(F.col("label"), F.col("prediction"))
 
 
-def _pay_examples(listings: DataFrame, folder: JobFolder) -> tuple[CodeTables, Examples]:
+def _pay_examples(listings: DataFrame, store: ModelStore) -> tuple[CodeTables, Examples]:
     paid = listings.select("listing_id", *CATEGORY_FIELDS, midpoint_pay().alias("pay"))
     labelled = paid.where(F.isnotnull("pay")).withColumn("label", F.col("pay"))
-    return _examples(labelled, ["listing_id"], CATEGORY_FIELDS, folder)
+    return _examples(labelled, ["listing_id"], CATEGORY_FIELDS, store)
 
 
 def _examples(
     labelled: DataFrame,
     key: Sequence[str],
     fields: Sequence[str],
-    folder: JobFolder,
+    store: ModelStore,
     strata: Sequence[str] = (),
 ) -> tuple[CodeTables, Examples]:
     codes, split = run_concurrently(
-        folder.spark,
-        lambda: CodeTables.fit(labelled, fields, UNKNOWN, folder),
+        labelled.sparkSession,
+        lambda: CodeTables.fit(labelled, fields, UNKNOWN, store.draft()),
         lambda: split_rows(labelled, key, TEST_SHARE, strata=strata, seed=SEED),
     )
     return codes, Examples.of(with_features(codes.encode(split), codes.columns), key, split)
 
 
 def _train(
-    estimator: Estimator, codes: CodeTables, examples: Examples, folder: JobFolder, **details
+    estimator: Estimator, codes: CodeTables, examples: Examples, store: ModelStore, **details
 ) -> CategoryModel:
     trained = CategoryModel(codes, Fitted.fit(estimator, examples.training(TEST_SET)), details)
-    trained.save(folder)
+    trained.save(store)
     return trained
 
 
@@ -199,7 +208,7 @@ def _test_figures(fitted: Fitted, examples: Examples, metrics: dict[str, Column]
 
 
 def _load(frame: DataFrame, model_dir: str) -> CategoryModel:
-    return CategoryModel.load(JobFolder(frame.sparkSession, "prediction", model_dir))
+    return CategoryModel.load(ModelStore(JobFolder(frame.sparkSession, "prediction", model_dir)))
 
 
 def _with_pay_range(predicted: DataFrame, *kept: str) -> DataFrame:

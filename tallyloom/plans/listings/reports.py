@@ -11,7 +11,7 @@ from tallyloom.operators.ranking import number_rows, number_rows_per_group
 from tallyloom.plans.listings.merge import FILLABLE
 from tallyloom.plans.listings.pay import midpoint_pay
 from tallyloom.plans.listings.vocabulary import UNKNOWN
-from tallyloom.sources.tables import small_table
+from tallyloom.sources.literals import value_list
 from tallyloom.sources.workspace import materialize
 
 MARKET_DIMENSIONS = ["city", "education", "com_type", "com_size", "com_name"]
@@ -82,7 +82,7 @@ def pay_by_experience(listings: DataFrame) -> DataFrame:
     pay = {"avg_low": "salary_lower", "avg_high": "salary_high", "avg_salary": midpoint_pay()}
     means = [F.round(F.avg(value), 1).alias(name) for name, value in pay.items()]
     figures = listings.where(is_filled("work_year")).groupBy("work_year")
-    steps = small_table(listings.sparkSession, zip(CAREER_ORDER), "work_year string")
+    steps = value_list(listings.sparkSession, CAREER_ORDER, "work_year string")
     every_step = figures.agg(F.count("*").alias("n"), *means).join(steps, "work_year", "full")
     ordered = number_rows(every_step, [listed_place("work_year", CAREER_ORDER), "work_year"])
     return ordered.select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.ranking import number_rows, page_of
 from tallyloom.plans.movies.totals import genre_list, mean_rating, rating_totals
+from tallyloom.sources.workspace import materialize
 
 PAGE_SIZE = 20
 UNKNOWN_GENRE = "Unknown"
@@ -61,7 +62,7 @@ def search_catalog(
     )
     order = [*map(F.desc, SORT_ORDERS[search.sort_by]), "movie_id"]
     total_pages = F.ceil(F.col("total_matches") / page_size).alias("total_pages")
-    found = page_of(matches, order, page, page_size)
+    found = page_of(materialize(matches), order, page, page_size)
     return found.select("position", *matches.columns, "total_matches", total_pages)
 
 

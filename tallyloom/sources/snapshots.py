@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources import filesystem
-from tallyloom.sources.tables import small_table
+from tallyloom.sources.literals import small_table
 
 _MARKER = "_COMMITTED"
 _WHOLE_TABLE = ""

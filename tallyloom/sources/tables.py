@@ -1,19 +1,16 @@
 """The input tables, their declared schemas, and the data roots that hold them.
 
 A data root is a local or remote folder with a ``<table>.parquet`` or ``<table>.csv`` for each
-table, or the JDBC URL of a database with tables of those names.
+table, the output folder of a job that maintains the table, or the JDBC URL of a database.
 """
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyloom.sources import filesystem
 from tallyloom.sources.database import Database
 from tallyloom.sources.files import read_csv_by_name
+from tallyloom.sources.snapshots import SnapshotTable
 
 SCHEMAS = {
     "movies": "movie_id bigint, title string, genres string",
@@ -92,13 +89,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     """Read several tables, failing before any work if one of them is missing."""
     if in_database(data_dir):
         return [_from_database(spark, Database.at(spark, data_dir), name) for name in names]
-    paths = [_find(spark, data_dir, name) for name in names]
-    return [
-        spark.read.schema(SCHEMAS[name]).parquet(path)
-        if path.endswith(".parquet")
-        else read_csv_by_name(spark, path, table_schema(name), HEADER_ALIASES.get(name))
-        for name, path in zip(names, paths)
-    ]
+    return [_from_folder(spark, data_dir, name) for name in names]
 
 
 def register_views(tables: dict[str, DataFrame], across_sessions: bool = False) -> None:
@@ -110,22 +101,16 @@ def register_views(tables: dict[str, DataFrame], across_sessions: bool = False)
             table.createOrReplaceTempView(name)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A table of a few rows held in Python, such as labels or model coefficients.
-
-    Handing it over as Arrow tells Spark its size and needs no Python worker to read it.
-    """
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
-
-
-def _find(spark: SparkSession, data_dir: str, name: str) -> str:
-    candidates = (table_path(data_dir, name), filesystem.join(data_dir, f"{name}.csv"))
-    for path in candidates:
-        if filesystem.exists(spark, path):
-            return path
-    raise FileNotFoundError(f"Missing input: {' or '.join(candidates)}")
+def _from_folder(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    parquet, csv = table_path(data_dir, name), filesystem.join(data_dir, f"{name}.csv")
+    if filesystem.exists(spark, parquet):
+        return spark.read.schema(SCHEMAS[name]).parquet(parquet)
+    if filesystem.exists(spark, csv):
+        return read_csv_by_name(spark, csv, table_schema(name), HEADER_ALIASES.get(name))
+    maintained = SnapshotTable(spark, filesystem.join(data_dir, name), SCHEMAS[name])
+    if maintained.exists():
+        return maintained.read()
+    raise FileNotFoundError(f"Missing input: {parquet} or {csv}")
 
 
 def _from_database(spark: SparkSession, database: Database, name: str) -> DataFrame:

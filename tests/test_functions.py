@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tallyloom.functions import arrays, numeric, text, times
 from tallyloom.functions.labels import Bands, first_rule
 from tallyloom.plans.market.quotes import percent_change, price_difference
-from tallyloom.sources.tables import small_table
+from tallyloom.sources.literals import value_list
 
 
 @pytest.fixture
 def evaluate(spark):
     def on_values(expression, kind, values):
-        table = small_table(spark, zip(values), f"x {kind}")
+        table = value_list(spark, values, f"x {kind}")
         return [row[0] for row in table.select(expression).collect()]
 
     return on_values

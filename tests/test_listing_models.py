@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyloom.plans.listings import models
 from tallyloom.plans.listings.vocabulary import CATEGORY_FIELDS
 from tallyloom.sources.tables import read_table
-from tests.support import report
+from tests.support import report, write_table
 
 
 def with_listings(spark, root, result):
@@ -15,7 +15,7 @@ def with_listings(spark, root, result):
     return result.toPandas().merge(listings).sort_values("listing_id", ignore_index=True)
 
 
-def test_linear_model_is_the_least_squares_fit(spark, awkward_dir, output_dir):
+def test_linear_model_is_the_least_squares_fit(spark, awkward_dir, output_dir, tmp_path):
     fitted = models.pay_linear_model(spark, awkward_dir, output_dir=output_dir)
     found = with_listings(spark, awkward_dir, fitted)
     labels = found[list(CATEGORY_FIELDS)].fillna("").replace("", "未知")
@@ -26,9 +26,13 @@ def test_linear_model_is_the_least_squares_fit(spark, awkward_dir, output_dir):
     assert abs((~is_train).sum() - len(found) / 4) < 1
     assert (found.range_low == (found.predicted - 5).clip(lower=0).astype(int)).all()
 
-    unseen = spark.createDataFrame([dict.fromkeys(CATEGORY_FIELDS, "新")])
-    scored = models.predict_pay(unseen, f"{output_dir}/pay_linear_model").first()
-    assert scored.predicted == pytest.approx(weights[0])
+    # A later training that fails must leave the saved model and its codes as they are.
+    nothing = write_table(tmp_path, "job_listings", [])
+    with pytest.raises(ValueError, match="no rows"):
+        models.pay_linear_model(spark, nothing, output_dir=output_dir)
+    new = spark.createDataFrame([labels.iloc[0].to_dict(), dict.fromkeys(CATEGORY_FIELDS, "新")])
+    scored = models.predict_pay(new, f"{output_dir}/pay_linear_model").toPandas()
+    assert sorted(scored.predicted) == pytest.approx(sorted([found.predicted[0], weights[0]]))
 
 
 def test_forest_explains_held_out_pay(spark, data_dir, output_dir):

@@ -6,7 +6,8 @@ import pytest
 
 from tallyloom.ml.encoding import CodeTables
 from tallyloom.plans.listings import companies, jobs, queries
-from tallyloom.sources.tables import small_table
+from tallyloom.sources.literals import small_table
+from tallyloom.sources.tables import read_table
 from tallyloom.sources.workspace import JobFolder
 from tests.support import report, rows, write_table
 
@@ -52,7 +53,7 @@ def directory(tmp_path):
 
 
 def stored_listings(spark, output_dir, *columns):
-    return rows(jobs.listing_table(JobFolder(spark, "test", output_dir)).read().select(*columns))
+    return rows(read_table(spark, output_dir, "job_listings").select(*columns))
 
 
 def test_pay_examples(spark, tmp_path):

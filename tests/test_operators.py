@@ -15,7 +15,7 @@ from tallyloom.operators.correlation import correlation_matrix
 from tallyloom.operators.joins import lookup, upsert
 from tallyloom.operators.quantiles import quantile, rank_value_counts
 from tallyloom.operators.sampling import exact_sample, split_rows
-from tallyloom.sources.tables import small_table
+from tallyloom.sources.literals import small_table
 from tests.support import as_on_a_cluster, rows
 
 

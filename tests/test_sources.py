@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 from tallyloom.sources import workspace
 from tallyloom.sources.database import URL_SETTING, Database
 from tallyloom.sources.files import EXPORT_FORMATS, PARQUET, read_csv_by_name
+from tallyloom.sources.literals import small_table
 from tallyloom.sources.publish import publish, store_analyses
 from tallyloom.sources.snapshots import SnapshotTable
-from tallyloom.sources.tables import register_views, small_table
+from tallyloom.sources.tables import register_views
 from tallyloom.sources.workspace import JobFolder
 from tests.support import report, rows, settings
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tallyloom.sources.tables import read_table, small_table
+from tallyloom.sources.literals import small_table
+from tallyloom.sources.tables import read_table
 from tallyloom.sources.workspace import JobFolder
 from tallyloom.streaming import market, runner, studies
 from tests.support import rows, write_table
