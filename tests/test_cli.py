@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -18,6 +20,12 @@ def test_options_follow_the_signature_of_the_job():
         parse(["movie_detail", "d"])
 
 
+def test_every_command_is_documented():
+    pages = Path(__file__).parent.parent.glob("docs/*.md")
+    text = "".join(page.read_text(encoding="utf-8") for page in pages)
+    assert set(re.findall(r"^## `(\w+)`", text, re.MULTILINE)) == set(cli.entry_points())
+
+
 def test_a_command_saves_its_result(spark, tmp_path, output_dir):
     (tmp_path / "texts").mkdir()
     (tmp_path / "texts" / "one.txt").write_bytes(b"to be\r\nor not  to")
