@@ -1,5 +1,6 @@
 """Null-safe arithmetic that neither raises under ANSI mode nor misrounds exact halves."""
 
+import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -45,6 +46,11 @@ def clip(value: ColumnOrName, low: float | None = None, high: float | None = Non
     return F.when(value.isNotNull(), bounded)
 
 
+def is_finite(value: ColumnOrName) -> Column:
+    """Whether a number is neither NaN nor infinite; null for null."""
+    return F.abs(value) < math.inf
+
+
 def row_count_if(conditions: Iterable[Column]) -> Column:
     """How many of a row's conditions hold; null counts as false."""
     return reduce(operator.add, (holds.eqNullSafe(True).cast("int") for holds in conditions))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import highest_entries, once_per_row
 from tallyloom.functions.labels import listed_place
+from tallyloom.functions.numeric import is_finite
 from tallyloom.plans.evaluation.classes import class_folder
 
 SPLITS = ("train", "val", "test")
@@ -16,12 +17,11 @@ def likeliest_classes(items: DataFrame, key: str, scores: str, n: int = 5) -> Da
     Vectors that are empty or hold a null or non-finite score give no rows. The best score is
     subtracted before exponentiating, so that large scores can't overflow.
     """
-    is_finite = F.forall("scores", lambda score: F.abs(score) < float("inf"))
     peak = F.get("best", 0)["score"]
     total = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - peak))
     return (
         items.select(key, F.col(scores).cast("array<double>").alias("scores"))
-        .where(is_finite)
+        .where(F.forall("scores", is_finite))
         .withColumn("best", once_per_row(highest_entries("scores", n)))
         .select(key, "best", peak.alias("peak"), total.alias("total"))
         .select(key, "peak", "total", F.posexplode("best").alias("place", "entry"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.concurrency import run_concurrently
 from tallyloom.functions.arrays import dot_product
-from tallyloom.functions.numeric import clip
+from tallyloom.functions.numeric import clip, is_finite
 from tallyloom.ml.training import SEED, lay_out, partitions_for
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.neighbours import nearest_neighbours
@@ -39,7 +39,8 @@ class RatingModel:
 
     @classmethod
     def fit(cls, ratings: DataFrame, folder: JobFolder) -> "RatingModel":
-        """Learn from non-null ratings, and store the model's two tables in the folder."""
+        """Learn from the finite ratings, and store the model's two tables in the folder."""
+        ratings = ratings.where(is_finite(F.col("rating").cast("float")))
         size, mean = ratings.agg(F.count("*"), F.avg("rating")).first()
         if not size:
             raise ValueError("There are no ratings to learn from")

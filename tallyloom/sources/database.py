@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.numeric import is_finite
 from tallyloom.functions.text import or_empty
 from tallyloom.session import runs_in_one_process
 
@@ -55,7 +56,12 @@ class Database:
         return mark + column.replace(mark, mark * 2) + mark
 
     def write(self, frame: DataFrame, table: str, column_types: str | None = None) -> None:
-        """Replace a table. ``column_types`` declares types, as in ``remark VARCHAR(200)``."""
+        """Replace a table. ``column_types`` declares types, as in ``remark VARCHAR(200)``.
+
+        NaN and infinities, which most databases reject, are stored as null.
+        """
+        doubles = [name for name, kind in frame.dtypes if kind == "double"]
+        frame = frame.withColumns({name: F.when(is_finite(name), F.col(name)) for name in doubles})
         options = {"numPartitions": self.max_connections, "batchsize": self.batch_size}
         if column_types:
             options["createTableColumnTypes"] = column_types

@@ -121,7 +121,7 @@ def test_predictions_beat_the_mean_and_offers_are_the_best_unrated(spark, data_d
 
 def test_unknown_users_and_subjects_get_the_training_mean(spark, tmp_path):
     huge = 2**40
-    training = [(1, huge, 1, 2.0), (2, huge, 2, 4.0), (3, 2, 1, None)]
+    training = [(1, huge, 1, 2.0), (2, huge, 2, 4.0), (3, 2, 1, None), (4, 2, 2, np.inf)]
     root = write_table(tmp_path, "subject_ratings", [*training, (5, 2, 1, 5.0), (10, huge, 3, 5.0)])
     held_out = jobs.subject_rating_predictions(spark, root)
     assert rows(held_out.select("predicted")) == [(3.0,), (3.0,)]

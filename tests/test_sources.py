@@ -1,5 +1,6 @@
 """Files, databases, snapshots and job folders."""
 
+import math
 from pathlib import Path
 
 import pytest
@@ -54,6 +55,12 @@ def test_database_reads_are_split_and_whole(spark):
     assert rows(numbers) == rows(spark.range(100))
 
 
+def test_numbers_that_a_database_cannot_hold_become_null(spark):
+    database = Database.in_process(spark, "non_finite")
+    database.write(small_table(spark, [(1.5,), (math.nan,), (-math.inf,)], "x double"), "numbers")
+    assert rows(database.read(spark, "numbers")) == [(None,), (None,), (1.5,)]
+
+
 def test_configured_database_is_used_and_not_shown(spark):
     # A made-up address; nothing connects to it.
     with settings(spark, {URL_SETTING: "jdbc:mysql://example.invalid/reports"}):
