@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -45,18 +45,38 @@ def lay_out(frame: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Examples:
-    """Stored rows with ``features``, ``label`` and a ``fold``, which is null in the test set."""
+    """Rows with ``features``, ``label`` and a ``fold``, which is null in the test set.
+
+    Models are judged on ``rows`` and learn from ``points``: the same rows, or fewer that stand
+    for them. ``fold_sizes`` counts the points.
+    """
 
     rows: DataFrame
+    points: DataFrame
     fold_sizes: dict[int | None, int]
 
     @classmethod
-    def of(cls, frame: DataFrame, key: Sequence[str], folds: DataFrame | None = None) -> "Examples":
-        """Lay out a frame for training. ``folds`` may give the same rows' folds more cheaply."""
-        sizes = dict((frame if folds is None else folds).groupBy("fold").count().collect())
+    def of(cls, frame: DataFrame, key: Sequence[str]) -> "Examples":
+        """Learn from the rows themselves."""
+        sizes = dict(frame.groupBy("fold").count().collect())
         if not sizes.keys() - {TEST_SET}:
             raise ValueError("There are no rows to train on")
-        return cls(lay_out(frame, key, sum(sizes.values())), sizes)
+        stored = lay_out(frame, key, sum(sizes.values()))
+        return cls(stored, stored, sizes)
+
+    @classmethod
+    def pooled(cls, frame: DataFrame, columns: Sequence[str], classes: bool) -> "Examples":
+        """Learn from one point, with a ``weight``, for all rows of a fold with equal ``columns``.
+
+        Category codes have few combinations, so the cost of training stops growing with the
+        rows. A point has one of the ``classes``, or else the mean label; neither changes a
+        least-squares fit or the gain of a split. A forest resamples points instead of rows.
+        """
+        key = [*columns, "fold", "label"] if classes else [*columns, "fold"]
+        mean = [] if classes else [F.avg("label").alias("label")]
+        points = materialize(frame.groupBy(*key).agg(F.count("*").alias("weight"), *mean))
+        pooled = cls.of(with_features(points, columns), key)
+        return replace(pooled, rows=with_features(frame, columns))
 
     @property
     def folds(self) -> list[int]:
@@ -68,9 +88,9 @@ class Examples:
         return self.rows.where(F.col("fold").eqNullSafe(fold))
 
     def training(self, fold: int | None) -> DataFrame:
-        """The rows to learn from when ``fold`` is held out; never any of the test set."""
-        return self.rows.where(F.isnotnull("fold") & ~F.col("fold").eqNullSafe(fold))
+        """The points to learn from when ``fold`` is held out; never any of the test set."""
+        return self.points.where(F.isnotnull("fold") & ~F.col("fold").eqNullSafe(fold))
 
     def training_size(self, fold: int | None) -> int:
-        """The number of rows that :meth:`training` gives."""
+        """The number of points that :meth:`training` gives."""
         return sum(n for other, n in self.fold_sizes.items() if other not in (fold, TEST_SET))

@@ -15,7 +15,7 @@ from tallyloom.ml.encoding import CodeTables
 from tallyloom.ml.fitted import Fitted
 from tallyloom.ml.metrics import measure, regression_metrics
 from tallyloom.ml.store import ModelStore
-from tallyloom.ml.training import SEED, TEST_SET, Examples, with_features
+from tallyloom.ml.training import SEED, TEST_SET, Examples
 from tallyloom.operators.sampling import split_rows
 from tallyloom.plans.listings.pay import midpoint_pay
 from tallyloom.plans.listings.reports import DEMAND_DIMENSIONS, job_counts, with_demand_score
@@ -29,7 +29,7 @@ CITY_FEATURES = ("com_type", "com_size", "work_year", "education")
 # Every node of a tree holds one count per class.
 MAX_CITIES = 10_000
 # Enough bins for trees to split between any two codes of a usual category.
-_TREE_SETTINGS = {"maxBins": 128, "seed": SEED}
+_TREE_SETTINGS = {"maxBins": 128, "seed": SEED, "weightCol": "weight"}
 
 
 def pay_linear_model(
@@ -85,7 +85,7 @@ def city_classifier(
         "label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(cities), 2)}}
     )
     labelled = listings.select("listing_id", "city", *CITY_FEATURES, label)
-    codes, examples = _examples(labelled, ["listing_id"], CITY_FEATURES, store, strata=["city"])
+    codes, examples = _examples(labelled, ["listing_id"], CITY_FEATURES, store, classes=True)
 
     tree = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=3, **_TREE_SETTINGS)
     likeliest = highest_entries("probabilities", 1)[0]["index"]
@@ -157,7 +157,7 @@ def _open(
 
 
 def _least_squares() -> Estimator:
-    return LinearRegression(solver="normal", tol=1e-12)
+    return LinearRegression(solver="normal", tol=1e-12, weightCol="weight")
 
 
 def _forest(trees: int, depth: int) -> Estimator:
@@ -185,14 +185,13 @@ def _examples(
     key: Sequence[str],
     fields: Sequence[str],
     store: ModelStore,
-    strata: Sequence[str] = (),
+    classes: bool = False,
 ) -> tuple[CodeTables, Examples]:
-    codes, split = run_concurrently(
-        labelled.sparkSession,
-        lambda: CodeTables.fit(labelled, fields, UNKNOWN, store.draft()),
-        lambda: split_rows(labelled, key, TEST_SHARE, strata=strata, seed=SEED),
-    )
-    return codes, Examples.of(with_features(codes.encode(split), codes.columns), key, split)
+    """Encode and split labelled rows; if the labels are ``classes``, each is split alike."""
+    codes = CodeTables.fit(labelled, fields, UNKNOWN, store.draft())
+    strata = ["label"] if classes else []
+    split = split_rows(codes.encode(labelled), key, TEST_SHARE, strata=strata, seed=SEED)
+    return codes, Examples.pooled(split, codes.columns, classes)
 
 
 def _train(
