@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.sizing import fits_broadcast
-from tallyloom.session import shuffle_partitions
-
-# The share of the facts from which the frequency of keys is estimated. It affects only how the
-# work is spread; every fact is joined.
-PROBE_FRACTION = 0.01
-# Salts are hashed to partitions, so it takes several for each to load them evenly.
-SALTS_PER_PARTITION = 8
+from tallyloom.operators.skew import hot_keys
 
 
 def lookup(
@@ -29,10 +23,11 @@ def lookup(
     table's rows for those keys are copied. If the facts are costly to compute, ``keys_from``
     can name the table that their keys come from, to find the hot ones in.
     """
-    if fits_broadcast(table):
+    probed = facts if keys_from is None else keys_from
+    hot = None if fits_broadcast(table) else hot_keys(probed, key)
+    if hot is None:
         return facts.join(table, key, how)
 
-    hot = F.broadcast(_hot_keys(facts if keys_from is None else keys_from, key))
     salts = F.coalesce("_salts", F.lit(1))
     # The partition id parts identical rows; unlike a random salt, it is the same on a retry.
     one_salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
@@ -45,16 +40,6 @@ def lookup(
     return joined.drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
-    """The keys that need several salts, of which there can't be more than salts in all."""
-    spark = facts.sparkSession
-    all_salts = SALTS_PER_PARTITION * shuffle_partitions(spark)
-    counts = facts.select(key).sample(PROBE_FRACTION, seed=0).groupBy(key).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    needs = counts.select(key, F.ceil(share * all_salts).cast("int").alias("_salts"))
-    return spark.createDataFrame(needs.where(F.col("_salts") > 1).toArrow(), needs.schema)
-
-
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

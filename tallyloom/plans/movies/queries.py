@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.counting import value_shares
 from tallyloom.operators.sampling import exact_sample
-from tallyloom.plans.movies import audiences, catalog, statistics
+from tallyloom.plans.movies import audiences, catalog, histories, statistics
 from tallyloom.plans.movies.inputs import load_movie_tables, read_movie_tables
 from tallyloom.plans.movies.totals import rating_totals
 
@@ -99,13 +99,13 @@ def genre_audience_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def viewer_movie_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather each viewer's rated movies into one list in time order, with totals."""
     (ratings,) = read_movie_tables(spark, data_dir, "movie_ratings")
-    return statistics.movie_lists(ratings)
+    return histories.movie_lists(ratings)
 
 
 def viewer_movie_pages(spark: SparkSession, data_dir: str, *, page_size: int = 100) -> DataFrame:
     """List each viewer's rated movies in time order, in pages of bounded length."""
     (ratings,) = read_movie_tables(spark, data_dir, "movie_ratings")
-    return statistics.movie_list_pages(ratings, page_size)
+    return histories.movie_list_pages(ratings, page_size)
 
 
 def ratings_sample(

@@ -81,7 +81,8 @@ def write_awkward_tables(root: Path, seed: int = 7) -> str:
     )
     table(
         "movie_ratings", 3000, None,
-        user_id=ids, movie_id=ids, rating=[1.0, 3.5, 4.0, 5.0, 5.0, 5.5, -1.0, None],
+        user_id=[*ids, *[1] * 16], movie_id=[*ids, *[2] * 16],
+        rating=[1.0, 3.5, 4.0, 5.0, 5.0, 5.5, -1.0, None],
         rated_at=[0, -1, 1741487400, 2**33, None],
     )
 

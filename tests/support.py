@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from inspect import getmodule
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from tallyloom.equivalent_sql import equivalent_sql
+from tallyloom.operators import skew
 from tallyloom.sources.tables import table_schema
 
 
@@ -60,15 +62,15 @@ def settings(spark: SparkSession, changes: Mapping[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
 def as_on_a_cluster(spark: SparkSession):
-    """Make small tables take the paths of large ones: no broadcasts, and many partitions."""
-    return settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    )
+    """Make small tables take the paths of large ones: no broadcasts, salts, many partitions."""
+    changes = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, changes), mock.patch.object(skew, "PROBE_FRACTION", 1.0):
+        yield
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
