@@ -35,12 +35,21 @@ from tallyloom.streaming import market as market_streams
 from tallyloom.streaming import studies as study_streams
 
 _MODULES = (
-    *(movie_queries, movie_jobs),
-    *(learning_queries, learning_jobs, study_streams),
-    *(listing_queries, listing_jobs, listing_models),
-    *(credit_queries, credit_jobs),
-    *(market_queries, market_jobs, market_streams),
-    *(evaluation_queries, evaluation_jobs),
+    movie_queries,
+    movie_jobs,
+    learning_queries,
+    learning_jobs,
+    study_streams,
+    listing_queries,
+    listing_jobs,
+    listing_models,
+    credit_queries,
+    credit_jobs,
+    market_queries,
+    market_jobs,
+    market_streams,
+    evaluation_queries,
+    evaluation_jobs,
     log_queries,
 )
 
@@ -77,7 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(function)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="local or remote folder that holds the input")
+        command.add_argument("data_dir", help="local or remote folder, or JDBC URL, of the input")
         for parameter in inspect.signature(function).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation is not Calculation:
                 _add_option(command, parameter)

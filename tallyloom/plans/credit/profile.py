@@ -6,10 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import clip, percent, ratio, row_count_if
+from tallyloom.functions.numeric import clip, percent, ratio
 from tallyloom.operators.correlation import correlation_matrix
+from tallyloom.operators.counting import totals_with_duplicates
 from tallyloom.operators.quantiles import quantile, rank_value_counts
 from tallyloom.plans.credit.accounts import AMOUNTS, BILLS, DELAYS, ID, LABEL, PAYMENTS
+from tallyloom.plans.credit.features import negative_bills
 from tallyloom.session import shuffle_partitions
 from tallyloom.sources.literals import small_table, value_list
 from tallyloom.sources.workspace import materialize
@@ -76,24 +78,22 @@ def column_profile(accounts: DataFrame) -> DataFrame:
 
 def quality_checks(accounts: DataFrame) -> DataFrame:
     """One row that counts undocumented codes, negative bills, gaps, duplicates and outcomes."""
-    columns = [name for name in accounts.columns if name != ID]
-
-    def total(per_account: Column) -> Column:
-        return F.zeroifnull(F.sum(per_account.cast("int") * F.col("count")))
-
-    has_gap = reduce(operator.or_, (F.isnull(name) for name in columns if name != LABEL))
-    distinct = accounts.groupBy(*columns).count()
-    return distinct.agg(
-        total(F.lit(1)).alias("accounts"),
-        total(~F.col("education").between(1, 4)).alias("bad_education"),
-        total(~F.col("marriage").between(1, 3)).alias("bad_marriage"),
-        total(row_count_if(F.col(bill) < 0 for bill in BILLS)).alias("negative_bills"),
-        total(has_gap).alias("incomplete_accounts"),
-        (total(F.lit(1)) - F.count("*")).alias("duplicate_accounts"),
-        total(F.col(LABEL) == 1).alias("defaulted"),
-        total(F.col(LABEL) == 0).alias("repaid"),
-        total(F.isnull(LABEL)).alias("unlabelled"),
-    ).withColumn("imbalance", ratio("repaid", "defaulted", 2))
+    values = accounts.drop(ID)
+    flaws = {
+        "bad_education": ~F.col("education").between(1, 4),
+        "bad_marriage": ~F.col("marriage").between(1, 3),
+        "negative_bills": negative_bills(),
+        "incomplete_accounts": reduce(operator.or_, map(F.isnull, values.drop(LABEL).columns)),
+    }
+    label = F.col(LABEL)
+    outcomes = {"defaulted": label == 1, "repaid": label == 0, "unlabelled": label.isNull()}
+    return totals_with_duplicates(values, {"accounts": F.lit(1), **flaws, **outcomes}).select(
+        "accounts",
+        *flaws,
+        F.col("duplicates").alias("duplicate_accounts"),
+        *outcomes,
+        ratio("repaid", "defaulted", 2).alias("imbalance"),
+    )
 
 
 def correlations(accounts: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyloom.functions.labels import Bands
 from tallyloom.functions.numeric import ratio
 from tallyloom.operators.joins import count_matches_on_either
 from tallyloom.operators.ranking import number_entries, top_n
+from tallyloom.sources.workspace import materialize
 
 HOT_RATING = 4
 HEAT_PER_LEARNER = 100
@@ -92,7 +93,7 @@ def rating_ranking(subjects: DataFrame, ratings: DataFrame) -> DataFrame:
 def studies_by_id_or_name(subjects: DataFrame, logs: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each subject's logs, matched by id or by name, next to its rating figures."""
     keys = ("subject_id", "subject_name")
-    pair_counts = logs.groupBy(*keys).agg(F.count("*").alias("n"))
+    pair_counts = materialize(logs.groupBy(*keys).agg(F.count("*").alias("n")))
     studied = count_matches_on_either(subjects.select(*keys), pair_counts, *keys, "study_count")
     return studied.join(rating_figures(ratings), "subject_id", "left").select(
         *studied.columns,

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from tallyloom.plans.logs import orders, words
 from tallyloom.sources import filesystem
-from tallyloom.sources.tables import read_table, table_path
+from tallyloom.sources.tables import read_table
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every word of a data root's documents or, if it has none, of its plain text files."""
-    if filesystem.exists(spark, table_path(data_dir, "documents")):
-        return words.count_words(read_table(spark, data_dir, "documents"), "text")
-    filesystem.require(spark, [data_dir])
-    return words.count_words(spark.read.text(data_dir), "value")
+    try:
+        texts = read_table(spark, data_dir, "documents")
+    except FileNotFoundError:
+        filesystem.require(spark, [data_dir])
+        texts = spark.read.text(data_dir).withColumnRenamed("value", "text")
+    return words.count_words(texts, "text")
 
 
 def search_hot_keys(

@@ -8,6 +8,7 @@ it is repeated, so late quotes, redeliveries and restarts need no special care.
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.concurrency import map_concurrently
@@ -84,7 +85,11 @@ def market_refresh_stream(
     tracked: Sequence[str] = TRACKED_INDEXES,
     follow: bool = False,
 ) -> DataFrame:
-    """Keep the tracked indexes, sector ranks, breadth and anomalies current as quotes arrive."""
+    """Keep the tracked indexes, sector ranks, breadth and anomalies current as quotes arrive.
+
+    A refresh that fails leaves the last complete version of each table readable, and the next start
+    makes it up. The indexes are returned.
+    """
     folder = JobFolder(spark, "market_refresh_stream", output_dir)
     board = MarketBoard(folder, lambda latest: all_figures(latest, tracked))
     board.start(runner.stream_table(spark, data_dir, "market_quotes"), follow).awaitTermination()
@@ -96,5 +101,6 @@ def market_breadth_stream(
 ) -> DataFrame:
     """Keep the count of rising and falling stocks current from each stock's latest quote."""
     board = MarketBoard(JobFolder(spark, "market_breadth_stream", output_dir), breadth_figures)
-    board.start(runner.stream_table(spark, data_dir, "market_quotes"), follow).awaitTermination()
+    stocks = runner.stream_table(spark, data_dir, "market_quotes").where(F.col("kind") == "stock")
+    board.start(stocks, follow).awaitTermination()
     return board.read("breadth")

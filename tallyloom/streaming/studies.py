@@ -81,7 +81,11 @@ def start_analytics(logs: DataFrame, folder: JobFolder, follow: bool) -> Streami
 def study_minute_counts_stream(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
-    """Count study events per minute of event time, storing each minute once it is final."""
+    """Count study events per minute of event time, storing each minute once it is final.
+
+    The job catches up on the waiting files and ends or, with ``follow``, refreshes every 30
+    seconds. Logs that arrive for a final minute are dropped.
+    """
     folder = JobFolder(spark, "study_minute_counts_stream", output_dir)
     logs = runner.stream_table(spark, data_dir, "study_logs")
     start_minute_counts(logs, folder, follow).awaitTermination()
