@@ -2,11 +2,13 @@
 
 import hashlib
 import threading
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyloom.session import changed_settings
 from tallyloom.sources import filesystem
 from tallyloom.sources.tables import SCHEMAS, table_path
 from tallyloom.sources.workspace import JobFolder
@@ -33,11 +35,17 @@ def decode_messages(messages: DataFrame, name: str) -> DataFrame:
     return messages.select(row.alias("row")).select("row.*")
 
 
-def start(writer: DataStreamWriter, folder: JobFolder, follow: bool) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter,
+    folder: JobFolder,
+    follow: bool,
+    settings: Mapping[str, str] | None = None,
+) -> StreamingQuery:
     """Start a job's query, or return it if it is already running for this output folder.
 
     With ``follow`` it refreshes until it is stopped; without, it ends once it has caught up.
-    Either way it resumes from the checkpoint in its folder.
+    Either way it resumes from the checkpoint in its folder. A query copies the session's settings
+    when it starts, so ``settings`` are changed only for that moment.
     """
     name = f"{folder.job}_{hashlib.sha256(folder.path().encode()).hexdigest()[:12]}"
     trigger = {"processingTime": REFRESH_INTERVAL} if follow else {"availableNow": True}
@@ -46,4 +54,5 @@ def start(writer: DataStreamWriter, folder: JobFolder, follow: bool) -> Streamin
             if query.name == name:
                 return query
         writer.option("checkpointLocation", folder.path("_checkpoints", folder.job))
-        return writer.queryName(name).trigger(**trigger).start()
+        with changed_settings(folder.spark, settings or {}):
+            return writer.queryName(name).trigger(**trigger).start()

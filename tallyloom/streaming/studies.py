@@ -12,6 +12,9 @@ from tallyloom.sources.workspace import JobFolder
 from tallyloom.streaming import runner
 
 ALLOWED_DELAY = "1 minute"
+# The state is one count per open minute at any volume, and each partition of it writes files in
+# every batch. Reading and counting the logs still uses the whole cluster.
+STATE_PARTITIONS = 8
 MINUTE_COUNTS_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, event_count bigint"
 ANALYTICS_KEY = ("minute_start", "subject_id")
 ANALYTICS_MEASURES = ("study_count", "total_duration", "total_downloads")
@@ -39,7 +42,9 @@ def final_minute_counts(logs: DataFrame) -> DataFrame:
 def start_minute_counts(logs: DataFrame, folder: JobFolder, follow: bool) -> StreamingQuery:
     """Append each final minute, exactly once, to the table ``minute_counts``."""
     writer = final_minute_counts(logs).writeStream.format("parquet").outputMode("append")
-    return runner.start(writer.option("path", folder.path("minute_counts")), folder, follow)
+    writer = writer.option("path", folder.path("minute_counts"))
+    settings = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
+    return runner.start(writer, folder, follow, settings)
 
 
 def analytics_table(folder: JobFolder) -> SnapshotTable:

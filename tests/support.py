@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from tallyloom.equivalent_sql import equivalent_sql
 from tallyloom.operators import skew
+from tallyloom.session import changed_settings
 from tallyloom.sources.tables import table_schema
 
 
@@ -46,22 +47,6 @@ def json_lines(output_dir: str, name: str) -> list:
     return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in changes}
-    try:
-        for name, value in changes.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def as_on_a_cluster(spark: SparkSession):
     """Make small tables take the paths of large ones: no broadcasts, salts, many partitions."""
@@ -69,7 +54,7 @@ def as_on_a_cluster(spark: SparkSession):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, changes), mock.patch.object(skew, "PROBE_FRACTION", 1.0):
+    with changed_settings(spark, changes), mock.patch.object(skew, "PROBE_FRACTION", 1.0):
         yield
 
 

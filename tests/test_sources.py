@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyloom.session import changed_settings
 from tallyloom.sources import workspace
 from tallyloom.sources.database import URL_SETTING, Database
 from tallyloom.sources.files import EXPORT_FORMATS, PARQUET, read_csv_by_name
@@ -16,7 +17,7 @@ from tallyloom.sources.publish import publish, store_analyses
 from tallyloom.sources.snapshots import SnapshotTable
 from tallyloom.sources.tables import register_views
 from tallyloom.sources.workspace import JobFolder
-from tests.support import report, rows, settings
+from tests.support import report, rows
 
 
 @pytest.fixture
@@ -63,7 +64,7 @@ def test_numbers_that_a_database_cannot_hold_become_null(spark):
 
 def test_configured_database_is_used_and_not_shown(spark):
     # A made-up address; nothing connects to it.
-    with settings(spark, {URL_SETTING: "jdbc:mysql://example.invalid/reports"}):
+    with changed_settings(spark, {URL_SETTING: "jdbc:mysql://example.invalid/reports"}):
         database = Database.for_output(spark)
     assert database.quote("n") == "`n`"
     assert "example" not in repr(database)
@@ -98,7 +99,7 @@ def test_outputs_go_to_the_configured_shared_folder(spark, tmp_path, monkeypatch
     workspace.shared_folder(spark)
     # The real setting is fixed once a session runs, so another one takes its place here.
     monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "spark.tallyloom.test.shared")
-    with settings(spark, {workspace.SHARED_FOLDER_SETTING: str(tmp_path)}):
+    with changed_settings(spark, {workspace.SHARED_FOLDER_SETTING: str(tmp_path)}):
         assert Path(JobFolder(spark, "job").root).parent == tmp_path
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallyloom.session import changed_settings, shuffle_partitions
 from tallyloom.sources.literals import small_table
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.workspace import JobFolder
@@ -49,6 +50,16 @@ def test_a_second_start_returns_the_running_query(spark, tmp_path, output_dir):
         running.stop()
 
 
+def test_state_stays_in_few_partitions_on_a_wide_cluster(spark, tmp_path, output_dir):
+    root = write_table(tmp_path, "study_logs", [{"create_time": at(0)}])
+    logs = runner.stream_table(spark, root, "study_logs")
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        query = studies.start_minute_counts(logs, JobFolder(spark, "wide", output_dir), False)
+        assert shuffle_partitions(spark) == 2000
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == studies.STATE_PARTITIONS
+
+
 def test_late_logs_correct_their_minute_and_replays_do_not(spark, tmp_path, output_dir):
     def deliver(*times):
         logs = [{"create_time": time, "duration": 5} for time in times]
