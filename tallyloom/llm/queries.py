@@ -3,19 +3,43 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import bpe, mixing, quality, secret_scan
+from tallyloom.llm import bpe, language, mixing, quality, secret_scan, token_shards
+from tallyloom.llm.embeddings import embedding_groups
+from tallyloom.llm.jaccard import near_duplicate_groups
+from tallyloom.llm.passages import remove_repeated_passages
 from tallyloom.operators.sizing import spread_if_small
 from tallyloom.sources.tables import read_table
+from tallyloom.sources.workspace import JobFolder
 
 # The weights that are dealt round the sources, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+def shingle_groups(
+    spark: SparkSession, data_dir: str, *, shingle_words: int = 4, min_percent: int = 85
+) -> DataFrame:
+    """Each document's group of near duplicates, by the Jaccard similarity of word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, shingle_words, min_percent)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it and its source pass the rules."""
     return quality.judge_documents(_documents(spark, data_dir))
 
 
+def passage_removal(spark: SparkSession, data_dir: str, *, min_bytes: int = 50) -> DataFrame:
+    """How much of each document earlier ones already hold, with a digest of what is left."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_bytes)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, *, ranks_file: str | None = None
 ) -> DataFrame:
@@ -30,6 +54,25 @@ def bpe_round_trip(
     )
 
 
+def training_shards(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ranks_file: str | None = None,
+    key: str = "",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write the documents as token shards in training order, and list the sequences as stored."""
+    shards = token_shards.write_training_shards(
+        read_table(spark, data_dir, "documents"),
+        bpe.Vocabulary.load(ranks_file),
+        JobFolder(spark, "training_shards", output_dir).path("tokens"),
+        key=key,
+    )
+    stored = token_shards.read_sequences(spark, shards)
+    return stored.withColumn("tokens_sha256", F.sha2("tokens", 256)).drop("tokens")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: counts and a digest of the generic kinds, and all spans."""
     generic = [rule.kind for rule in secret_scan.GENERIC_RULES]
@@ -49,6 +92,22 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never sees the held-out quarter of them."""
+    docs = _documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = language.train_language_model(docs.where(~held_out))
+    predicted = language.identify_languages(docs, model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def embedding_duplicates(
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.9
+) -> DataFrame:
+    """Each embedding's group of near duplicates by cosine, and whether it is the one to keep."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), threshold)
+
+
 def source_mix(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
     """How many words of each document a mix of the corpus' own size takes."""
     return mixing.plan_mix(_documents(spark, data_dir), SOURCE_WEIGHTS, seed=seed)
