@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.sources.workspace import materialize
@@ -18,6 +18,8 @@ TEST_SET = None
 # partitions below the first size cost more than they gain. The second keeps them in memory.
 MIN_PARTITION_ROWS = 25_000
 MAX_PARTITION_ROWS = 1_000_000
+# Partitions grow beyond the first size only once there are this many.
+SMALL_PARTITIONS = 64
 
 
 def with_features(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -28,9 +30,9 @@ def with_features(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.select("*", vector.alias("features", metadata=length))
 
 
-def partitions_for(spark: SparkSession, rows: int) -> int:
-    """How many partitions to train ``rows`` rows in."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, rows // MIN_PARTITION_ROWS)
+def partitions_for(rows: int) -> int:
+    """How many partitions to train ``rows`` rows in, whatever the size of the cluster."""
+    worthwhile = min(SMALL_PARTITIONS, rows // MIN_PARTITION_ROWS)
     return max(1, worthwhile, math.ceil(rows / MAX_PARTITION_ROWS))
 
 
@@ -39,8 +41,7 @@ def lay_out(frame: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
 
     Learners draw random numbers per partition, so this is what makes their results repeatable.
     """
-    partitions = partitions_for(frame.sparkSession, rows)
-    return materialize(frame.repartition(partitions, *key).sortWithinPartitions(*key))
+    return materialize(frame.repartition(partitions_for(rows), *key).sortWithinPartitions(*key))
 
 
 @dataclass(frozen=True)
@@ -65,16 +66,15 @@ class Examples:
         return cls(stored, stored, sizes)
 
     @classmethod
-    def pooled(cls, frame: DataFrame, columns: Sequence[str], classes: bool) -> "Examples":
+    def pooled(cls, frame: DataFrame, columns: Sequence[str]) -> "Examples":
         """Learn from one point, with a ``weight``, for all rows of a fold with equal ``columns``.
 
         Category codes have few combinations, so the cost of training stops growing with the
-        rows. A point has one of the ``classes``, or else the mean label; neither changes a
-        least-squares fit or the gain of a split. A forest resamples points instead of rows.
+        rows. A point has the mean label, which leaves a least-squares fit as it is.
         """
-        key = [*columns, "fold", "label"] if classes else [*columns, "fold"]
-        mean = [] if classes else [F.avg("label").alias("label")]
-        points = materialize(frame.groupBy(*key).agg(F.count("*").alias("weight"), *mean))
+        key = [*columns, "fold"]
+        pool = [F.count("*").alias("weight"), F.avg("label").alias("label")]
+        points = materialize(frame.groupBy(*key).agg(*pool))
         pooled = cls.of(with_features(points, columns), key)
         return replace(pooled, rows=with_features(frame, columns))
 

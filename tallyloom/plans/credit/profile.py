@@ -12,7 +12,6 @@ from tallyloom.operators.counting import totals_with_duplicates
 from tallyloom.operators.quantiles import quantile, rank_value_counts
 from tallyloom.plans.credit.accounts import AMOUNTS, BILLS, DELAYS, ID, LABEL, PAYMENTS
 from tallyloom.plans.credit.features import negative_bills
-from tallyloom.session import shuffle_partitions
 from tallyloom.sources.literals import small_table, value_list
 from tallyloom.sources.workspace import materialize
 
@@ -23,8 +22,10 @@ COMPARED = ["limit_bal", "age", "bill_amt1", "pay_amt1", *DELAYS]
 HISTOGRAM_FEATURES = ["limit_bal", "age", "bill_amt1", "bill_amt6", "pay_amt1", "pay_amt6"]
 HISTOGRAM_BINS = 60
 PERCENTILES = (1, 25, 50, 75, 99)
-# An estimated percentile is off by at most one part in this many of the rows.
-PERCENTILE_ACCURACY = 2500
+# The size of a KLL sketch; an estimate is then off by about one part in 5,000 of the rows at most.
+SKETCH_SIZE = 16_384
+# The number of scan tasks whose sketches one task merges.
+SKETCH_FAN_IN = 1_000
 
 
 def column_profile(accounts: DataFrame) -> DataFrame:
@@ -153,26 +154,25 @@ def histograms(accounts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
 def approximate_percentiles(accounts: DataFrame) -> DataFrame:
     """Percentiles of the amount columns, from one pass with a mergeable sketch per column.
 
-    One task merges the sketches of a column, so their number must not grow with the table.
+    Every scan task sketches all columns. The sketches are merged in two levels, so no task gets
+    more than a few thousand of them.
     """
-    shares = [pct / 100 for pct in PERCENTILES]
-    sketched = (
-        accounts.coalesce(shuffle_partitions(accounts.sparkSession))
-        .unpivot([], list(AMOUNTS), "column_name", "value")
-        .groupBy("column_name")
-        .agg(
-            F.count("value").alias("n"),
-            F.percentile_approx("value", shares, PERCENTILE_ACCURACY).alias("estimates"),
-        )
-    )
-    wanted = small_table(
-        accounts.sparkSession,
-        [(name, place, pct) for name in AMOUNTS for place, pct in enumerate(PERCENTILES)],
-        "column_name string, place int, pct int",
+    team = F.floor(F.spark_partition_id() / SKETCH_FAN_IN)
+    sketches = [F.kll_sketch_agg_bigint(name, SKETCH_SIZE).alias(name) for name in AMOUNTS]
+    merged = [F.kll_merge_agg_bigint(name, SKETCH_SIZE).alias(name) for name in AMOUNTS]
+    n = F.kll_sketch_get_n_bigint("sketch")
+
+    def estimate(pct: int) -> Column:
+        value = F.when(n > 0, F.kll_sketch_get_quantile_bigint("sketch", F.lit(pct / 100)))
+        return F.struct(F.lit(pct).alias("pct"), n.alias("n"), value.alias("estimate"))
+
+    return (
+        accounts.groupBy(team)
+        .agg(*sketches)
+        .agg(*merged)
+        .unpivot([], list(AMOUNTS), "column_name", "sketch")
+        .select("column_name", F.inline(F.array(*map(estimate, PERCENTILES))))
     )
-    estimate = F.get("estimates", "place").alias("estimate")
-    estimated = wanted.join(sketched, "column_name", "left")
-    return estimated.select("column_name", "pct", F.zeroifnull("n").alias("n"), estimate)
 
 
 def _bin(name: str, low: int | None, high: int | None, bins: int) -> Column:

@@ -62,7 +62,7 @@ def credit_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def credit_logistic_fit(spark: SparkSession, data_dir: str, *, c_value: float = 1.0) -> DataFrame:
     """The coefficients of the regularised logistic default model."""
-    processed = datasets.processed_accounts(read_accounts(spark, data_dir))
+    processed, _ = features.model_inputs(read_accounts(spark, data_dir))
     model = datasets.fit_on_all(processed, "logistic", c_value=c_value).model
     terms = [*zip(features.FEATURES, model.coefficients.toArray()), ("intercept", model.intercept)]
     return small_table(spark, terms, "term string, coefficient double")
@@ -70,7 +70,7 @@ def credit_logistic_fit(spark: SparkSession, data_dir: str, *, c_value: float =
 
 def credit_feature_importance(spark: SparkSession, data_dir: str, *, n: int = 15) -> DataFrame:
     """The features that matter most to a random forest's predictions of default."""
-    processed = datasets.processed_accounts(read_accounts(spark, data_dir))
+    processed, _ = features.model_inputs(read_accounts(spark, data_dir))
     shares = zip(features.FEATURES, datasets.fit_on_all(processed, "forest").importances())
     importances = small_table(spark, shares, "feature string, importance double")
     ranked = top_n(importances, n, [F.desc("importance"), "feature"])

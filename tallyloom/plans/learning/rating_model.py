@@ -48,7 +48,7 @@ class RatingModel:
         subjects, rest = _take_out_bias(rest, "subject", folder)
         users, rest = _take_out_bias(rest, "user", folder)
 
-        blocks = partitions_for(folder.spark, size)
+        blocks = partitions_for(size)
         indexes = ["user_index", "subject_index"]
         factors = ALS(
             rank=RANK,

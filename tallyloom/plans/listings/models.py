@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from tallyloom.concurrency import run_concurrently
 from tallyloom.functions.arrays import highest_entries
+from tallyloom.functions.numeric import clip
 from tallyloom.ml.category_model import CategoryModel, cross_validate
 from tallyloom.ml.encoding import CodeTables
 from tallyloom.ml.fitted import Fitted
 from tallyloom.ml.metrics import measure, regression_metrics
 from tallyloom.ml.store import ModelStore
-from tallyloom.ml.training import SEED, TEST_SET, Examples
+from tallyloom.ml.training import SEED, TEST_SET, Examples, with_features
+from tallyloom.operators.joins import lookup
+from tallyloom.operators.ranking import number_rows
 from tallyloom.operators.sampling import split_rows
 from tallyloom.plans.listings.pay import midpoint_pay
 from tallyloom.plans.listings.reports import DEMAND_DIMENSIONS, job_counts, with_demand_score
@@ -26,10 +29,9 @@ from tallyloom.sources.workspace import JobFolder, materialize
 TEST_SHARE = 0.25
 PAY_MARGIN = 5
 CITY_FEATURES = ("com_type", "com_size", "work_year", "education")
-# Every node of a tree holds one count per class.
-MAX_CITIES = 10_000
+LIKELIEST_CITIES = 3
 # Enough bins for trees to split between any two codes of a usual category.
-_TREE_SETTINGS = {"maxBins": 128, "seed": SEED, "weightCol": "weight"}
+_TREE_SETTINGS = {"maxBins": 128, "seed": SEED}
 
 
 def pay_linear_model(
@@ -37,14 +39,15 @@ def pay_linear_model(
 ) -> DataFrame:
     """Fit, evaluate and save a linear pay model, and give each listing a predicted pay range."""
     listings, store = _open(spark, "pay_linear_model", data_dir, output_dir)
-    codes, examples = _pay_examples(listings, store)
+    codes, split = _pay_split(listings, store)
+    examples = Examples.pooled(split, codes.columns)
     trained, five_fold_r2 = run_concurrently(
         spark,
-        lambda: _train(_least_squares(), codes, examples, store),
+        lambda: _train(_least_squares(), codes, examples, store, _errors()),
         lambda: cross_validate(_least_squares(), examples, _errors()["r2"]),
     )
     store.folder.report(
-        test=_test_figures(trained.fitted, examples, _errors()),
+        test=trained.details["test"],
         five_fold_r2=five_fold_r2,
         intercept=trained.fitted.model.intercept,
         coefficients=trained.by_field(trained.fitted.model.coefficients.toArray()),
@@ -57,18 +60,23 @@ def pay_forest_model(
 ) -> DataFrame:
     """Predict pay with a random forest, and compare it with the linear model."""
     listings, store = _open(spark, "pay_forest_model", data_dir, output_dir)
-    codes, examples = _pay_examples(listings, store)
-    training, rows = examples.training(TEST_SET), examples.training_size(TEST_SET)
-    forest = Fitted.fit_alone(_forest(trees=200, depth=10), training, rows)
-    trained = CategoryModel(codes, forest, details={})
-    _, test, linear_test = run_concurrently(
+    codes, split = _pay_split(listings, store)
+    examples = Examples.of(with_features(split, codes.columns), ["listing_id"])
+
+    def linear_figures() -> dict:
+        points = Examples.pooled(split, codes.columns).training(TEST_SET)
+        return _test_figures(Fitted.fit(_least_squares(), points), examples, _errors())
+
+    trained, linear_test = run_concurrently(
         spark,
-        lambda: trained.save(store),
-        lambda: _test_figures(forest, examples, _errors()),
-        lambda: _test_figures(Fitted.fit(_least_squares(), training), examples, _errors()),
+        lambda: _train(_forest(trees=200, depth=10), codes, examples, store, _errors()),
+        linear_figures,
+    )
+    store.folder.report(
+        test=trained.details["test"],
+        linear_test=linear_test,
+        importances=trained.by_field(trained.fitted.importances()),
     )
-    importances = trained.by_field(forest.importances())
-    store.folder.report(test=test, linear_test=linear_test, importances=importances)
     return _with_pay_range(trained.fitted.predict(examples.rows), "listing_id", "pay", "split")
 
 
@@ -77,26 +85,26 @@ def city_classifier(
 ) -> DataFrame:
     """Train, evaluate and save a tree that predicts a job's city; list the three likeliest."""
     listings, store = _open(spark, "city_classifier", data_dir, output_dir)
-    listings = listings.where(F.isnotnull("city"))
-    cities = sorted(row.city for row in listings.select("city").distinct().take(MAX_CITIES + 1))
-    if len(cities) > MAX_CITIES:
-        raise ValueError(f"A tree can't tell more than {MAX_CITIES} cities apart")
-    label = (F.array_position(F.lit(cities), F.col("city")) - 1).alias(
-        "label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(cities), 2)}}
-    )
-    labelled = listings.select("listing_id", "city", *CITY_FEATURES, label)
-    codes, examples = _examples(labelled, ["listing_id"], CITY_FEATURES, store, classes=True)
+    listings = listings.where(F.isnotnull("city")).select("listing_id", "city", *CITY_FEATURES)
+    draft = store.draft()
+    ranked = number_rows(listings.select("city").distinct(), ["city"])
+    cities = draft.store("cities", ranked.select("city", (F.col("position") - 1).alias("label")))
+    labelled = lookup(listings, cities, "city")
+    codes, split = _encode_and_split(labelled, ["listing_id"], CITY_FEATURES, draft, ["label"])
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(cities.count(), 2)}}
+    rows = with_features(split.withMetadata("label", classes), codes.columns)
+    examples = Examples.of(rows, ["listing_id"])
 
     tree = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=3, **_TREE_SETTINGS)
-    likeliest = highest_entries("probabilities", 1)[0]["index"]
+    likeliest = F.array_position("probabilities", F.array_max("probabilities")) - 1
     accuracy = F.avg((likeliest == F.col("label")).cast("int"))
     trained, five_fold_accuracy = run_concurrently(
         spark,
-        lambda: _train(tree, codes, examples, store, cities=cities),
+        lambda: _train(tree, codes, examples, store, {"accuracy": accuracy}),
         lambda: cross_validate(tree, examples, accuracy),
     )
     store.folder.report(
-        test=_test_figures(trained.fitted, examples, {"accuracy": accuracy}),
+        test=trained.details["test"],
         five_fold_accuracy=five_fold_accuracy,
         importances=trained.by_field(trained.fitted.importances()),
     )
@@ -113,16 +121,17 @@ def hiring_intensity_model(
     counts = materialize(job_counts(listings))
     fewest, most = counts.agg(F.min("job_count"), F.max("job_count")).first()
     labelled = counts.withColumn("label", F.col("job_count"))
-    codes, examples = _examples(labelled, fields, fields, store)
+    codes, split = _encode_and_split(labelled, fields, fields, store.draft())
+    examples = Examples.of(with_features(split, codes.columns), fields)
 
     forest = _forest(trees=150, depth=8)
     trained, five_fold_r2 = run_concurrently(
         spark,
-        lambda: _train(forest, codes, examples, store, fewest=fewest, most=most),
+        lambda: _train(forest, codes, examples, store, _errors(), fewest=fewest, most=most),
         lambda: cross_validate(forest, examples, _errors()["r2"]),
     )
     store.folder.report(
-        test=_test_figures(trained.fitted, examples, _errors()),
+        test=trained.details["test"],
         five_fold_r2=five_fold_r2,
         importances=trained.by_field(trained.fitted.importances()),
     )
@@ -139,7 +148,7 @@ def predict_city(listings: DataFrame, model_dir: str) -> DataFrame:
     """Add the likeliest cities to new listings, by a saved classifier."""
     saved = _load(listings, model_dir)
     predicted = saved.predict(listings)
-    return _with_likeliest_cities(predicted, saved.details["cities"], *listings.columns)
+    return _with_likeliest_cities(predicted, saved.codes.folder.load("cities"), *listings.columns)
 
 
 def predict_demand(combinations: DataFrame, model_dir: str) -> DataFrame:
@@ -148,6 +157,11 @@ def predict_demand(combinations: DataFrame, model_dir: str) -> DataFrame:
     return _with_demand(saved.predict(combinations), saved, *combinations.columns)
 
 
+def saved_test_figures(model_folder: JobFolder) -> dict:
+    """How a saved model did on its test set."""
+    return ModelStore(model_folder).current().load_json("details.json")["test"]
+
+
 def _open(
     spark: SparkSession, job: str, data_dir: str, output_dir: str | None
 ) -> tuple[DataFrame, ModelStore]:
@@ -174,30 +188,35 @@ def _errors() -> dict[str, Column]:
     return regression_metrics(F.col("label"), F.col("prediction"))
 
 
-def _pay_examples(listings: DataFrame, store: ModelStore) -> tuple[CodeTables, Examples]:
+def _pay_split(listings: DataFrame, store: ModelStore) -> tuple[CodeTables, DataFrame]:
     paid = listings.select("listing_id", *CATEGORY_FIELDS, midpoint_pay().alias("pay"))
     labelled = paid.where(F.isnotnull("pay")).withColumn("label", F.col("pay"))
-    return _examples(labelled, ["listing_id"], CATEGORY_FIELDS, store)
+    return _encode_and_split(labelled, ["listing_id"], CATEGORY_FIELDS, store.draft())
 
 
-def _examples(
+def _encode_and_split(
     labelled: DataFrame,
     key: Sequence[str],
     fields: Sequence[str],
-    store: ModelStore,
-    classes: bool = False,
-) -> tuple[CodeTables, Examples]:
-    """Encode and split labelled rows; if the labels are ``classes``, each is split alike."""
-    codes = CodeTables.fit(labelled, fields, UNKNOWN, store.draft())
-    strata = ["label"] if classes else []
-    split = split_rows(codes.encode(labelled), key, TEST_SHARE, strata=strata, seed=SEED)
-    return codes, Examples.pooled(split, codes.columns, classes)
+    draft: JobFolder,
+    strata: Sequence[str] = (),
+) -> tuple[CodeTables, DataFrame]:
+    codes = CodeTables.fit(labelled, fields, UNKNOWN, draft)
+    return codes, split_rows(codes.encode(labelled), key, TEST_SHARE, strata=strata, seed=SEED)
 
 
 def _train(
-    estimator: Estimator, codes: CodeTables, examples: Examples, store: ModelStore, **details
+    estimator: Estimator,
+    codes: CodeTables,
+    examples: Examples,
+    store: ModelStore,
+    metrics: dict[str, Column],
+    **details,
 ) -> CategoryModel:
-    trained = CategoryModel(codes, Fitted.fit(estimator, examples.training(TEST_SET)), details)
+    """Fit a model, and save it with its ``metrics`` on the test set."""
+    fitted = Fitted.fit(estimator, examples.training(TEST_SET))
+    test = _test_figures(fitted, examples, metrics)
+    trained = CategoryModel(codes, fitted, {"test": test, **details})
     trained.save(store)
     return trained
 
@@ -220,18 +239,22 @@ def _with_pay_range(predicted: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def _with_likeliest_cities(predicted: DataFrame, cities: list[str], *kept: str) -> DataFrame:
-    top3 = F.transform(
-        highest_entries("probabilities", 3),
-        lambda entry: F.struct(
-            F.lit(cities)[entry["index"]].alias("city"), (entry["score"] * 100).alias("pct")
-        ),
-    )
-    likeliest = F.col("top3")[0]["city"].alias("predicted_city")
-    return predicted.withColumn("top3", top3).select(*kept, likeliest, "top3")
+def _with_likeliest_cities(predicted: DataFrame, cities: DataFrame, *kept: str) -> DataFrame:
+    """Name the likeliest classes by the table of ``cities``."""
+    likeliest = highest_entries("probabilities", LIKELIEST_CITIES)
+    named, entries = predicted.select(*kept, likeliest.alias("_top")), []
+    for place in range(LIKELIEST_CITIES):
+        entry, city = F.get("_top", place), f"_city_{place}"
+        names = cities.select(F.col("label").alias("_label"), F.col("city").alias(city))
+        named = lookup(named.withColumn("_label", entry["index"]), names, "_label", "left")
+        share = F.struct(F.col(city).alias("city"), (entry["score"] * 100).alias("pct"))
+        entries.append(F.when(F.isnotnull(city), share))
+    top3 = F.array_compact(F.array(*entries)).alias("top3")
+    return named.select(*kept, F.col("_city_0").alias("predicted_city"), top3)
 
 
 def _with_demand(predicted: DataFrame, trained: CategoryModel, *kept: str) -> DataFrame:
-    jobs = predicted.select(*kept, F.col("prediction").alias("predicted"))
-    fewest, most = (F.lit(float(trained.details[end])) for end in ("fewest", "most"))
-    return with_demand_score(jobs, "predicted", fewest, most)
+    fewest, most = (float(trained.details[end]) for end in ("fewest", "most"))
+    # A tree whose resample of a tiny table is empty predicts 0, below anything that was seen.
+    jobs = predicted.select(*kept, clip("prediction", fewest, most).alias("predicted"))
+    return with_demand_score(jobs, "predicted", F.lit(fewest), F.lit(most))

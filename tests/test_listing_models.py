@@ -4,10 +4,25 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.plans.listings import models
+from tallyloom.plans.listings import models, queries, scoring
 from tallyloom.plans.listings.vocabulary import CATEGORY_FIELDS
 from tallyloom.sources.tables import read_table
-from tests.support import report, write_table
+from tests.support import report, rows, write_table
+
+
+@pytest.fixture(scope="module")
+def model_dir(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("models"))
+
+
+@pytest.fixture(scope="module")
+def forest_pay(spark, data_dir, model_dir):
+    return models.pay_forest_model(spark, data_dir, output_dir=model_dir)
+
+
+@pytest.fixture(scope="module")
+def classified(spark, data_dir, model_dir):
+    return models.city_classifier(spark, data_dir, output_dir=model_dir)
 
 
 def with_listings(spark, root, result):
@@ -35,18 +50,61 @@ def test_linear_model_is_the_least_squares_fit(spark, awkward_dir, output_dir, t
     assert sorted(scored.predicted) == pytest.approx(sorted([found.predicted[0], weights[0]]))
 
 
-def test_forest_explains_held_out_pay(spark, data_dir, output_dir):
-    found = models.pay_forest_model(spark, data_dir, output_dir=output_dir).toPandas()
+def test_forest_explains_held_out_pay(forest_pay, model_dir):
+    found = forest_pay.toPandas()
     test = found[found.split == "test"]
     r2 = 1 - ((test.predicted - test.pay) ** 2).mean() / test.pay.var(ddof=0)
-    figures = report(f"{output_dir}/pay_forest_model", "pay_forest_model")
+    figures = report(f"{model_dir}/pay_forest_model", "pay_forest_model")
     assert figures["test"]["r2"] == pytest.approx(r2)
     assert r2 > max(0.15, figures["linear_test"]["r2"])
     assert sum(figures["importances"].values()) == pytest.approx(1)
 
 
-def test_city_tree_beats_the_commonest_city_and_reloads(spark, data_dir, output_dir):
-    classified = models.city_classifier(spark, data_dir, output_dir=output_dir)
+def test_the_forest_is_one_model_whose_trees_count_listings(spark, forest_pay, model_dir):
+    nodes = spark.read.parquet(f"{model_dir}/pay_forest_model/version-*/model/data")
+    counts = F.col("nodeData.rawCount")
+    trees = nodes.groupBy("treeID").agg(F.max(counts).alias("root"), F.min(counts).alias("leaf"))
+    n_trees, mean_root, least_leaf = trees.agg(F.count("*"), F.avg("root"), F.min("leaf")).first()
+    assert (n_trees, least_leaf) == (200, 2)
+    assert mean_root == pytest.approx(forest_pay.where("split = 'train'").count(), rel=0.01)
+
+
+def test_adverts_are_scored_by_the_saved_models_that_exist(
+    spark, data_dir, model_dir, forest_pay, classified, output_dir
+):
+    scored = scoring.advert_model_scoring(
+        spark, data_dir, output_dir=output_dir, model_dir=model_dir
+    )
+    found = scored.join(queries.pay_range_parse_strict(spark, data_dir), "card_id").toPandas()
+    assert len(found) == read_table(spark, data_dir, "job_cards").count()
+    assert found[["predicted_city", "forest_low", *CATEGORY_FIELDS]].notna().all(axis=None)
+    assert found[["linear_pay", "demand_level"]].isna().all(axis=None)
+    assert found.forest_pay.corr(found.salary_lower + found.salary_high) > 0.2
+    alike = found.merge(with_listings(spark, data_dir, forest_pay), on=list(CATEGORY_FIELDS))
+    assert len(alike) and (alike.forest_pay == alike.predicted).all()
+    figures = report(output_dir, "advert_model_scoring")
+    assert figures["failed"].keys() == {"pay_linear_model", "hiring_intensity_model"}
+    assert figures["pay_test_figures"]["pay_forest_model"]["r2"] > 0.15
+
+
+def test_scoring_trains_all_four_models_if_none_are_given(spark, tmp_path):
+    listings = [
+        {"listing_id": n, "salary_lower": 8, "salary_high": 12, "city": "甲"} for n in range(8)
+    ]
+    write_table(tmp_path, "job_listings", listings)
+    scored = scoring.advert_model_scoring(spark, write_table(tmp_path, "job_cards", [(1,)]))
+    pay = (10.0, 5, 15)
+    assert rows(scored) == [(1, *["未知"] * 5, "甲", (("甲", 100.0),), *pay, *pay, 8.0, 0.0, "低")]
+
+
+def test_any_number_of_cities_is_labelled_through_a_table(spark, tmp_path, output_dir):
+    listings = [{"listing_id": n, "city": f"c{min(n, 10_000)}"} for n in range(10_050)]
+    root = write_table(tmp_path, "job_listings", listings)
+    classified = models.city_classifier(spark, root, output_dir=output_dir)
+    assert rows(classified.where("listing_id = 0").select("predicted_city")) == [("c10000",)]
+
+
+def test_city_tree_beats_the_commonest_city_and_reloads(spark, data_dir, classified, model_dir):
     found = with_listings(spark, data_dir, classified)
     test = found[found.split == "test"]
     guessing = test.city.value_counts(normalize=True).max()
@@ -56,7 +114,7 @@ def test_city_tree_beats_the_commonest_city_and_reloads(spark, data_dir, output_
         assert top3[0]["pct"] >= top3[1]["pct"] >= top3[2]["pct"]
 
     listings = read_table(spark, data_dir, "job_listings").where(F.isnotnull("city"))
-    again = models.predict_city(listings, f"{output_dir}/city_classifier").orderBy("listing_id")
+    again = models.predict_city(listings, f"{model_dir}/city_classifier").orderBy("listing_id")
     assert list(again.toPandas().predicted_city) == list(found.predicted_city)
 
 

@@ -153,6 +153,7 @@ def test_split_is_right_to_one_row_in_every_stratum(skewed, share):
 @pytest.mark.parametrize(("cell_rows", "block_rows"), [(12, 4096), (1000, 64)])
 def test_neighbours_equal_brute_force(spark, monkeypatch, cell_rows, block_rows):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(neighbours, "FAN_OUT", 5)
     chance = np.random.default_rng(5)
     # A coarse grid makes ties common, and a third of the points are copies of one.
     targets = chance.integers(0, 6, (300, 3)).astype(float)

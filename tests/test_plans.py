@@ -62,3 +62,8 @@ def test_filters_reach_the_scan(plan_of, name, pushed):
 )
 def test_row_by_row_work_needs_no_shuffle_and_no_python(plan_of, name):
     assert not re.search("Exchange|Python", plan_of(name))
+
+
+def test_percentiles_are_sketched_at_the_full_width_of_the_scan(plan_of):
+    plan = plan_of("credit_quantiles_approx")
+    assert "Coalesce" not in plan and "partial_kll_sketch_agg" in plan
