@@ -11,11 +11,13 @@ from tallyloom.sources.tables import read_table
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every word of a data root's documents or, if it has none, of its plain text files."""
+    """Count every word of a data root's documents, or of a folder of plain text files."""
     try:
         texts = read_table(spark, data_dir, "documents")
     except FileNotFoundError:
-        filesystem.require(spark, [data_dir])
+        tables = filesystem.join(data_dir, "*.{parquet,csv}")
+        if filesystem.glob(spark, tables) or not filesystem.exists(spark, data_dir):
+            raise
         texts = spark.read.text(data_dir).withColumnRenamed("value", "text")
     return words.count_words(texts, "text")
 

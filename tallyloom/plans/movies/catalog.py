@@ -1,5 +1,6 @@
 """The movie catalog: parsing, alphabetical index, search and lookup."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -82,7 +83,9 @@ def movie_entries(by_movie: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def look_up_movie(movies: DataFrame, ratings: DataFrame, movie_id: int) -> DataFrame:
-    """The entry of one movie; no row if nobody rated it."""
-    own = ratings.where(F.col("movie_id") == movie_id)
-    return movie_entries(rating_totals(own, "movie_id"), movies)
+def look_up_movies(movies: DataFrame, ratings: DataFrame, movie_ids: Sequence[int]) -> DataFrame:
+    """The entries of the given movies, as far as anybody rated them; both scans skip the others."""
+    is_wanted = F.col("movie_id").isin(*movie_ids)
+    by_movie = rating_totals(ratings.where(is_wanted), "movie_id")
+    entries = movie_entries(by_movie, movies.where(is_wanted))
+    return entries.withColumnRenamed("genres", "genre_list")

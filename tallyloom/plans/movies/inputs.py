@@ -13,6 +13,7 @@ from tallyloom.functions.text import or_empty
 from tallyloom.sources import filesystem
 from tallyloom.sources.files import read_fields
 from tallyloom.sources.tables import in_database, read_tables, table_schema
+from tallyloom.sources.workspace import materialize
 
 SEPARATOR = "::"
 ENCODING = "ISO-8859-1"
@@ -28,11 +29,12 @@ class MovieTables(NamedTuple):
 
 @dataclass(frozen=True)
 class RatingFile:
-    """A delimited file: the table it holds, and how many fields a complete line has."""
+    """A delimited file: its table, how many fields a complete line has, and its id if any."""
 
     table: str
     file_name: str
     min_fields: int
+    key: str | None = None
 
     def path(self, data_dir: str) -> str:
         """Where the file lies under a data root."""
@@ -50,6 +52,12 @@ class RatingFile:
         is_valid = reduce(operator.and_, numbers, F.size("fields") >= self.min_fields)
         return lines.withColumns(values).withColumn("is_valid", is_valid)
 
+    def records(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The lines that aren't blank, with ``has_id`` false for those whose id can't be read."""
+        is_blank = F.array_join("fields", SEPARATOR).rlike(r"\A\s*\z")
+        lines = self.parse(spark, data_dir).where(~is_blank).drop("fields", "is_valid")
+        return lines.withColumn("has_id", F.isnotnull(self.key) if self.key else F.lit(True))
+
     def valid_rows(self, parsed: DataFrame, strict: bool = False) -> DataFrame:
         """The table made of the valid lines. If ``strict``, an invalid line raises an error."""
         keep = F.col("is_valid")
@@ -68,8 +76,8 @@ class RatingFile:
 
 
 RATING_FILES = (
-    RatingFile("movies", "movies.dat", min_fields=3),
-    RatingFile("viewers", "users.dat", min_fields=4),
+    RatingFile("movies", "movies.dat", min_fields=3, key="movie_id"),
+    RatingFile("viewers", "users.dat", min_fields=4, key="user_id"),
     RatingFile("movie_ratings", "ratings.dat", min_fields=4),
 )
 
@@ -82,18 +90,37 @@ def require_rating_files(spark: SparkSession, data_dir: str) -> None:
 def read_movie_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read tables from a data root's delimited files, or as usual if it has none of those.
 
-    Every line of a file becomes a row here; fields that can't be read are null.
+    Blank lines are skipped, and so are movies and viewers without an id. In all other lines,
+    fields that can't be read are null.
     """
-    files = {file.table: file for file in RATING_FILES}
-    if in_database(data_dir) or not filesystem.glob(spark, filesystem.join(data_dir, "*.dat")):
+    if not _has_rating_files(spark, data_dir):
         return read_tables(spark, data_dir, *names)
+    files = {file.table: file for file in RATING_FILES}
     filesystem.require(spark, [files[name].path(data_dir) for name in names])
-    return [files[name].parse(spark, data_dir).drop("fields", "is_valid") for name in names]
+    return [files[name].records(spark, data_dir).where("has_id").drop("has_id") for name in names]
+
+
+def lines_without_id(spark: SparkSession, data_dir: str) -> dict[str, int]:
+    """How many movies and viewers :func:`read_movie_tables` rejects from delimited files."""
+    files = RATING_FILES if _has_rating_files(spark, data_dir) else ()
+    return {
+        file.table: file.records(spark, data_dir).where(~F.col("has_id")).count()
+        for file in files
+        if file.key
+    }
 
 
 def load_movie_tables(spark: SparkSession, data_dir: str) -> MovieTables:
-    """All three tables of a data root."""
-    return MovieTables(*read_movie_tables(spark, data_dir, "movies", "viewers", "movie_ratings"))
+    """All three tables of a data root, for several passes; delimited files are parsed once."""
+    tables = read_movie_tables(spark, data_dir, "movies", "viewers", "movie_ratings")
+    if _has_rating_files(spark, data_dir):
+        tables = map(materialize, tables)
+    return MovieTables(*tables)
+
+
+def _has_rating_files(spark: SparkSession, data_dir: str) -> bool:
+    pattern = filesystem.join(data_dir, "*.dat")
+    return not in_database(data_dir) and bool(filesystem.glob(spark, pattern))
 
 
 def _typed(field: Column, data_type: DataType) -> Column:

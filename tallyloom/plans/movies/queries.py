@@ -1,5 +1,7 @@
 """Movie queries over a data root."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.counting import value_shares
@@ -47,10 +49,12 @@ def movie_catalog_search(
     return catalog.search_catalog(movies, ratings, search, page, page_size)
 
 
-def movie_detail(spark: SparkSession, data_dir: str, *, movie_id: int) -> DataFrame:
-    """Look up one rated movie by its id."""
+def movie_detail(
+    spark: SparkSession, data_dir: str, *, movie_ids: Sequence[int] = (0, 1, 7, 50)
+) -> DataFrame:
+    """Look up rated movies by their ids, also those that the catalog lacks."""
     movies, ratings = read_movie_tables(spark, data_dir, "movies", "movie_ratings")
-    return catalog.look_up_movie(movies, ratings, movie_id)
+    return catalog.look_up_movies(movies, ratings, movie_ids)
 
 
 def movie_rating_stats(

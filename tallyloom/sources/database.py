@@ -1,9 +1,11 @@
 """Relational databases, reached through JDBC."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import is_finite
@@ -50,9 +52,22 @@ class Database:
             return cls.at(spark, url)
         return cls.in_process(spark) if runs_in_one_process(spark) else None
 
+    @classmethod
+    def required(cls, spark: SparkSession, url: str | None = None) -> "Database":
+        """Like :meth:`for_output`, for a job that can't do without a database."""
+        database = cls.for_output(spark, url)
+        if database is None:
+            raise RuntimeError(f"Executors can't reach an in-process database; set {URL_SETTING}")
+        return database
+
+    @property
+    def vendor(self) -> str:
+        """The kind of database, as its URL names it."""
+        return self.url.split(":")[1]
+
     def quote(self, column: str) -> str:
         """A column name as this database's SQL must spell it."""
-        mark = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+        mark = "`" if self.vendor in ("mysql", "mariadb") else '"'
         return mark + column.replace(mark, mark * 2) + mark
 
     def write(self, frame: DataFrame, table: str, column_types: str | None = None) -> None:
@@ -62,11 +77,36 @@ class Database:
         """
         doubles = [name for name, kind in frame.dtypes if kind == "double"]
         frame = frame.withColumns({name: F.when(is_finite(name), F.col(name)) for name in doubles})
-        options = {"numPartitions": self.max_connections, "batchsize": self.batch_size}
-        if column_types:
-            options["createTableColumnTypes"] = column_types
-        writer = frame.write.format("jdbc").options(url=self.url, dbtable=table, **options)
-        writer.options(**self.properties).mode("overwrite").save()
+        types = {"createTableColumnTypes": column_types} if column_types else {}
+        self._writer(frame, table).options(**types).mode("overwrite").save()
+
+    def append(self, frame: DataFrame, table: str) -> None:
+        """Add rows to an existing table."""
+        texts = [f.name for f in frame.schema if f.nullable and f.dataType.typeName() == "string"]
+        if self.vendor != "derby" or not texts:
+            self._writer(frame, table).mode("append").save()
+            return
+        # Derby refuses the nulls that Spark sends for text, so each row omits its null columns.
+        nulls = F.concat_ws(",", *[F.when(F.isnull(name), name) for name in texts])
+        for (omitted,) in frame.select(nulls).distinct().collect():
+            alike = frame.where(nulls == omitted).drop(*omitted.split(","))
+            self._writer(alike, table).mode("append").save()
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements that return no rows, such as the definition of a table."""
+        with closing(self._connect(spark)) as connection:
+            for sql in statements:
+                with closing(connection.createStatement()) as statement:
+                    statement.executeUpdate(sql)
+
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        """Whether the table can be queried."""
+        with closing(self._connect(spark)) as connection:
+            try:
+                connection.createStatement().executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            except Py4JJavaError:
+                return False
+        return True
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table, over several connections if a numeric column is given to split it by."""
@@ -89,6 +129,18 @@ class Database:
         """Have the database run a query, and fetch only its result."""
         return self._reader(spark).option("query", sql).load()
 
+    def _connect(self, spark: SparkSession):
+        """A connection made by Spark's own JDBC source, which finds the session's drivers."""
+        sql = spark._jvm.org.apache.spark.sql
+        properties = spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
+        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, "none", properties)
+        return sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+
+    def _writer(self, frame: DataFrame, table: str) -> DataFrameWriter:
+        options = {"numPartitions": self.max_connections, "batchsize": self.batch_size}
+        writer = frame.write.format("jdbc").options(url=self.url, dbtable=table, **options)
+        return writer.options(**self.properties)
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         reader = spark.read.format("jdbc").options(url=self.url, preferTimestampNTZ=True)
         return reader.options(**self.properties)

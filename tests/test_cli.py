@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tallyloom import cli
-from tests.support import rows
+from tests.support import rows, write_table
 
 
 def test_options_follow_the_signature_of_the_job():
@@ -16,8 +16,9 @@ def test_options_follow_the_signature_of_the_job():
     assert parse(["credit_grid_search", "d", "--grid", '{"depth": [2]}']).grid == {"depth": [2]}
     assert parse(["market_refresh_stream", "d", "--tracked", "a", "b"]).tracked == ["a", "b"]
     assert parse(["movie_reports_publish", "d", "--skip-database"]).skip_database
+    assert parse(["movie_detail", "d", "--movie-ids", "3", "4"]).movie_ids == [3, 4]
     with pytest.raises(SystemExit):
-        parse(["movie_detail", "d"])
+        parse(["listing_company_repair", "d"])
 
 
 def test_every_command_is_documented():
@@ -32,3 +33,8 @@ def test_a_command_saves_its_result(spark, tmp_path, output_dir):
     (tmp_path / "texts" / "two.txt").write_bytes(b"be")
     cli.main(["word_count", str(tmp_path / "texts"), "--save", output_dir])
     assert rows(spark.read.parquet(output_dir)) == [("be", 2), ("not", 1), ("or", 1), ("to", 2)]
+
+
+def test_other_tables_are_not_taken_for_plain_text(tmp_path):
+    with pytest.raises(FileNotFoundError, match="documents"):
+        cli.main(["word_count", write_table(tmp_path, "movies", [(1, "A title")])])

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from tallyloom.plans.movies import jobs, queries
 from tallyloom.sources.database import Database
+from tallyloom.sources.workspace import materialize
 from tests.support import json_lines, report, rows, run_sql, write_table
 
 # Made up for the tests; some lines are cut short or malformed on purpose.
@@ -58,9 +59,59 @@ def test_audience_tasks_overwrite_their_tables_unless_switched_off(spark, files_
     assert rows(database.read(spark, "romance_female_top10")) == [(0,)]
 
     jobs.movie_audience_tasks(spark, files_dir, output_dir=output_dir, database_url=database.url)
-    assert rows(database.read(spark, "romance_female_top10")) == [(1, 3, 66.67, 4.0, 1)]
-    counts = report(output_dir, "movie_audience_tasks")["input_rows"]
-    assert counts == {"movies": 5, "viewers": 3, "ratings": 6}
+    romance = (1, 'Été "1" (1995)', "Romance|Drama", 3, 2, 66.67, 4.0, 1)
+    assert rows(database.read(spark, "romance_female_top10")) == [romance]
+    assert rows(spark.read.parquet(f"{output_dir}/romance_female_top10")) == [romance]
+    figures = report(output_dir, "movie_audience_tasks")
+    assert figures["input_rows"] == {"movies": 3, "viewers": 3, "ratings": 6}
+    assert figures["lines_without_id"] == {"movies": 1, "viewers": 0}
+    assert figures["written_to"] == {"folders": True, "database": True}
+
+
+def test_blank_lines_are_no_records(spark, tmp_path):
+    lines = {"movies.dat": "1::A::Drama", "users.dat": "1::F::18::4", "ratings.dat": "1::1::5::9"}
+    for name, line in lines.items():
+        (tmp_path / name).write_text(f"\n{line}\n \t\n")
+    assert rows(queries.movie_table_totals(spark, str(tmp_path))) == [(1, 1, 1)]
+    assert rows(queries.rating_distribution(spark, str(tmp_path))) == [(5.0, 1, 100.0)]
+
+
+def test_a_long_demographic_profile_is_delivered_whole(spark, tmp_path, output_dir):
+    write_table(tmp_path, "movies", [])
+    write_table(tmp_path, "viewers", [(age, "FM"[age % 2], age) for age in range(60)])
+    root = write_table(tmp_path, "movie_ratings", [(age, 1, 3.0) for age in range(60)])
+    jobs.movie_reports_publish(spark, root, output_dir=output_dir, skip_database=True)
+    stored = report(output_dir, "movie_reports_publish")["demographic_rating_profile"]
+    assert spark.read.parquet(stored).count() == 62
+
+
+def test_report_database_rejects_what_does_not_fit_and_keeps_its_keys(spark, tmp_path, output_dir):
+    genres = "Drama|Drama |drama|" + "😀" * 50 + "|" + "g" * 51
+    write_table(tmp_path, "movies", [(1, "😀" * 300, None), (2, None, genres), (3, "Huge", None)])
+    write_table(tmp_path, "viewers", [(1, "F", 18)])
+    ratings = [(1, 1, 4.0), (1, 2, 3.5), (2, 3, 100.0), (2, 3, None)] * 50
+    root = write_table(tmp_path, "movie_ratings", ratings)
+    database = Database.in_process(spark, "keyed_reports")
+    first, second = [
+        jobs.movie_report_database(spark, root, output_dir=output_dir, database_url=database.url)
+        for _ in range(2)
+    ]
+    assert rows(first) == rows(second)
+    assert rows(second.where("status = 'rejected'").select("report", "item")) == [
+        ("genre_stats", "g" * 51),
+        ("movie_stats", "2"),
+        ("movie_stats", "3"),
+        ("rating_distribution", None),
+        ("rating_distribution", "3.5"),
+    ]
+    of_women = database.read(spark, "report_female_18_24_top10")
+    assert rows(of_women.select("title", "genres")) == [(None, genres), ("😀" * 255, None)]
+    assert dict(of_women.dtypes)["avg_rating"] == "decimal(5,3)"
+    counts = report(output_dir, "movie_report_database")["rows"]
+    assert counts["genre_stats"] == {"stored": 4, "rejected": 1}
+    again = materialize(database.read(spark, "report_genre_stats"))
+    with pytest.raises(Exception, match="duplicate key"):
+        database.append(again, "report_genre_stats")
 
 
 def test_reports_reach_folders_and_tables(spark, files_dir, output_dir):
@@ -102,7 +153,8 @@ def test_search_sorts_either_way_and_looks_movies_up(spark, tmp_path):
     for sort_by, second in [("n", (2, "Loved", 1, 5.0)), ("avg_rating", (1, "Often", 2, 3.5))]:
         page = queries.movie_catalog_search(spark, root, sort_by=sort_by, **anything)
         assert rows(page) == [(2, *second, 2, 2)]
-    assert rows(queries.movie_detail(spark, root, movie_id=1)) == [(1, "Often", ("Drama",), 3.5, 2)]
+    details = queries.movie_detail(spark, root, movie_ids=[1, 1, 3])
+    assert rows(details) == [(1, "Often", ("Drama",), 3.5, 2)]
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
