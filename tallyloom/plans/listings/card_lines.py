@@ -8,20 +8,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import once_per_row
-from tallyloom.functions.labels import first_rule
+from tallyloom.functions.labels import first_case, first_rule
 from tallyloom.functions.text import any_word, filled_or, is_filled, or_empty, whole
-from tallyloom.operators.ranking import first_per_group
+from tallyloom.operators.joins import lookup
 from tallyloom.operators.sizing import spread_if_small
-from tallyloom.plans.listings.cards import HEADCOUNT, job_area
+from tallyloom.plans.listings.cards import COLUMN_WIDTHS, HEADCOUNT, job_area
 from tallyloom.plans.listings.pay import DASH, STRICT_RULES, with_pay_range
 from tallyloom.plans.listings.vocabulary import (
     ALL_BENEFIT_WORDS,
+    ALL_STOP_WORDS,
     INDUSTRY_BY_WORDING,
     NEGOTIABLE,
     STANDARD_LABELS,
 )
+from tallyloom.sources.database import fit_to_widths
+from tallyloom.sources.workspace import materialize
 
 MIN_LINES = 5
+OUTCOMES = ("too_short", "no_title", "no_company", "duplicate", "kept")
 
 # What the lines of each role look like.
 _RECRUITER = "女士|先生|HR|招聘|沟通"
@@ -33,28 +37,42 @@ _ROLES = (
     ("com_size", whole(f"{HEADCOUNT}|20人以下")),
 )
 
+_PUBLIC_BODY, _PUBLIC_SECTOR = "事业单位|政府机关", "科研/事业单位"
+_OWNERSHIP = whole(f"民营|私企|国企|国有|央企|合资|外资|外商|欧美|上市公司|其它|{_PUBLIC_BODY}")
+_BADGE = whole("最佳雇主|优选雇主|[A-D]轮|天使轮|已上市|未融资|不需要融资|[0-9,.]+")
+_ACTIVITY = "回复|活跃|投递|关注|收藏|查看"
+_JOB_TITLE = "经理|总监|主管|专员"
+_BUSINESS_TERM = r"会计|财务|审计|税务|\A(?:经营|销售|基金|员工|业务|客户|产品|项目|互联网|O2O)"
+_NAME_END = r"(?:[(（].*[)）])?\s*\z"
+
 # Roles of the remaining lines. What fits none of them is a tag or names the industry.
 _FURTHER_ROLES = (
-    ("ownership", whole("民营|私企|国企|国有|央企|合资|外资|外商|欧美|上市公司|其它|事业单位|政府机关")),
-    ("badge", whole("最佳雇主|优选雇主|[A-D]轮|天使轮|已上市|未融资|不需要融资|[0-9,.]+")),
-    ("badge", "回复|活跃|投递|关注|收藏|查看"),
-    ("requirement", whole(r"[-\p{Nd} 一十]+年 ?(?:经验|以上|以内)?|中技")),
+    ("ownership", _OWNERSHIP),
+    ("badge", f"{_BADGE}|{_ACTIVITY}"),
+    ("requirement", whole(r"[-\p{Nd} 一十]+年 ?(?:经验|以上|以内)?|中技|无经验")),
     ("loose_pay", whole(rf"\p{{Nd}}(?:[\p{{Nd}}. 万千元Kk]|{DASH})+(?:以上)?|{NEGOTIABLE}")),
-    ("company", r"..(?:公司|集团|工作室|事务所|研究院|研究所|银行|医院|大学|学院|中心|厂)(?:[(（].*[)）])?\z"),
+    ("company", f"..(?:公司|集团|工作室|事务所){_NAME_END}"),
 )
+# Endings of institutions' names, which tags and industries have too.
+_INSTITUTION = f"..(?:研究院|研究所|银行|医院|大学|学院|中心|厂){_NAME_END}"
 
-# Short lines, skills, business terms and benefits, which are never taken for a company's name.
+# Skills, lists, business terms and benefits, which are never taken for a company's name.
 _NOT_A_NAME = "|".join(
     [
-        whole(r".{0,5}|\p{ASCII}+"),
-        "/|会计|财务|审计|税务",
-        r"\A(?:经营|销售|基金|员工|业务|客户|产品|项目|互联网|O2O)",
+        whole(rf"\p{{ASCII}}+|{any_word(ALL_STOP_WORDS)}"),
+        f"/|{_BUSINESS_TERM}|{_JOB_TITLE}",
+        r"(?:补贴|津贴|补助|报销|积分|基金|礼包|礼金|福利|双休|假|奖|券|卡|分析|运营|建模)\z",
         any_word(ALL_BENEFIT_WORDS),
     ]
 )
 
 
-def with_line_roles(cards: DataFrame) -> DataFrame:
+def is_complete() -> Column:
+    """Whether a card has enough lines not to be cut off."""
+    return F.size("card_lines") >= MIN_LINES
+
+
+def with_line_roles(cards: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """Add the title, pay, place, education, experience and size lines of each complete card.
 
     ``lines`` keeps the lines that count, each with its ``text`` and its ``role`` or null.
@@ -73,7 +91,7 @@ def with_line_roles(cards: DataFrame) -> DataFrame:
     first_pay = F.array_position(F.transform("_body", is_pay), True)
     pay_text = F.when(F.array_contains("_body", NEGOTIABLE), NEGOTIABLE).otherwise(_last("pay"))
     return (
-        spread_if_small(cards.where(F.size("card_lines") >= MIN_LINES))
+        spread_if_small(cards.where(F.size("card_lines") >= min_lines))
         .withColumn("_body", F.filter("card_lines", counts))
         .withColumn("_first_pay", once_per_row(first_pay))
         .withColumn("lines", F.transform("_body", with_role))
@@ -95,12 +113,63 @@ def with_standard_labels(with_roles: DataFrame) -> DataFrame:
     return joined.withColumns(labels).drop("_everything")
 
 
+def with_industry_label(with_roles: DataFrame) -> DataFrame:
+    """Add ``com_type``: the public sector if the last ownership line says so, else by wording."""
+    ownerships = F.filter(F.col("lines")["text"], lambda text: text.rlike(_OWNERSHIP))
+    is_public = F.try_element_at(ownerships, F.lit(-1)).rlike(whole(_PUBLIC_BODY))
+    by_wording = first_rule("_everything", INDUSTRY_BY_WORDING)
+    return (
+        with_roles.withColumn("_everything", F.array_join("card_lines", " "))
+        .withColumn("com_type", F.when(is_public, _PUBLIC_SECTOR).otherwise(or_empty(by_wording)))
+        .drop("_everything")
+    )
+
+
+def with_company_by_length(with_roles: DataFrame) -> DataFrame:
+    """Add ``com_name`` and ``tags`` by the length and order of the lines that have no role.
+
+    This suits boards that list the company before the tags and don't spell out legal forms. The
+    first long line is the company, unless it is a business term and a later line can replace it.
+    """
+
+    def is_leftover(line: Column) -> Column:
+        noise = "|".join([_JOB_TITLE, _ACTIVITY, _BADGE, _OWNERSHIP])
+        return line["role"].isNull() & ~line["text"].rlike(noise)
+
+    def is_candidate(text: Column) -> Column:
+        return (F.length(text) > 5) & ~text.rlike("·|" + whole("[A-Za-z0-9 ]+"))
+
+    def is_suspect(text: Column) -> Column:
+        return (F.length(text) < 15) & text.rlike(_BUSINESS_TERM)
+
+    def can_replace(text: Column) -> Column:
+        return is_candidate(text) & ~is_suspect(text) & F.length(text).between(8, 29)
+
+    def places(holds) -> Column:
+        return F.transform("_leftovers", lambda text, place: F.when(holds(text), place))
+
+    def is_tag(text: Column, place: Column) -> Column:
+        return (F.length(text) < 30) & ~place.eqNullSafe(first) & ~place.eqNullSafe(chosen)
+
+    first, chosen = F.col("_first"), F.col("_chosen")
+    replacement = F.when(is_suspect(F.get("_leftovers", first)), F.array_max(places(can_replace)))
+    return (
+        with_roles.withColumn("_leftovers", F.filter("lines", is_leftover)["text"])
+        .withColumn("_first", once_per_row(F.array_min(places(is_candidate))))
+        .withColumn("_chosen", once_per_row(F.coalesce(replacement, first)))
+        .withColumn("com_name", or_empty(F.get("_leftovers", chosen)))
+        .withColumn("tags", F.filter("_leftovers", is_tag))
+        .drop("_leftovers", "_first", "_chosen")
+    )
+
+
 def with_company(with_roles: DataFrame) -> DataFrame:
     """Add ``com_name``, ``com_type`` and ``job_benefits`` from the lines that have no role yet.
 
     The company is the last line that ends in a legal form. Failing that, it is the line just
-    before ownership and size, if that can be a name. Free lines before the company are tags,
-    and those after it name the industry. ``com_name`` is null if no line qualifies.
+    before ownership and size, if that can be a name, and only then the first that ends like the
+    name of an institution and doesn't follow those details. Free lines before the company are
+    tags, and those after it name the industry. ``com_name`` is null if no line qualifies.
     """
 
     def refined(line: Column) -> Column:
@@ -119,8 +188,20 @@ def with_company(with_roles: DataFrame) -> DataFrame:
     before_details = F.array_min(places_of("ownership", "com_size")) - 1
     neighbour = F.get("lines", F.col("_before_details"))
     can_be_name = (neighbour["role"] == "free") & ~neighbour["text"].rlike(_NOT_A_NAME)
+    institutions = F.transform(
+        "lines",
+        lambda line, place: F.when(
+            (line["role"] == "free")
+            & line["text"].rlike(_INSTITUTION)
+            & ~line["text"].contains("/")
+            & (place <= F.coalesce("_before_details", place)),
+            place,
+        ),
+    )
     company_place = F.coalesce(
-        F.array_max(places_of("company")), F.when(can_be_name, F.col("_before_details"))
+        F.array_max(places_of("company")),
+        F.when(can_be_name, F.col("_before_details")),
+        F.array_min(institutions),
     )
     company = F.col("_company_place")
     tags = free_lines(lambda place: company.isNull() | (place < company))
@@ -128,7 +209,7 @@ def with_company(with_roles: DataFrame) -> DataFrame:
     industries = [first_rule(clue, INDUSTRY_BY_WORDING) for clue in industry_clues]
     return (
         with_roles.withColumn("lines", F.transform("lines", refined))
-        .withColumn("_before_details", before_details)
+        .withColumn("_before_details", once_per_row(before_details))
         .withColumn("_company_place", once_per_row(company_place))
         .withColumn("com_name", F.get("lines", company)["text"])
         .withColumn("_industry", F.array_join(free_lines(lambda place: place > company), " "))
@@ -138,28 +219,44 @@ def with_company(with_roles: DataFrame) -> DataFrame:
     )
 
 
-def incoming_listings(cards: DataFrame) -> DataFrame:
-    """The first card of every job as a listing, with strictly read pay and 0 for unknown pay."""
-    parsed = with_company(with_line_roles(cards))
-    named = parsed.where(is_filled("job_name") & is_filled("com_name")).withColumn(
-        "pay_text", filled_or("pay_text", _last("loose_pay"))
-    )
-    first = first_per_group(with_standard_labels(named), ["job_name", "com_name"], ["card_id"])
-    return with_pay_range(first, "pay_text", STRICT_RULES).select(
+def parse_cards(cards: DataFrame, by_length: bool = False) -> DataFrame:
+    """Every card that has lines as a listing, with its ``line_count`` and one of the ``OUTCOMES``.
+
+    Pay is read strictly, and is 0 if unknown. Of the usable cards of a job, the first is kept.
+    ``by_length`` finds company, tags and industry by the simpler rules of length and wording.
+    """
+    with_roles = with_line_roles(cards, min_lines=0)
+    if by_length:
+        named = with_company_by_length(with_industry_label(with_roles))
+        named = named.withColumn("job_benefits", F.array_join("tags", "/"))
+    else:
+        loose_pay = filled_or("pay_text", _last("loose_pay"))
+        named = with_company(with_roles).withColumn("pay_text", loose_pay)
+    paid = with_pay_range(with_standard_labels(named), "pay_text", STRICT_RULES)
+    listings = paid.select(
         "card_id",
-        "job_name",
-        "com_name",
-        F.zeroifnull("salary_lower").alias("salary_lower"),
-        F.zeroifnull("salary_high").alias("salary_high"),
-        "education",
-        "work_year",
+        F.size("card_lines").alias("line_count"),
+        *[F.trim(name).alias(name) for name in ("job_name", "com_name")],
+        *[F.zeroifnull(name).alias(name) for name in ("salary_lower", "salary_high")],
+        *STANDARD_LABELS,
         "com_type",
-        "com_size",
         "job_benefits",
         "city",
         "district",
         job_area(F.col("district")),
     )
+    widths = {name: COLUMN_WIDTHS[name] for name in ("job_name", "com_name")}
+    return _with_outcome(materialize(fit_to_widths(listings, widths)))
+
+
+def _with_outcome(listings: DataFrame) -> DataFrame:
+    faults = [F.col("line_count") < MIN_LINES, ~is_filled("job_name"), ~is_filled("com_name")]
+    is_usable = first_case(zip(faults, OUTCOMES)).isNull()
+    job = F.struct("job_name", "com_name").alias("job")
+    firsts = listings.where(is_usable).groupBy(job).agg(F.min("card_id").alias("first_id"))
+    outcome = first_case(zip([*faults, F.col("card_id") > F.col("first_id")], OUTCOMES), "kept")
+    compared = lookup(listings.select("*", job), firsts, "job", "left")
+    return compared.select(*listings.columns, outcome.alias("outcome"))
 
 
 def _last(role: str) -> Column:

@@ -13,11 +13,19 @@ from tallyloom.sources.files import read_csv_by_name
 DIRECTORY_SCHEMA = "com_name string, com_type string, com_size string"
 
 
-def read_directory(spark: SparkSession, path: str) -> DataFrame:
-    """Read a company directory from CSV. Of a company's entries with a type, the last counts."""
-    entries = read_csv_by_name(spark, path, StructType.fromDDL(DIRECTORY_SCHEMA), multi_line=True)
+def read_directory(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read a company directory from CSV. Of a company's entries with a type, the last counts.
+
+    Files count in the order of their paths. ``multi_line`` allows line breaks inside quoted
+    values, at the price that one task must read a whole file.
+    """
+    schema = StructType.fromDDL(DIRECTORY_SCHEMA)
+    place = F.struct(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    )
     return (
-        entries.withColumn("line", F.monotonically_increasing_id())
+        read_csv_by_name(spark, path, schema, multi_line=multi_line)
+        .withColumn("line", place)
         .where(is_filled("com_name") & is_filled("com_type"))
         .groupBy("com_name")
         .agg(*[F.max_by(name, "line").alias(name) for name in ("com_type", "com_size")])
@@ -25,11 +33,15 @@ def read_directory(spark: SparkSession, path: str) -> DataFrame:
 
 
 def repair_company_types(
-    listings: DataFrame, directory: DataFrame, rules: Rules = vocabulary.INDUSTRY_BY_CLEAR_NAME
+    listings: DataFrame,
+    directory: DataFrame,
+    rules: Rules = vocabulary.INDUSTRY_BY_CLEAR_NAME,
+    size_rules: Rules = (),
 ) -> DataFrame:
     """Fill blank company types from the directory, else from the name, and add their ``origin``.
 
-    ``directory`` has one row per ``com_name``.
+    ``directory`` has one row per ``com_name``. Where the name gives the type, ``size_rules`` fill a
+    blank size from it too.
     """
     entries = directory.select(
         "com_name",
@@ -44,7 +56,12 @@ def repair_company_types(
         otherwise="unresolved",
     )
     com_type = F.coalesce(F.when(is_listed, F.col("listed_type")), "inferred", "com_type")
-    com_size = F.when(is_listed, F.col("listed_size")).otherwise(F.col("com_size"))
+    lacks_size = F.isnotnull("inferred") & ~is_filled("com_size")
+    com_size = F.coalesce(
+        F.when(is_listed, F.col("listed_size")),
+        F.when(lacks_size, first_rule("com_name", size_rules)),
+        "com_size",
+    )
     return (
         lookup(listings, entries, "com_name", "left")
         .withColumn("inferred", inferred)

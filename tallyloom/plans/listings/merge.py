@@ -20,11 +20,12 @@ def merge_listings(listings: DataFrame, incoming: DataFrame) -> DataFrame:
     by grouping first, so both joins are one to one however often a job is repeated. Jobs
     without a listing get ids that count on from the highest one in use.
     """
-    oldest = listings.groupBy(*JOB_KEY).agg(F.min("listing_id").alias("listing_id"))
-    matched = materialize(incoming.join(oldest, JOB_KEY, "left"))
+    ids = F.min("listing_id").alias("listing_id"), F.max("listing_id").alias("newest_id")
+    jobs = materialize(listings.groupBy(*JOB_KEY).agg(*ids).join(incoming, JOB_KEY, "full"))
+    matched = jobs.where(F.isnotnull("card_id")).drop("newest_id")
     known = _fill_gaps(listings, matched.where(F.isnotnull("listing_id")))
 
-    last_id = F.zeroifnull(listings.agg(F.max("listing_id")).scalar())
+    last_id = F.zeroifnull(jobs.agg(F.max("newest_id")).scalar())
     new = number_rows(matched.where(F.isnull("listing_id")), ["card_id"], "listing_id").withColumns(
         {
             "listing_id": F.col("listing_id") + last_id,
@@ -36,15 +37,15 @@ def merge_listings(listings: DataFrame, incoming: DataFrame) -> DataFrame:
     return known.unionByName(new)
 
 
-def merge_figures(merged: DataFrame) -> DataFrame:
-    """One row that counts updates, inserts and fills, with the coverage after the merge."""
+def merge_figures() -> list[Column]:
+    """Aggregates that count updates, inserts and fills, and give the coverage after the merge."""
     fills = [F.count_if(F.array_contains("filled", field)).alias(field) for field in FILLABLE]
-    return merged.agg(
+    return [
         F.count_if(F.col("outcome") == "updated").alias("updated"),
         F.count_if(F.col("outcome") == "inserted").alias("inserted"),
         F.struct(*fills).alias("fills"),
         fillable_coverage(),
-    )
+    ]
 
 
 def fillable_coverage() -> Column:

@@ -46,6 +46,18 @@ def card_label_standardise(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("card_id", *vocabulary.STANDARD_LABELS)
 
 
+def card_company_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the company and the tags apart among a card's lines, by their length and order."""
+    with_roles = card_lines.with_line_roles(read_table(spark, data_dir, "job_cards"))
+    return card_lines.with_company_by_length(with_roles).select("card_id", "com_name", "tags")
+
+
+def card_industry_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each card of lines a standard industry, from its ownership line or its whole text."""
+    with_roles = card_lines.with_line_roles(read_table(spark, data_dir, "job_cards"))
+    return card_lines.with_industry_label(with_roles).select("card_id", "com_type")
+
+
 def company_name_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the industry and size class of every company from its name alone."""
     return companies.infer_from_names(read_table(spark, data_dir, "job_listings"))
@@ -62,14 +74,10 @@ def experience_pay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pay_histogram(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    width: int = reports.PAY_BAND_WIDTH,
-    bands: int | None = None,
+    spark: SparkSession, data_dir: str, *, width: int = reports.PAY_BAND_WIDTH
 ) -> DataFrame:
     """The number of listings per pay band."""
-    return reports.pay_bands(read_table(spark, data_dir, "job_listings"), width, bands)
+    return reports.pay_bands(read_table(spark, data_dir, "job_listings"), width)
 
 
 def benefit_keywords_top(

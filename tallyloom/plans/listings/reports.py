@@ -90,17 +90,14 @@ def pay_by_experience(listings: DataFrame) -> DataFrame:
     )
 
 
-def pay_bands(
-    listings: DataFrame, width: int = PAY_BAND_WIDTH, bands: int | None = None
-) -> DataFrame:
-    """Listings per pay band from 0, empty bands included: ``bands`` of them, or all that occur."""
+def pay_bands(listings: DataFrame, width: int = PAY_BAND_WIDTH) -> DataFrame:
+    """Listings per pay band, from 0 to the highest that occurs and with empty bands included."""
     counts = materialize(
         listings.where(midpoint_pay() >= 0)
         .groupBy(F.floor(midpoint_pay() / width).alias("id"))
         .agg(F.count("*").alias("n"))
     )
-    if bands is None:
-        bands = counts.agg(F.zeroifnull(F.max("id") + 1)).first()[0]
+    bands = counts.agg(F.zeroifnull(F.max("id") + 1)).first()[0]
     start = F.col("id") * width
     every_band = listings.sparkSession.range(bands).join(counts, "id", "left")
     return every_band.select(
@@ -117,12 +114,17 @@ def field_quality(listings: DataFrame) -> DataFrame:
 
 def incomplete_listings(listings: DataFrame) -> DataFrame:
     """The id of every listing that lacks an essential field, with a flag for each gap."""
-    collected = _collected()
-    flags = F.array(*[F.when(~collected[field], flag) for field, flag in GAP_FLAGS.items()])
-    flagged = listings.select("listing_id", F.array_compact(flags).alias("flags"))
+    flagged = listings.select("listing_id", gap_flags().alias("flags"))
     return flagged.where(F.size("flags") > 0)
 
 
+def gap_flags(**collected: Column) -> Column:
+    """The flags of the essential fields that a listing lacks; ``collected`` overrides the tests."""
+    tests = _collected() | collected
+    flags = [F.when(~tests[field], flag) for field, flag in GAP_FLAGS.items()]
+    return F.array_compact(F.array(*flags))
+
+
 def job_counts(listings: DataFrame) -> DataFrame:
     """Listings per combination of city, industry and company size."""
     keys = [filled_or(name, UNKNOWN).alias(name) for name in DEMAND_DIMENSIONS]

@@ -7,8 +7,11 @@ never changed.
 
 from pyspark.sql import DataFrame
 
+from tallyloom.plans.listings.cards import COLUMN_WIDTHS
+from tallyloom.plans.listings.vocabulary import CATEGORY_FIELDS
+from tallyloom.sources.keyed_tables import KeyedTable
 from tallyloom.sources.snapshots import SnapshotTable
-from tallyloom.sources.tables import SCHEMAS, read_table
+from tallyloom.sources.tables import SCHEMAS, read_table, table_schema
 from tallyloom.sources.workspace import JobFolder
 
 NAME = "job_listings"
@@ -19,6 +22,16 @@ def listing_table(folder: JobFolder, *notes: str) -> SnapshotTable:
     return SnapshotTable(folder.spark, folder.path(NAME), ", ".join([SCHEMAS[NAME], *notes]))
 
 
+def database_table(name: str) -> KeyedTable:
+    """The listing table of a relational database, indexed by what the reports filter on."""
+    widths = COLUMN_WIDTHS | {"street": 100}
+    types = {column: f"varchar({width})" for column, width in widths.items()}
+    types["job_benefits"] = "text"
+    columns = {field.name: field.dataType.simpleString() for field in table_schema(NAME)} | types
+    indexes = ["salary_lower", "salary_high", *CATEGORY_FIELDS]
+    return KeyedTable(name, columns, "listing_id", indexes=indexes)
+
+
 def current_listings(folder: JobFolder, data_dir: str) -> DataFrame:
     """The maintained listings if there are any, else those of the data root."""
     table = listing_table(folder)

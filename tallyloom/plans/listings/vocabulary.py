@@ -46,7 +46,7 @@ STANDARD_LABELS = {
 
 # Industries, by the words of a card's industry line.
 INDUSTRY_BY_WORDING = (
-    ("互联网", "互联网|电商|网络科技|软件|IT|计算机|在线|游戏|社交|移动|云|大数据|智能.*科技"),
+    ("互联网", "互联网|电商|网络科技|软件|IT|计算机|在线|游戏|社交|移动|云|大数据|智能(?s:.*)科技"),
     ("医疗/医药", "医疗|医药|制药|生物|医院|健康"),
     ("金融", "金融|银行|证券|保险|基金|投资|信托|支付"),
     ("教育/科研", "教育|培训|院校|学术"),

@@ -6,6 +6,8 @@ import pytest
 
 from tallyloom.ml.encoding import CodeTables
 from tallyloom.plans.listings import companies, jobs, queries
+from tallyloom.session import changed_settings
+from tallyloom.sources.database import Database
 from tallyloom.sources.literals import small_table
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.workspace import JobFolder
@@ -111,6 +113,89 @@ def test_lines_become_listings(spark, tmp_path):
     ]
 
 
+def test_legal_forms_and_places_outrank_weak_endings(spark, tmp_path, output_dir):
+    start = ["分析师", "1-2万", "本科", "3-5年"]
+    lines = [
+        [*start, "甲乙船务有限公司", "民营", "投资银行"],
+        [*start, "数据中心", "丙丁跳动", "民营", "20-99人"],
+        [*start, "戊己跳动", "民营"],
+        [*start, "庚辛银行", "投资银行"],
+        [" 分析师 ", "面议", "", "", "戊己跳动 ", "民营"],
+        [*start, "咖啡积分", "民营", "投资银行"],
+        [" ", *start[1:], "甲乙船务有限公司"],
+        ["太短", "壬癸有限公司"],
+        [],
+        None,
+    ]
+    write_table(tmp_path, "job_listings", [])
+    cards = [{"card_id": n, "card_lines": card} for n, card in enumerate(lines)]
+    root = write_table(tmp_path, "job_cards", cards)
+    merged = jobs.card_lines_to_listings(spark, root, output_dir=output_dir)
+    names = ["甲乙船务有限公司", "丙丁跳动", "戊己跳动", "庚辛银行"]
+    assert rows(merged.select("card_id", "com_name")) == list(enumerate(names))
+
+    bare = ("NO_SALARY", "NO_EDU", "NO_WY")
+    assert rows(jobs.card_parse_audit(spark, root, output_dir=output_dir))[3:] == [
+        (3, 6, (), "kept"),
+        (4, 6, bare, "duplicate"),
+        (5, 7, ("NO_COMPANY",), "no_company"),
+        (6, 5, (), "no_title"),
+        (7, 2, bare, "too_short"),
+        (8, 0, ("NO_COMPANY", *bare), "too_short"),
+    ]
+    for job in ("card_lines_to_listings", "card_parse_audit"):
+        figures = report(output_dir, job)
+        assert list(figures["cards_per_outcome"].values()) == [2, 1, 1, 1, 4]
+        assert figures["cards_read"] == 9
+    assert figures["cards_with_issues"] == 4 and len(figures["fields"]) == 6
+    by_length = jobs.card_parse_audit(spark, root, by_length=True).where("outcome = 'kept'")
+    assert rows(by_length.select("card_id")) == [(0,)]
+
+
+def test_the_last_entry_of_a_split_directory_counts(spark, tmp_path):
+    header = "com_name,com_type,com_size\n"
+    (tmp_path / "1.csv").write_text(header + "".join(f"a,t{n},\nb,t{n},\n" for n in range(2_000)))
+    (tmp_path / "2.csv").write_text(header + "a,newest,\n")
+    tasks = spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "directory")
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        entries = rows(companies.read_directory(spark, str(tmp_path)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert entries == [("a", "newest", None), ("b", "t1999", None)]
+    jobs_run = map(tasks.getJobInfo, tasks.getJobIdsForGroup("directory"))
+    assert max(tasks.getStageInfo(stage).numTasks for job in jobs_run for stage in job.stageIds) > 5
+
+
+def test_names_alone_repair_types_and_blank_sizes(spark, tmp_path):
+    known = [("乙芯片（外资）", "", None), ("乙芯片（外资）", None, "7人"), ("丙（外资）", "金融", ""), ("丁", "", "")]
+    columns = ("listing_id", "com_name", "com_type", "com_size")
+    listings = [dict(zip(columns, (n, *row))) for n, row in enumerate(known)]
+    root = write_table(tmp_path, "job_listings", listings)
+    assert rows(jobs.listing_name_repair(spark, root)) == [
+        (0, "半导体/电子", "外资企业", "rule"),
+        (1, "半导体/电子", "7人", "rule"),
+        (2, "金融", "", "kept"),
+        (3, "", "", "unresolved"),
+    ]
+
+
+def test_database_load_replaces_rows_but_not_the_table(spark, root, output_dir):
+    database = Database.in_process(spark, "listings")
+    jobs.listing_database_load(spark, root, database_url=database.url)
+    database.execute(spark, 'CREATE INDEX by_street ON loaded_job_listings ("street")')
+    listing = {"listing_id": 1, "street": "😀" * 101, "job_benefits": "长" * 40_000, "city": "A "}
+    other = write_table(Path(root, "other"), "job_listings", [listing])
+    loaded = jobs.listing_database_load(
+        spark, other, output_dir=output_dir, database_url=database.url
+    )
+    stored = rows(loaded.select(*listing, "job_name", "salary_high"))
+    assert stored == [(1, "😀" * 100, "长" * 40_000, "A ", "", None)]
+    assert report(output_dir, "listing_database_load") == {"rows_loaded": 1}
+    indexes = """SELECT 1 AS one FROM sys.sysconglomerates JOIN sys.systables USING (tableid)
+                 WHERE isindex AND tablename = 'LOADED_JOB_LISTINGS'"""
+    assert database.query(spark, indexes).count() == 1 + 7 + 1
+
+
 def test_repair_takes_its_directory_and_rules(spark, root, directory, output_dir):
     write_table(Path(root), "job_listings", [{"listing_id": 1, "com_name": "某茶馆"}])
     repaired = jobs.listing_company_repair(
