@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import commonest
 from tallyloom.functions.numeric import percent, ratio, round_settled
-from tallyloom.functions.text import zero_padded
+from tallyloom.functions.text import or_empty, zero_padded
 from tallyloom.ml.metrics import roc_curve
 from tallyloom.operators.ranking import list_in_order, top_n, top_n_per_group
-from tallyloom.sources.literals import small_table, value_list
+from tallyloom.sources.literals import value_list
 from tallyloom.sources.workspace import materialize
 
 CLASSES = 102
@@ -66,19 +66,16 @@ def most_confused(pairs: DataFrame, predictions: DataFrame, n: int = 10) -> Data
     """
     genuine = F.min(F.when(is_correct(), F.col("image_id"))).over(Window.partitionBy("pred_label"))
     mistakes = pairs.withColumn("genuine_id", genuine).where(~is_correct())
-    top = top_n(mistakes, n, [F.desc("n"), "true_label", "pred_label"]).collect()
-    ids = {image_id for row in top for image_id in (row.image_id, row.genuine_id)} - {None}
-    examples = predictions.where(F.col("image_id").isin(*ids)).select("image_id", "image_path")
-    paths = dict(examples.collect())
-    return small_table(
-        pairs.sparkSession,
-        [
-            (position, true_label, pred_label, count, paths[image_id], paths.get(genuine_id, ""))
-            for true_label, pred_label, count, image_id, genuine_id, position in top
-        ],
-        """position int, true_label int, pred_label int, n bigint,
-        example_true_path string, example_pred_path string""",
-    )
+    top = top_n(mistakes, n, [F.desc("n"), "true_label", "pred_label"])
+    pair = ["position", "true_label", "pred_label", "n"]
+    sides = F.posexplode(F.array("image_id", "genuine_id")).alias("side", "image_id")
+    paths = predictions.select("image_id", "image_path")
+
+    def path(side: int) -> Column:
+        return or_empty(F.min(F.when(F.col("side") == side, F.col("image_path"))))
+
+    examples = paths.join(F.broadcast(top.select(*pair, sides)), "image_id").groupBy(*pair)
+    return examples.agg(path(0).alias("example_true_path"), path(1).alias("example_pred_path"))
 
 
 def class_metrics(pairs: DataFrame, names: DataFrame, classes: int = CLASSES) -> DataFrame:

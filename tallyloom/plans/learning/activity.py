@@ -11,6 +11,7 @@ from tallyloom.functions.text import duration_text
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ranking import top_n
 from tallyloom.sources.literals import value_list
+from tallyloom.sources.workspace import materialize
 
 LEARNER = "学员"
 REVIEW_DAYS = 7
@@ -30,20 +31,18 @@ def study_activity(
     """Every user's study measures, zero where nothing contributes.
 
     Logs are recent from ``recent_days`` before ``as_of``, by default the last day in the log.
-    They are first reduced to one row per user and day, so the calendar bounds each user's
-    window, however many logs the user has.
+    One pass reduces them to totals by user, day and subject. The windows see one row per user and
+    day, so the calendar bounds them, however many logs a user has.
     """
-    logs = logs.withColumn("day", F.col("create_time").cast("date"))
+    totals = {"logs": F.count("*"), "minutes": F.sum("duration"), "timed": F.count("duration")}
+    keys = ["creator", F.col("create_time").cast("date").alias("day"), "subject_id"]
+    logs = materialize(logs.groupBy(*keys).agg(*[totals[name].alias(name) for name in totals]))
     today = F.lit(as_of) if as_of else logs.agg(F.max("day")).scalar()
     in_day_order = Window.partitionBy("creator").orderBy("day")
     continues_streak = F.datediff("day", F.lag("day").over(in_day_order)).eqNullSafe(1)
     by_day = (
         logs.groupBy("creator", "day")
-        .agg(
-            F.count("*").alias("logs"),
-            F.sum("duration").alias("minutes"),
-            F.count("duration").alias("timed"),
-        )
+        .agg(*[F.sum(name).alias(name) for name in totals])
         .withColumn("is_recent", F.col("day") >= F.date_sub(today, recent_days))
         .withColumn("streak_start", F.when(~continues_streak, F.col("day")))
         .withColumn("streak", F.datediff("day", F.max("streak_start").over(in_day_order)) + 1)

@@ -5,8 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.concurrency import map_concurrently
+from tallyloom.plans.market.indicators import index_moves, sector_ranks
 from tallyloom.plans.market.overview import daily_overviews
-from tallyloom.plans.market.quotes import TRACKED_INDEXES, read_quotes
+from tallyloom.plans.market.quotes import (
+    EACH_DAY,
+    RIGHT_NOW,
+    TRACKED_INDEXES,
+    read_quotes,
+    symbol_names,
+    with_names,
+)
 from tallyloom.session import shuffle_partitions
 from tallyloom.sources.files import JSON_WITH_NULLS, write_partitioned
 from tallyloom.sources.workspace import JobFolder, materialize
@@ -30,3 +39,22 @@ def market_overview_document(
         keep_others=True,
     )
     return overviews
+
+
+def market_symbol_names(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    tracked: Sequence[str] = TRACKED_INDEXES,
+) -> DataFrame:
+    """Find every symbol's current name, and store the indexes and sector ranks with names."""
+    quotes = read_quotes(spark, data_dir)
+    folder = JobFolder(spark, "market_symbol_names", output_dir)
+    names = folder.store("symbol_names", symbol_names(quotes))
+    named = {
+        "named_indexes": with_names(index_moves(quotes, RIGHT_NOW, tracked), names, "index"),
+        "named_sector_ranks": with_names(sector_ranks(quotes, EACH_DAY), names, "sector"),
+    }
+    map_concurrently(spark, lambda table: folder.store(table, named[table]), named)
+    return names

@@ -11,6 +11,9 @@ from tallyloom.plans.market import indicators
 from tallyloom.plans.market.quotes import EACH_DAY, TRACKED_INDEXES, deciding_quotes
 from tallyloom.sources.workspace import materialize, materialize_all
 
+# A day may lack its breadth, and Arrow then needs the fields to be nullable too.
+_BREADTH = f"struct<{', '.join(f'{name} bigint' for name in indicators.BREADTH_COUNTS)}>"
+
 
 def daily_overviews(quotes: DataFrame, tracked: Sequence[str] = TRACKED_INDEXES) -> DataFrame:
     """One row per day with its indexes, sectors, breadth and anomalies, from one pass over quotes.
@@ -43,7 +46,7 @@ def daily_overviews(quotes: DataFrame, tracked: Sequence[str] = TRACKED_INDEXES)
     return by_day.agg(
         listed("index").alias("indices"),
         listed("sector", F.col("sector.side") == "bottom").alias("sectors"),
-        F.max("breadth").alias("breadth"),
+        F.max("breadth").cast(_BREADTH).alias("breadth"),
         listed("anomaly").alias("anomalies"),
         F.count_if(F.col("anomaly.alert_level") == indicators.ALERT).alias("alert_count"),
         F.count_if(F.col("anomaly.alert_level") == indicators.WARNING).alias("warning_count"),

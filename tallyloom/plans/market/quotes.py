@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import ColumnOrName, as_column, percent, plain_decimal
+from tallyloom.functions.text import is_filled
 from tallyloom.sources.tables import read_table
 
 TRACKED_INDEXES = ("idx01", "idx02", "idx03", "idx04", "idx05")
@@ -37,6 +38,25 @@ def last_quotes(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return last.select(*group, "last.*")
 
 
+def symbol_names(quotes: DataFrame) -> DataFrame:
+    """Each symbol's latest name and when it was quoted; one never named goes by the symbol."""
+    named = F.when(is_filled("symbol_name"), F.struct(quote_order().alias("order"), "symbol_name"))
+    latest = quotes.groupBy("kind", "symbol").agg(F.max(named).alias("latest"))
+    return latest.select(
+        "kind",
+        "symbol",
+        F.coalesce("latest.symbol_name", "symbol").alias("symbol_name"),
+        F.col("latest.order.quoted_at").alias("named_at"),
+    )
+
+
+def with_names(figures: DataFrame, names: DataFrame, kind: str) -> DataFrame:
+    """Add ``symbol_name`` to figures about symbols of one kind, keeping every row once."""
+    own = names.where(F.col("kind") == kind).select("symbol", "symbol_name")
+    name = F.coalesce("symbol_name", "symbol").alias("symbol_name")
+    return figures.join(own, "symbol", "left").select(*figures.columns, name)
+
+
 def deciding_quotes(quotes: DataFrame, period: Sequence[str]) -> DataFrame:
     """The few quotes of a period from which every indicator comes out as from all of them.
 

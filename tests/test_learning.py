@@ -9,7 +9,7 @@ from tallyloom.plans.learning import jobs, queries
 from tallyloom.plans.learning.clusters import MEASURES
 from tallyloom.sources.database import Database
 from tallyloom.sources.tables import read_table
-from tests.support import json_lines, report, rows, write_table
+from tests.support import as_on_a_cluster, assert_rows, json_lines, report, rows, write_table
 
 
 def learner(user_id: int) -> dict:
@@ -125,3 +125,10 @@ def test_unknown_users_and_subjects_get_the_training_mean(spark, tmp_path):
     root = write_table(tmp_path, "subject_ratings", [*training, (5, 2, 1, 5.0), (10, huge, 3, 5.0)])
     held_out = jobs.subject_rating_predictions(spark, root)
     assert rows(held_out.select("predicted")) == [(3.0,), (3.0,)]
+
+
+@pytest.mark.parametrize("query", [queries.learner_clusters, jobs.subject_rating_predictions])
+def test_a_rerun_on_other_partitions_gives_the_same_rows(spark, small_data_dir, query):
+    first = rows(query(spark, small_data_dir))
+    with as_on_a_cluster(spark):
+        assert_rows(query(spark, small_data_dir), *first)

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -116,3 +117,9 @@ def test_messages_decode_into_table_rows(spark):
     message = json.dumps({"study_id": 1, "create_time": "2025-03-09T02:30:00"}).encode()
     logs = runner.decode_messages(small_table(spark, [(message,)], "value binary"), "study_logs")
     assert rows(logs.select("study_id", "create_time")) == [(1, at(30))]
+
+
+def test_a_followed_stream_refreshes_every_30_seconds(spark, output_dir):
+    writer = mock.Mock()
+    runner.start(writer, JobFolder(spark, "followed", output_dir), follow=True)
+    writer.queryName().trigger.assert_called_once_with(processingTime="30 seconds")
