@@ -36,6 +36,12 @@ def rows(frame: DataFrame) -> list[tuple]:
     return _canonical(frame.toArrow())
 
 
+def assert_rows(frame: DataFrame, *expected: tuple) -> None:
+    """Check all rows, in any order; floats may differ by rounding noise only."""
+    found, wanted = rows(frame), sorted(expected, key=_sort_key)
+    assert _close(tuple(found), tuple(wanted)), f"{found} should be {wanted}"
+
+
 def report(output_dir: str, job: str) -> dict:
     """The figures that a job reported."""
     return json.loads(Path(output_dir, f"{job}.report.json").read_text(encoding="utf-8"))
