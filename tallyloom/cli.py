@@ -24,6 +24,7 @@ from tallyloom.plans.learning import queries as learning_queries
 from tallyloom.plans.listings import jobs as listing_jobs
 from tallyloom.plans.listings import models as listing_models
 from tallyloom.plans.listings import queries as listing_queries
+from tallyloom.plans.listings import scoring as listing_scoring
 from tallyloom.plans.logs import queries as log_queries
 from tallyloom.plans.market import jobs as market_jobs
 from tallyloom.plans.market import queries as market_queries
@@ -43,6 +44,7 @@ _MODULES = (
     listing_queries,
     listing_jobs,
     listing_models,
+    listing_scoring,
     credit_queries,
     credit_jobs,
     market_queries,
@@ -61,6 +63,7 @@ _OPTION_SYNTAX = {
     str: {},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[str]: {"nargs": "*"},
+    Sequence[int]: {"nargs": "*", "type": int},
 }
 _AS_JSON = {"type": json.loads, "metavar": "JSON"}
 
