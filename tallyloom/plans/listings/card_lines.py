@@ -82,20 +82,20 @@ def with_line_roles(cards: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
         return (line == NEGOTIABLE) | (line.rlike(_PAY_RANGE) & line.rlike(_PAY_UNIT))
 
     def with_role(line: Column, place: Column) -> Column:
-        role = F.when(place + 1 == F.col("_first_pay"), "pay").otherwise(first_rule(line, _ROLES))
+        counts_as_pay = (place + 1 == F.col("_first_pay")) | (line == NEGOTIABLE)
+        role = F.when(counts_as_pay, "pay").otherwise(first_rule(line, _ROLES))
         return F.struct(line.alias("text"), role.alias("role"))
 
     def counts(line: Column, place: Column) -> Column:
         return (place > 0) & (F.length(line) > 1) & ~line.rlike(_RECRUITER)
 
     first_pay = F.array_position(F.transform("_body", is_pay), True)
-    pay_text = F.when(F.array_contains("_body", NEGOTIABLE), NEGOTIABLE).otherwise(_last("pay"))
     return (
         spread_if_small(cards.where(F.size("card_lines") >= min_lines))
         .withColumn("_body", F.filter("card_lines", counts))
         .withColumn("_first_pay", once_per_row(first_pay))
         .withColumn("lines", F.transform("_body", with_role))
-        .withColumns({"job_name": F.get("card_lines", 0), "pay_text": pay_text})
+        .withColumns({"job_name": F.get("card_lines", 0), "pay_text": _last("pay")})
         .withColumns({role: _last(role) for role, _ in _ROLES})
         .withColumn("district", F.split_part("place", F.lit("·"), F.lit(2)))
         .drop("_body", "_first_pay")
