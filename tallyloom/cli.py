@@ -35,6 +35,8 @@ from tallyloom.sources.files import REPORT_FORMATS
 from tallyloom.streaming import market as market_streams
 from tallyloom.streaming import studies as study_streams
 
+Modules = Sequence[types.ModuleType]
+
 _MODULES = (
     movie_queries,
     movie_jobs,
@@ -68,11 +70,11 @@ _OPTION_SYNTAX = {
 _AS_JSON = {"type": json.loads, "metavar": "JSON"}
 
 
-def entry_points() -> dict[str, Callable[..., DataFrame]]:
+def entry_points(modules: Modules = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All queries and jobs by name: the functions that take a session and a data root."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -81,11 +83,11 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Modules = _MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per entry point."""
     parser = argparse.ArgumentParser(prog="tallyloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in entry_points().items():
+    for name, function in entry_points(modules).items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -100,13 +102,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Modules = _MODULES) -> None:
     """Run one command, and save or print its result."""
-    given = build_parser().parse_args(arguments)
+    given = build_parser(modules).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyloom").setLevel(logging.INFO)
 
-    function = entry_points()[given.command]
+    function = entry_points(modules)[given.command]
     accepted = inspect.signature(function).parameters
     options = {name: value for name, value in vars(given).items() if name in accepted}
     result = function(build_session(given.command, given.master), **options)
