@@ -56,12 +56,12 @@ _FURTHER_ROLES = (
 # Endings of institutions' names, which tags and industries have too.
 _INSTITUTION = f"..(?:研究院|研究所|银行|医院|大学|学院|中心|厂){_NAME_END}"
 
-# Skills, lists, business terms and benefits, which are never taken for a company's name.
+# Skills, lists, business terms, degrees and benefits, which are never taken for a company's name.
 _NOT_A_NAME = "|".join(
     [
         whole(rf"\p{{ASCII}}+|{any_word(ALL_STOP_WORDS)}"),
-        f"/|{_BUSINESS_TERM}|{_JOB_TITLE}",
-        r"(?:补贴|津贴|补助|报销|积分|基金|礼包|礼金|福利|双休|假|奖|券|卡|分析|运营|建模)\z",
+        f"/|{_BUSINESS_TERM}|{_JOB_TITLE}|博士|硕士|本科|大专|学历",
+        r"(?:补贴|津贴|补助|报销|积分|基金|礼包|礼金|福利|优惠|双休|假期?|奖|券|卡|分析|运营|建模)\z",
         any_word(ALL_BENEFIT_WORDS),
     ]
 )
