@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import lookup
 from tallyloom.sources.workspace import materialize
 
 
@@ -57,28 +58,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For links in two columns, every ``node`` that reaches a smaller one, with the least ``root``.
 
     Large-star and small-star steps alternate until the links form stars, which takes a number of
-    rounds that is at most polylogarithmic. Each step is a partial aggregation and a join that
-    adaptive execution can split, so no task gathers the neighbours of a hub.
+    rounds that is at most polylogarithmic. Each step is a partial aggregation and a salted join, so
+    no task gathers the neighbours of a hub.
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to that end's least neighbour."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    moved = edges.join(least, "root", "left")
+    moved = lookup(edges, least, "root", "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node, and its lower neighbours, to the least of those."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    ends = edges.join(least, "node").select(F.explode(F.array("node", "root")), "least")
+    ends = lookup(edges, least, "node").select(F.explode(F.array("node", "root")), "least")
     return ends.toDF("node", "root").where(F.col("node") != F.col("root")).distinct()
 
 

@@ -3,9 +3,12 @@
 1. All shingles are counted, which orders them rarest first. A document whose prefix holds only
    shingles of its own can link with nothing, and is done.
 2. Equal sets become one. The others gather in families by a shingle of their prefix, so that
-   highly similar sets meet, and large families are cut into tiles.
-3. Two tiles are compared only if their prefixes share a shingle at sizes and positions that allow
-   a link. :mod:`tallyloom.llm.set_relations` joins them, and yields counts and roots, not pairs.
+   highly similar sets meet.
+3. In a large family, the sets that are close enough to one pivot are sure to link with each
+   other. Their links follow from their overlaps with the pivot, however many they are.
+4. Families are cut into tiles. Two tiles are compared only if their prefixes share a shingle at
+   sizes and positions that allow a link, and they aren't of one such clique.
+   :mod:`tallyloom.llm.set_relations` joins them, and yields counts and roots, not pairs.
 """
 
 import hashlib
@@ -13,24 +16,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.blocks import Block, BlockedCorpus, magnitudes
 from tallyloom.llm.components import LinkTally, combine_tallies
-from tallyloom.llm.ragged import flat_bytes, offsets_of
+from tallyloom.llm.ragged import binaries, offsets_of
 from tallyloom.llm.scratch import Scratch, shuffles_freed
 from tallyloom.llm.set_relations import Sets, prefix_lengths, similar_sets
 from tallyloom.llm.words import shingle_sets
+from tallyloom.operators.joins import lookup
 from tallyloom.sources.workspace import materialize
 
 # A tile holds about this many bytes of sets, each counting for SET_BYTES more than its shingles.
 TILE_BYTES = 4 << 20
 SET_BYTES = 2 << 10
 
-_SHINGLE_BYTES = 8
 _SET_SCHEMA = """
-    doc_id bigint, n_shingles bigint, key binary, family bigint, n_prefix bigint, shared binary"""
+    doc_id bigint, n_shingles bigint, key binary, family bigint, n_prefix bigint,
+    shared array<bigint>"""
 
 
 def near_duplicate_groups(
@@ -53,8 +57,10 @@ def near_duplicate_groups(
     spark = docs.sparkSession
     with Scratch(spark, "jaccard") as scratch, shuffles_freed(spark):
         described = scratch.store("documents", _describe(docs, shingle_words, min_percent))
-        sets = scratch.store("sets", _in_tiles(_distinct_sets(described)))
-        tallies = (
+        distinct = scratch.store("sets", _distinct_sets(described))
+        marked = scratch.store("groups", _with_cliques(distinct, min_percent))
+        sets = scratch.store("tiles", _in_tiles(marked))
+        compared = (
             sets.join(_tile_pairs(sets, min_percent), "tile")
             .groupBy("first", "second")
             .applyInArrow(
@@ -62,12 +68,14 @@ def near_duplicate_groups(
                 "key binary, node bigint, n_links bigint, root bigint",
             )
         )
-        linked = combine_tallies(sets.select("key", "node", "copies"), tallies)
-        has_set = F.col("key").isNotNull()
+        others_in_clique = F.col("group_copies") - F.col("copies")
+        derived = sets.where("in_clique").select("key", "node", others_in_clique, "group_node")
+        members = sets.select("key", "node", "copies")
+        linked = scratch.store("linked", combine_tallies(members, compared.union(derived)))
         columns = ["doc_id", "n_shingles"]
-        joined = described.join(linked, "key").select(*columns, "component_id", "n_links")
-        alone = described.where(~has_set).select(*columns, "doc_id", F.lit(0))
-        return materialize(joined.union(alone))
+        joined = lookup(described.select(*columns, "key").dropna(), linked, "key")
+        alone = described.where(F.isnull("key")).select(*columns, "doc_id", F.lit(0))
+        return materialize(joined.select(*columns, "component_id", "n_links").union(alone))
 
 
 def drop_near_duplicates(
@@ -110,7 +118,7 @@ def _describe_block(width: int, percent: int, block: Block, counts: np.ndarray)
         order = np.argsort(frequencies[own], kind="stable")[n_private[row] :]
         ordered, rising = shingles[own][order], frequencies[own][order]
         keys[row] = hashlib.sha256(shingles[own]).digest()[:16]
-        shared[row] = ordered.tobytes()
+        shared[row] = ordered.view(np.int64)
         # Near copies differ in their rarest shingles, and agree on the commonest of the prefix.
         families[row] = ordered[np.searchsorted(rising, rising[n_prefix[row] - 1])]
     return pa.table(
@@ -120,7 +128,7 @@ def _describe_block(width: int, percent: int, block: Block, counts: np.ndarray)
             "key": pa.array(keys, pa.binary()),
             "family": families.view(np.int64),
             "n_prefix": n_prefix,
-            "shared": pa.array(shared, pa.binary()),
+            "shared": pa.array(shared, pa.list_(pa.int64())),
         }
     )
 
@@ -134,48 +142,76 @@ def _distinct_sets(described: DataFrame) -> DataFrame:
     )
 
 
+def _n_tiles() -> Column:
+    return F.ceil(F.sum(8 * F.col("n_shingles") + SET_BYTES) / TILE_BYTES).alias("n_tiles")
+
+
+def _with_cliques(sets: DataFrame, percent: int) -> DataFrame:
+    """Split each large family into two ``group``s: the sets ``in_clique``, and the others.
+
+    Sets that hold i and j of a pivot's p shingles share at least i + j - p. A set is in the clique
+    if its half of that bound covers its part of the overlap that a link requires.
+    """
+    least_edited = F.max_by("shared", F.struct(F.size("shared") / F.col("n_shingles"), "key"))
+    pivots = sets.groupBy("family").agg(_n_tiles(), least_edited.alias("pivot"))
+    held = F.size(F.array_intersect("shared", "pivot")).cast("bigint")
+    is_close = (100 + percent) * (2 * held - F.size("pivot")) >= 2 * percent * F.col("n_shingles")
+    return (
+        lookup(sets, pivots.where("n_tiles > 1"), "family", "left")
+        .withColumn("in_clique", F.isnotnull("pivot") & is_close)
+        .withColumn("group", F.xxhash64("family", "in_clique"))
+        .drop("family", "pivot", "n_tiles")
+    )
+
+
 def _in_tiles(sets: DataFrame) -> DataFrame:
-    weight = F.sum(F.col("n_shingles") * _SHINGLE_BYTES + SET_BYTES)
-    families = sets.groupBy("family").agg(F.ceil(weight / TILE_BYTES).alias("n_tiles"))
-    tile = F.xxhash64("family", F.pmod(F.xxhash64("key"), "n_tiles"))
-    return sets.join(families, "family").withColumn("tile", tile).drop("family", "n_tiles")
+    groups = sets.groupBy("group").agg(
+        _n_tiles(), F.sum("copies").alias("group_copies"), F.min("node").alias("group_node")
+    )
+    tile = F.xxhash64("group", F.pmod(F.xxhash64("key"), "n_tiles"))
+    return lookup(sets, groups, "group").withColumn("tile", tile)
 
 
 def _tile_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """Each ``tile`` with the pairs (``first``, ``second``) of tiles that it takes part in."""
-    size, place = F.col("n_shingles"), F.col("place")
-    prefix = F.transform(
-        F.sequence(F.lit(0), F.col("n_prefix").cast("int") - 1),
-        lambda at: F.xxhash64(F.substring("shared", at * _SHINGLE_BYTES + 1, _SHINGLE_BYTES)),
-    )
-    entries = sets.withColumn("n_shared", F.length("shared") / _SHINGLE_BYTES).select(
-        "tile", size, "n_shared", F.posexplode(prefix).alias("place", "shingle")
+    size, prefix = F.col("n_shingles"), F.slice("shared", 1, F.col("n_prefix").cast("int"))
+    entries = sets.withColumn("n_shared", F.size("shared").cast("bigint")).select(
+        "group", "in_clique", "tile", size, "n_shared", F.posexplode(prefix).alias("at", "shingle")
     )
     # What is left of a set from a position on limits the size of the sets it can still match.
-    largest_partner = F.ceil((F.col("n_shared") - place) * (100 + percent) / percent) - size
-    postings = entries.groupBy("shingle", "tile").agg(
+    largest_partner = F.ceil((F.col("n_shared") - F.col("at")) * (100 + percent) / percent) - size
+    postings = entries.groupBy("shingle", "group", "in_clique", "tile").agg(
         F.min(size).alias("smallest"), F.max(largest_partner).alias("reach")
     )
-    others = postings.toDF("shingle", "other", "other_smallest", "other_reach")
+    others = postings.withColumnsRenamed({name: f"other_{name}" for name in postings.columns[1:]})
+    # Groups are matched before their tiles, so the pairs within a clique are never listed.
     across = (
-        postings.join(others, "shingle")
-        .where("tile < other AND smallest <= other_reach AND other_smallest <= reach")
-        .select("tile", "other")
+        postings.join(others.select("shingle", "other_group").distinct(), "shingle")
+        .where("group != other_group OR NOT in_clique")
+        .join(others, ["shingle", "other_group"])
+        .where("tile < other_tile AND smallest <= other_reach AND other_smallest <= reach")
+        .select("tile", "other_tile")
         .distinct()
     )
-    within = sets.groupBy("tile").count().where("count > 1").select("tile", "tile")
-    pairs = across.union(within).toDF("first", "second")
+    within = sets.where("NOT in_clique").groupBy("tile").count().where("count > 1")
+    pairs = across.union(within.select("tile", "tile")).toDF("first", "second")
     return pairs.withColumn("tile", F.explode(F.array_distinct(F.array("first", "second"))))
 
 
 def _join_tiles(members: pa.Table, percent: int) -> pa.Table:
     """Index the first tile and probe it with the second, in an order that puts like after like."""
-    members = members.sort_by([("tile", "ascending"), ("shared", "ascending")])
-    data, offsets = flat_bytes(members["shared"])
-    sizes, tiles = members["n_shingles"].to_numpy(), members["tile"].to_numpy()
-    sets = Sets(data.view(np.uint64), offsets // _SHINGLE_BYTES, sizes, percent)
+    likeness = binaries(*_flat_shingles(members))
+    members = members.append_column("likeness", likeness)
+    members = members.sort_by([("tile", "ascending"), ("likeness", "ascending")])
+    sets = Sets(*_flat_shingles(members), members["n_shingles"].to_numpy(), percent)
+    tiles = members["tile"].to_numpy()
     indexed, probes = np.flatnonzero(tiles == tiles[0]), np.flatnonzero(tiles == tiles[-1])
     tally = LinkTally(members)
     for row, partners in similar_sets(sets, indexed, probes):
         tally.add(np.full(len(partners), row), partners)
     return tally.table()
+
+
+def _flat_shingles(members: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    lists = members["shared"].combine_chunks()
+    return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())

@@ -106,6 +106,14 @@ def test_hot_groups_chains_and_odd_texts_over_many_tiles(spark, monkeypatch):
     assert found == brute_force(dict(enumerate(texts)), 4, 85)
 
 
+def test_a_large_clique_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_BYTES", 40_000)
+    monkeypatch.setattr(jaccard, "_join_tiles", lambda *_: pytest.fail("tiles were compared"))
+    texts = [f"{prose(1, 150)} visitor {number}" for number in range(3_000)]
+    found = jaccard.near_duplicate_groups(documents(spark, texts))
+    assert rows(found) == [(number, 148, 0, 2_999) for number in range(3_000)]
+
+
 def test_threshold_repeated_rows_and_null_ids(spark):
     words = prose(1, 40).split()
     # With 20, 16 and 12 shingles, the first two share exactly 80%.
