@@ -21,6 +21,8 @@ BLOCK_BYTES = 4 << 20
 ROW_BYTES = 64
 # A small corpus is still spread over the session's partitions, in blocks of at least this size.
 MIN_BLOCK_BYTES = 256 << 10
+# A large corpus gets more partitions than the session names, so that a lost task is soon redone.
+BLOCKS_PER_TASK = 64
 BLOCKS_PER_COUNTING_SHARD = 3
 
 REPLY_SCHEMA = "block bigint, shard bigint, reply binary"
@@ -51,7 +53,7 @@ class BlockedCorpus:
         partitions = shuffle_partitions(docs.sparkSession)
         self.n_blocks = max(size // BLOCK_BYTES, min(size // MIN_BLOCK_BYTES, 2 * partitions)) + 1
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.n_blocks))
-        self._partitions = min(partitions, self.n_blocks)
+        self._partitions = min(max(partitions, self.n_blocks // BLOCKS_PER_TASK), self.n_blocks)
         self._rows = texts.withColumn("block", block).repartition(self._partitions, "block")
 
     def apply(self, work: Callable[..., pa.Table], schema: str, *replies: DataFrame) -> DataFrame:
