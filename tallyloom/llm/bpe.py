@@ -19,9 +19,11 @@ from tallyloom.llm.ragged import as_bytes, binaries, bounded_slices, flat_bytes,
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Tokens never cross the matches of this pattern.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Most words are a single match, which Arrow can tell without Python.
+_ONE_MATCH = r"^ ?\p{L}+$"
 
 ID_BYTES = 4
-BYTES_AT_ONCE = 2 << 20
+BYTES_AT_ONCE = 4 << 20
 # A task remembers the ids of this many short words; others are merged anew when they recur.
 REMEMBERED_WORDS = 300_000
 REMEMBERED_WORD_BYTES = 32
@@ -108,7 +110,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._remembered: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of the texts with their offsets, for one slice of rows after the other."""
@@ -117,40 +119,50 @@ class Encoder:
             data, offsets = flat_bytes(texts[rows])
             cuts = _word_cuts(data, offsets)
             coded = binaries(data, cuts).dictionary_encode()
-            distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-            ids, bounds = flat_bytes(self._packed_ids(distinct).take(coded.indices))
+            ids, bounds = flat_bytes(self._packed_ids(coded.dictionary).take(coded.indices))
             yield ids.view("<u4"), bounds[np.searchsorted(cuts, offsets)] // ID_BYTES
 
-    def _packed_ids(self, words: list[bytes]) -> pa.Array:
-        packed = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        room = len(self._remembered) < REMEMBERED_WORDS
-        for place, ids in zip(unknown, self._merge([words[place] for place in unknown])):
-            packed[place] = ids
-            if room and len(words[place]) <= REMEMBERED_WORD_BYTES:
-                self._remembered[words[place]] = ids
-        return pa.array(packed, pa.large_binary())
-
-    def _merge(self, words: list[bytes]) -> np.ndarray:
-        split = [self._split(word.decode(errors="replace")) for word in words]
-        pieces = pa.array(chain.from_iterable(split), pa.large_string()).dictionary_encode()
-        packed = self._vocabulary.packed_ids(as_bytes(pieces.dictionary))
-        ids, bounds = flat_bytes(packed.take(pieces.indices))
-        n_pieces = np.fromiter(map(len, split), np.int64, len(split))
-        return binaries(ids, bounds[offsets_of(n_pieces)]).to_numpy(zero_copy_only=False)
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(words, self._known_words)
+        new_words = words.filter(places.is_null())
+        new_ids = self._merge(new_words)
+        packed = pc.replace_with_mask(self._known_ids.take(places), places.is_null(), new_ids)
+        if len(self._known_words) < REMEMBERED_WORDS:
+            short = pc.less_equal(pc.binary_length(new_words), REMEMBERED_WORD_BYTES)
+            self._known_words = pa.concat_arrays([self._known_words, new_words.filter(short)])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids.filter(short)])
+        return packed
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """Split words into the matches of the pattern, and merge the bytes of each."""
+        is_whole = pc.match_substring_regex(words.view(pa.large_string()), _ONE_MATCH)
+        compound = np.flatnonzero(~is_whole.to_numpy(zero_copy_only=False))
+        spelled = words.take(compound).to_numpy(zero_copy_only=False)
+        split = [self._split(word.decode(errors="replace")) for word in spelled]
+        n_pieces = np.ones(len(words), np.int64)
+        n_pieces[compound] = list(map(len, split))
+        owners = np.repeat(np.arange(len(words)), n_pieces)
+        parts = pa.array(chain.from_iterable(split), pa.large_binary())
+        pieces = pc.replace_with_mask(words.take(owners), pc.invert(is_whole).take(owners), parts)
+        coded = pieces.dictionary_encode()
+        ids, bounds = flat_bytes(self._vocabulary.packed_ids(coded.dictionary).take(coded.indices))
+        return binaries(ids, bounds[offsets_of(n_pieces)])
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Offsets at which the split pattern is sure to start a match, whatever comes before.
 
-    These are the starts of texts, and every space or line feed before a visible character.
+    These are the starts of texts, every space or line feed before a visible character, and every
+    ASCII sign or digit after an ASCII letter.
     """
     following = data[1:]
     # The UTF-8 forms of white space beyond ASCII all begin with C2 or with E1 to E3.
     visible = (following > 0x20) & (following != 0xC2) & ((following < 0xE1) | (following > 0xE3))
+    lowered = data[:-1] | 0x20
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[: len(following)] = ((data[:-1] == 0x20) | (data[:-1] == 0x0A)) & visible
     is_cut[offsets - 1] = False
+    is_cut[1:-1] |= (lowered >= ord("a")) & (lowered <= ord("z")) & (following < ord("A"))
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 

@@ -24,6 +24,7 @@ class MergeRules:
             if token[:cut] in ranks and token[cut:] in ranks
         )
         self._pairs, self._ranks = np.array([*merges, (NOTHING << 32 | NOTHING, NOTHING)]).T.copy()
+        self.byte_pair_ranks = self.rank(self.byte_ids[:, None], self.byte_ids)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank, which is also the id, of the token that joins each pair."""
@@ -68,8 +69,9 @@ def merge_pieces(
     rules: MergeRules, data: np.ndarray, offsets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The token ids of byte strings, with offsets. A piece of n bytes takes O(n log n) steps."""
-    ids = rules.byte_ids[data]
-    lengths = np.diff(offsets)
+    ids, lengths = rules.byte_ids[data], np.diff(offsets)
+    ranks = rules.byte_pair_ranks[data, np.roll(data, -1)]
+    ranks[offsets[1:][lengths > 0] - 1] = NOTHING
     # A tree is wider than its piece, so the last position is always empty.
     widths = 1 << np.frexp(lengths)[1].astype(np.int64)
     for width in np.unique(widths[lengths > 1]).tolist():
@@ -79,18 +81,17 @@ def merge_pieces(
             chosen = alike[first : first + step]
             places = ranges(offsets[chosen], lengths[chosen])
             filled = np.arange(width) < lengths[chosen, None]
-            table = np.full(filled.shape, NOTHING)
-            table[filled] = ids[places]
-            _merge_rows(rules, table)
+            table, leaves = np.full((2, *filled.shape), NOTHING)
+            table[filled], leaves[filled] = ids[places], ranks[places]
+            _merge_rows(rules, table, RankTrees(leaves))
             ids[places] = table[filled]
     alive = ids != NOTHING
     return ids[alive].astype(np.uint32), offsets_of(alive)[offsets]
 
 
-def _merge_rows(rules: MergeRules, ids: np.ndarray) -> None:
+def _merge_rows(rules: MergeRules, ids: np.ndarray, trees: RankTrees) -> None:
     """Merge the tokens of every row in place until no pair of live neighbours has a rank."""
     pieces, width = ids.shape
-    trees = RankTrees(rules.rank(ids, np.roll(ids, -1, axis=1)))
     after = np.tile(np.roll(np.arange(width), -1), (pieces, 1))
     before = np.tile(np.roll(np.arange(width), 1), (pieces, 1))
     rows = np.arange(pieces)
