@@ -18,7 +18,9 @@ TEST_SET = None
 # partitions below the first size cost more than they gain. The second keeps them in memory.
 MIN_PARTITION_ROWS = 25_000
 MAX_PARTITION_ROWS = 1_000_000
-# Partitions grow beyond the first size only once there are this many.
+# A forest works on every row once per tree, so smaller partitions pay.
+MIN_FOREST_PARTITION_ROWS = 4_000
+# Partitions grow beyond their least size only once there are this many.
 SMALL_PARTITIONS = 64
 
 
@@ -30,18 +32,21 @@ def with_features(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.select("*", vector.alias("features", metadata=length))
 
 
-def partitions_for(rows: int) -> int:
+def partitions_for(rows: int, min_rows: int = MIN_PARTITION_ROWS) -> int:
     """How many partitions to train ``rows`` rows in, whatever the size of the cluster."""
-    worthwhile = min(SMALL_PARTITIONS, rows // MIN_PARTITION_ROWS)
+    worthwhile = min(SMALL_PARTITIONS, rows // min_rows)
     return max(1, worthwhile, math.ceil(rows / MAX_PARTITION_ROWS))
 
 
-def lay_out(frame: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
+def lay_out(
+    frame: DataFrame, key: Sequence[str], rows: int, min_rows: int = MIN_PARTITION_ROWS
+) -> DataFrame:
     """Store a frame of about ``rows`` rows in partitions and an order that ``key`` determines.
 
     Learners draw random numbers per partition, so this is what makes their results repeatable.
     """
-    return materialize(frame.repartition(partitions_for(rows), *key).sortWithinPartitions(*key))
+    partitions = partitions_for(rows, min_rows)
+    return materialize(frame.repartition(partitions, *key).sortWithinPartitions(*key))
 
 
 @dataclass(frozen=True)
@@ -57,12 +62,14 @@ class Examples:
     fold_sizes: dict[int | None, int]
 
     @classmethod
-    def of(cls, frame: DataFrame, key: Sequence[str]) -> "Examples":
+    def of(
+        cls, frame: DataFrame, key: Sequence[str], min_rows: int = MIN_PARTITION_ROWS
+    ) -> "Examples":
         """Learn from the rows themselves."""
         sizes = dict(frame.groupBy("fold").count().collect())
         if not sizes.keys() - {TEST_SET}:
             raise ValueError("There are no rows to train on")
-        stored = lay_out(frame, key, sum(sizes.values()))
+        stored = lay_out(frame, key, sum(sizes.values()), min_rows)
         return cls(stored, stored, sizes)
 
     @classmethod

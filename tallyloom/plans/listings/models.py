@@ -16,7 +16,7 @@ from tallyloom.ml.encoding import CodeTables
 from tallyloom.ml.fitted import Fitted
 from tallyloom.ml.metrics import measure, regression_metrics
 from tallyloom.ml.store import ModelStore
-from tallyloom.ml.training import SEED, TEST_SET, Examples, with_features
+from tallyloom.ml.training import MIN_FOREST_PARTITION_ROWS, SEED, TEST_SET, Examples, with_features
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ranking import number_rows
 from tallyloom.operators.sampling import split_rows
@@ -61,7 +61,8 @@ def pay_forest_model(
     """Predict pay with a random forest, and compare it with the linear model."""
     listings, store = _open(spark, "pay_forest_model", data_dir, output_dir)
     codes, split = _pay_split(listings, store)
-    examples = Examples.of(with_features(split, codes.columns), ["listing_id"])
+    rows = with_features(split, codes.columns)
+    examples = Examples.of(rows, ["listing_id"], MIN_FOREST_PARTITION_ROWS)
 
     def linear_figures() -> dict:
         points = Examples.pooled(split, codes.columns).training(TEST_SET)
@@ -180,6 +181,7 @@ def _forest(trees: int, depth: int) -> Estimator:
         maxDepth=depth,
         minInstancesPerNode=2,
         featureSubsetStrategy="all",
+        cacheNodeIds=True,
         **_TREE_SETTINGS,
     )
 

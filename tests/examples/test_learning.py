@@ -12,7 +12,7 @@ USERS = [
     (2, "bo", "甲", None, 20, None, "学员"),
     (3, "cy", None, None, None, "Art", "老师"),
 ]
-SUBJECTS = [(1, "Maths", "cy", "启用", "A"), (2, "Art", None, None, None), (3, "Art", None, "启用", "B")]
+SUBJECTS = [(1, "Maths", "cy", "启用", "A"), (2, "Art"), (3, "Art", None, "启用", "B")]
 LOGS = [
     (1, "Mock Test", 1, "Maths", None, None, "ann", datetime(2025, 1, 1), 3, 60),
     (2, "mock test 2", 1, "Art", None, None, "ann", datetime(2025, 1, 2), None, 15),
