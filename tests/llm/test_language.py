@@ -79,7 +79,8 @@ def test_without_examples_or_rows(spark, tmp_path):
 
 def test_held_out_accuracy_without_sight_of_held_out_labels(spark, data_dir, tmp_path):
     docs = sample_documents(data_dir)
-    held = {doc["doc_id"]: doc["lang"] for doc in docs if zlib.crc32(b"%d" % doc["doc_id"]) % 4 == 2}
+    labels = {doc["doc_id"]: doc["lang"] for doc in docs}
+    held = {doc_id: lang for doc_id, lang in labels.items() if zlib.crc32(b"%d" % doc_id) % 4 == 2}
     hidden = [doc | {"lang": "leak"} if doc["doc_id"] in held else doc for doc in docs]
     found = by_id(language_predictions(spark, write_table(tmp_path, "documents", hidden)))
     assert len(found) == len(docs)

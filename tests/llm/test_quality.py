@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 from tallyloom.llm import quality
 from tallyloom.llm.queries import quality_verdicts
 from tallyloom.sources.literals import small_table
-from tests.llm.corpus import ODD_TEXTS, WORD, by_id, documents, plan_of, prose, with_clashes
-from tests.llm.corpus import sample_documents
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    WORD,
+    by_id,
+    documents,
+    plan_of,
+    prose,
+    sample_documents,
+    with_clashes,
+)
 from tests.support import as_on_a_cluster, rows
 
 SCHEMA = "doc_id bigint, text string, source string"
