@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.merge_tree import MergeRules, merge_pieces
-from tallyloom.llm.ragged import as_bytes, binaries, bounded_slices, flat_bytes, offsets_of
+from tallyloom.llm.ragged import (
+    as_bytes,
+    binaries,
+    bounded_slices,
+    flat_bytes,
+    offsets_of,
+    release_memory,
+)
 
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Tokens never cross the matches of this pattern.
@@ -23,9 +30,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _ONE_MATCH = r"^ ?\p{L}+$"
 
 ID_BYTES = 4
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 1 << 20
 # A task remembers the ids of this many short words; others are merged anew when they recur.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 REMEMBERED_WORD_BYTES = 32
 
 
@@ -100,10 +107,32 @@ def decode(
             for rows in bounded_slices(offsets, BYTES_AT_ONCE // ID_BYTES):
                 bounds = offsets[rows.start : rows.stop + 1]
                 yield _spell(tokens, values[bounds[0] : bounds[-1]], bounds - bounds[0])
+            release_memory()
 
     return docs.withColumn(output, _evaluated_once(decoded, ids))
 
 
+def encode_checked(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` as :func:`encode` does, and ``round_trip_ok`` if they decode to the text.
+
+    One Python worker does both, so neither the ids nor the bytes cross to the JVM twice.
+    """
+    names = ["token_ids", "round_trip_ok"]
+
+    @F.arrow_udf("token_ids array<int>, round_trip_ok boolean")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(vocabulary)
+        for texts in batches:
+            for ids, offsets in encoder.encode(texts):
+                decoded = _spell(vocabulary.tokens, ids, offsets)
+                own, texts = texts[: len(decoded)], texts[len(decoded) :]
+                lists = pa.ListArray.from_arrays(offsets, ids.view(np.int32))
+                yield pa.StructArray.from_arrays([lists, pc.equal(decoded, as_bytes(own))], names)
+
+    checked = docs.withColumn(names[0], _evaluated_once(round_trip, text))
+    return checked.withColumns({name: F.col(names[0])[name] for name in names})
+
+
 class Encoder:
     """Encodes the texts of one task, merging each distinct word only once."""
 
@@ -121,6 +150,7 @@ class Encoder:
             coded = binaries(data, cuts).dictionary_encode()
             ids, bounds = flat_bytes(self._packed_ids(coded.dictionary).take(coded.indices))
             yield ids.view("<u4"), bounds[np.searchsorted(cuts, offsets)] // ID_BYTES
+        release_memory()
 
     def _packed_ids(self, words: pa.Array) -> pa.Array:
         places = pc.index_in(words, self._known_words)

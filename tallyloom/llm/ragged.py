@@ -60,6 +60,11 @@ def bounded_slices(offsets: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def release_memory() -> None:
+    """Hand Arrow's freed memory back to the system; an idle Python worker would keep it."""
+    pa.default_memory_pool().release_unused()
+
+
 def machine_words(data: np.ndarray) -> np.ndarray:
     """The eight bytes from every position on as one integer, with zeros past the end."""
     padded = np.concatenate([data, np.zeros(WORD_BYTES, np.uint8)])
