@@ -42,16 +42,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text, null being empty, by its token ids, and check that they decode to it."""
-    vocabulary = bpe.Vocabulary.load()
-    original = F.coalesce("text", F.lit("")).cast("binary")
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
-        "doc_id",
-        "lang",
-        "source",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.col("decoded") == original).alias("round_trip_ok"),
-    )
+    encoded = bpe.encode_checked(docs, bpe.Vocabulary.load())
+    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", "token_ids", n_tokens, "round_trip_ok")
 
 
 STAGES = [
