@@ -5,9 +5,10 @@
 2. Equal sets become one. The others gather in families by a shingle of their prefix, so that
    highly similar sets meet.
 3. In a large family, the sets that are close enough to one pivot are sure to link with each
-   other. Their links follow from their overlaps with the pivot, however many they are.
+   other. Their links follow from their overlaps with the pivot, however many they are. If links
+   needn't be counted, all sets that link with the pivot are settled in this way.
 4. Families are cut into tiles. Two tiles are compared only if their prefixes share a shingle at
-   sizes and positions that allow a link, and they aren't of one such clique.
+   sizes and positions that allow a link, and they aren't settled together.
    :mod:`tallyloom.llm.set_relations` joins them, and yields counts and roots, not pairs.
 """
 
@@ -38,13 +39,13 @@ _SET_SCHEMA = """
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, count_links: bool = True
 ) -> DataFrame:
     """Link documents whose sets of shingles share at least ``min_percent`` of their union.
 
     The result has one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the least
-    id that links reach) and ``n_links`` (the other rows linked directly). Other input columns
-    are ignored. Shingles are compared by their 64-bit hashes.
+    id that links reach) and, with ``count_links``, ``n_links`` (the other rows linked directly).
+    Other input columns are ignored. Shingles are compared by their 64-bit hashes.
 
     A text with fewer words than a shingle has its whole sequence as one. A null text or one
     without words links with nothing. A similarity exactly at the threshold links. Repeated rows
@@ -58,7 +59,7 @@ def near_duplicate_groups(
     with Scratch(spark, "jaccard") as scratch, shuffles_freed(spark):
         described = scratch.store("documents", _describe(docs, shingle_words, min_percent))
         distinct = scratch.store("sets", _distinct_sets(described))
-        marked = scratch.store("groups", _with_cliques(distinct, min_percent))
+        marked = scratch.store("groups", _settle(distinct, min_percent, count_links))
         sets = scratch.store("tiles", _in_tiles(marked))
         compared = (
             sets.join(_tile_pairs(sets, min_percent), "tile")
@@ -68,14 +69,15 @@ def near_duplicate_groups(
                 "key binary, node bigint, n_links bigint, root bigint",
             )
         )
-        others_in_clique = F.col("group_copies") - F.col("copies")
-        derived = sets.where("in_clique").select("key", "node", others_in_clique, "group_node")
+        others_settled = F.col("group_copies") - F.col("copies")
+        derived = sets.where("settled").select("key", "node", others_settled, "group_node")
         members = sets.select("key", "node", "copies")
         linked = scratch.store("linked", combine_tallies(members, compared.union(derived)))
         columns = ["doc_id", "n_shingles"]
         joined = lookup(described.select(*columns, "key").dropna(), linked, "key")
         alone = described.where(F.isnull("key")).select(*columns, "doc_id", F.lit(0))
-        return materialize(joined.select(*columns, "component_id", "n_links").union(alone))
+        groups = joined.select(*columns, "component_id", "n_links").union(alone)
+        return materialize(groups if count_links else groups.drop("n_links"))
 
 
 def drop_near_duplicates(
@@ -85,7 +87,7 @@ def drop_near_duplicates(
 
     If several rows have that id, the one with the least text stays. Null ids all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, min_percent)
+    groups = near_duplicate_groups(docs, shingle_words, min_percent, count_links=False)
     is_first = (F.min("component_id") == F.col("doc_id")).alias("is_first")
     ids = groups.groupBy("doc_id").agg(is_first, F.count("*").alias("n_rows"))
     surplus = materialize(ids.dropna().where(~F.col("is_first") | (F.col("n_rows") > 1)))
@@ -146,20 +148,26 @@ def _n_tiles() -> Column:
     return F.ceil(F.sum(8 * F.col("n_shingles") + SET_BYTES) / TILE_BYTES).alias("n_tiles")
 
 
-def _with_cliques(sets: DataFrame, percent: int) -> DataFrame:
-    """Split each large family into two ``group``s: the sets ``in_clique``, and the others.
+def _settle(sets: DataFrame, percent: int, count_links: bool) -> DataFrame:
+    """Split each large family into two ``group``s: the sets that its pivot settles, and the rest.
 
-    Sets that hold i and j of a pivot's p shingles share at least i + j - p. A set is in the clique
-    if its half of that bound covers its part of the overlap that a link requires.
+    Sets that hold i and j of the pivot's p shared shingles have at least i + j - p in common. So
+    those whose half of that bound covers their part of the required overlap all link pairwise.
     """
-    least_edited = F.max_by("shared", F.struct(F.size("shared") / F.col("n_shingles"), "key"))
+    size = F.col("n_shingles")
+    least_edited = F.max_by(F.struct("shared", size), F.struct(F.size("shared") / size, "key"))
     pivots = sets.groupBy("family").agg(_n_tiles(), least_edited.alias("pivot"))
-    held = F.size(F.array_intersect("shared", "pivot")).cast("bigint")
-    is_close = (100 + percent) * (2 * held - F.size("pivot")) >= 2 * percent * F.col("n_shingles")
+    held = F.size(F.array_intersect("shared", "pivot.shared")).cast("bigint")
+    if count_links:
+        is_close = (100 + percent) * (2 * held - F.size("pivot.shared")) >= 2 * percent * size
+    else:
+        is_close = (100 + percent) * held >= percent * (size + F.col("pivot.n_shingles"))
+    # A pivot must pass that test itself, or the sets around it wouldn't be joined through it.
+    is_central = F.size("pivot.shared") / F.col("pivot.n_shingles") > 2 * percent / (100 + percent)
     return (
-        lookup(sets, pivots.where("n_tiles > 1"), "family", "left")
-        .withColumn("in_clique", F.isnotnull("pivot") & is_close)
-        .withColumn("group", F.xxhash64("family", "in_clique"))
+        lookup(sets, pivots.where((F.col("n_tiles") > 1) & is_central), "family", "left")
+        .withColumn("settled", F.isnotnull("pivot") & is_close)
+        .withColumn("group", F.xxhash64("family", "settled"))
         .drop("family", "pivot", "n_tiles")
     )
 
@@ -176,24 +184,24 @@ def _tile_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """Each ``tile`` with the pairs (``first``, ``second``) of tiles that it takes part in."""
     size, prefix = F.col("n_shingles"), F.slice("shared", 1, F.col("n_prefix").cast("int"))
     entries = sets.withColumn("n_shared", F.size("shared").cast("bigint")).select(
-        "group", "in_clique", "tile", size, "n_shared", F.posexplode(prefix).alias("at", "shingle")
+        "group", "settled", "tile", size, "n_shared", F.posexplode(prefix).alias("at", "shingle")
     )
     # What is left of a set from a position on limits the size of the sets it can still match.
     largest_partner = F.ceil((F.col("n_shared") - F.col("at")) * (100 + percent) / percent) - size
-    postings = entries.groupBy("shingle", "group", "in_clique", "tile").agg(
+    postings = entries.groupBy("shingle", "group", "settled", "tile").agg(
         F.min(size).alias("smallest"), F.max(largest_partner).alias("reach")
     )
     others = postings.withColumnsRenamed({name: f"other_{name}" for name in postings.columns[1:]})
-    # Groups are matched before their tiles, so the pairs within a clique are never listed.
+    # Groups are matched before their tiles, so settled pairs are never listed.
     across = (
         postings.join(others.select("shingle", "other_group").distinct(), "shingle")
-        .where("group != other_group OR NOT in_clique")
+        .where("group != other_group OR NOT settled")
         .join(others, ["shingle", "other_group"])
         .where("tile < other_tile AND smallest <= other_reach AND other_smallest <= reach")
         .select("tile", "other_tile")
         .distinct()
     )
-    within = sets.where("NOT in_clique").groupBy("tile").count().where("count > 1")
+    within = sets.where("NOT settled").groupBy("tile").count().where("count > 1")
     pairs = across.union(within.select("tile", "tile")).toDF("first", "second")
     return pairs.withColumn("tile", F.explode(F.array_distinct(F.array("first", "second"))))
 

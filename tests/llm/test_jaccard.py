@@ -92,7 +92,8 @@ def test_components_of_long_paths_and_hubs(spark):
     assert found == {node: root for node, root in roots.items() if root != node}
 
 
-def test_hot_groups_chains_and_odd_texts_over_many_tiles(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_hot_groups_chains_and_odd_texts_over_many_tiles(spark, monkeypatch, count_links):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 20_000)
     monkeypatch.setattr(jaccard, "TILE_BYTES", 40_000)
     base, long = prose(1, 150), prose(2, 100_000)
@@ -102,8 +103,9 @@ def test_hot_groups_chains_and_odd_texts_over_many_tiles(spark, monkeypatch):
     texts += [" ".join(prose(3, 400).split()[start : start + 200]) for start in range(0, 200, 12)]
     random.Random(0).shuffle(texts)
     with as_on_a_cluster(spark):
-        found = rows(jaccard.near_duplicate_groups(documents(spark, texts), 4, 85))
-    assert found == brute_force(dict(enumerate(texts)), 4, 85)
+        found = rows(jaccard.near_duplicate_groups(documents(spark, texts), 4, 85, count_links))
+    wanted = brute_force(dict(enumerate(texts)), 4, 85)
+    assert found == (wanted if count_links else [row[:3] for row in wanted])
 
 
 def test_a_large_clique_is_linked_without_comparing_its_pairs(spark, monkeypatch):
@@ -114,6 +116,15 @@ def test_a_large_clique_is_linked_without_comparing_its_pairs(spark, monkeypatch
     assert rows(found) == [(number, 148, 0, 2_999) for number in range(3_000)]
 
 
+def test_loose_copies_are_grouped_through_their_original_alone(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_BYTES", 40_000)
+    monkeypatch.setattr(jaccard, "_join_tiles", lambda *_: pytest.fail("tiles were compared"))
+    original = prose(1, 150)
+    texts = [original + f" own{number}" * 2 + " " + prose(number, 25) for number in range(2, 999)]
+    kept = jaccard.drop_near_duplicates(documents(spark, [*texts, original]))
+    assert rows(kept) == [(0, texts[0])]
+
+
 def test_threshold_repeated_rows_and_null_ids(spark):
     words = prose(1, 40).split()
     # With 20, 16 and 12 shingles, the first two share exactly 80%.
