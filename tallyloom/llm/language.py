@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.ragged import as_bytes, binaries, flat_bytes
-from tallyloom.operators.ranking import top_n_per_group
 from tallyloom.sources.literals import small_table
 from tallyloom.sources.workspace import materialize
 
@@ -28,6 +27,7 @@ TEXTS_AT_ONCE = 32
 CHARACTERS_AT_ONCE = 1 << 20
 TRAINING_TASKS = 8
 
+_SPARE_DRAWS = 32
 _BUCKETS = 1 << BUCKET_BITS
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -127,19 +127,7 @@ def _examples(
     """The drawn texts' packed ``flags``, ``label`` and ``place`` in it; and the languages."""
     usable = labelled.select("lang", "text").dropna().where(F.col("text").rlike(LETTER_PATTERN))
     usable = usable.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-    draws = materialize(usable.select("lang", "draw").distinct())
-    languages = sorted(row.lang for row in draws.select("lang").distinct().take(max_examples + 1))
-    if len(languages) > max_examples:
-        raise ValueError("max_examples must allow one example of every language")
-
-    quota = max_examples // max(len(languages), 1)
-    labels = {language: label for label, language in enumerate(languages)}
-    drawn = top_n_per_group(draws, ["lang"], quota, ["draw"], "place").collect()
-    chosen = small_table(
-        labelled.sparkSession,
-        [(*row, labels[row.lang]) for row in drawn],
-        "lang string, draw bigint, place int, label int",
-    )
+    chosen, languages = _choose(materialize(usable.select("lang", "draw").distinct()), max_examples)
 
     @F.arrow_udf("binary")
     def packed_flags(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -152,7 +140,32 @@ def _examples(
     texts = usable.join(F.broadcast(chosen), ["lang", "draw"]).select("label", "place", "text")
     examples = texts.distinct().repartition(TRAINING_TASKS, "place")
     examples = examples.select("label", "place", packed_flags("text").alias("flags"))
-    return materialize(examples.sortWithinPartitions("place", "label")), tuple(languages)
+    return materialize(examples.sortWithinPartitions("place", "label")), languages
+
+
+def _choose(draws: DataFrame, max_examples: int) -> tuple[DataFrame, tuple[str, ...]]:
+    """Each language's share of the lowest draws, with ``label`` and ``place``; and the languages.
+
+    A language's size tells how low its draws must be, so only a few more than are needed leave
+    their tasks.
+    """
+    spark = draws.sparkSession
+    sizes = dict(sorted(draws.groupBy("lang").count().take(max_examples + 1)))
+    if len(sizes) > max_examples:
+        raise ValueError("max_examples must allow one example of every language")
+    quota = max_examples // max(len(sizes), 1)
+    expected = 2 * quota + _SPARE_DRAWS
+    bars = [(lang, (expected / size - 0.5) * 2**64) for lang, size in sizes.items()]
+    barred = draws.join(F.broadcast(small_table(spark, bars, "lang string, bar double")), "lang")
+    lowest = {lang: [] for lang in sizes}
+    for lang, draw, _ in barred.where("draw <= bar").collect():
+        lowest[lang].append(draw)
+    rows = [
+        (lang, draw, label, place)
+        for label, lang in enumerate(sizes)
+        for place, draw in enumerate(sorted(lowest[lang])[:quota])
+    ]
+    return small_table(spark, rows, "lang string, draw bigint, label int, place int"), tuple(sizes)
 
 
 def _normal_equations(
