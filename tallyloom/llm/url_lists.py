@@ -45,7 +45,8 @@ def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
     own = captures.drop(*VERDICT_COLUMNS).select(fetch.alias("fetch"), F.struct("*").alias("row"))
-    return own.join(verdicts, "fetch", "left").select(
+    # With both sides shuffled for this join alone, adaptive execution can split a hot fetch.
+    return own.join(materialize(verdicts), "fetch", "left").select(
         "row.*",
         F.coalesce("verdict.blocked", F.lit(False)).alias("blocked"),
         *[f"verdict.{name}" for name in VERDICT_COLUMNS[1:]],
