@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.arrays import integer_array
 from tallyloom.llm.components import LinkTally, combine_tallies
 from tallyloom.llm.cosine_tiles import PrincipalAxes, Vectors, similar_pairs
+from tallyloom.operators.joins import lookup
 from tallyloom.operators.ranking import number_rows
 from tallyloom.session import shuffle_partitions
 from tallyloom.sources.workspace import materialize
@@ -53,8 +54,9 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     )
     dimensions = distinct.agg(F.max(F.size("vector"))).first()[0]
     if dimensions:
-        linked = _link(distinct, principal_axes(distinct, dimensions), threshold)
-        groups = rows.where(usable).join(linked, "vector").select(groups.columns).union(groups)
+        linked = materialize(_link(distinct, principal_axes(distinct, dimensions), threshold))
+        copies = rows.where(usable).select("vec_id", _digest())
+        groups = lookup(copies, linked, "digest").select(groups.columns).union(groups)
     return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
@@ -81,6 +83,12 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
+def _digest() -> Column:
+    """128 bits that stand for a ``vector`` in joins, so that only the comparison moves vectors."""
+    halves = [F.xxhash64(F.lit(seed), F.size("vector"), "vector") for seed in (0, 1)]
+    return F.struct(halves[0].alias("low"), halves[1].alias("high")).alias("digest")
+
+
 def _link(distinct: DataFrame, axes: PrincipalAxes, threshold: float) -> DataFrame:
     @F.arrow_udf("double")
     def first_coordinate(lists: pa.Array) -> pa.Array:
@@ -105,7 +113,7 @@ def _link(distinct: DataFrame, axes: PrincipalAxes, threshold: float) -> DataFra
         .groupBy("first", "second")
         .applyInArrow(compare, "key bigint, node bigint, n_links bigint, root bigint")
     )
-    return combine_tallies(members, tallies)
+    return combine_tallies(members.select("key", "node", "copies", _digest()), tallies)
 
 
 def _tile_pairs(members: DataFrame, tile_rows: int, threshold: float) -> DataFrame:
