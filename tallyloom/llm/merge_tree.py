@@ -1,5 +1,6 @@
 """Byte-pair merging with a segment tree of pair ranks, for many pieces in step."""
 
+from bisect import bisect_left
 from collections.abc import Mapping
 
 import numpy as np
@@ -10,6 +11,8 @@ from tallyloom.llm.ragged import offsets_of, ranges
 NOTHING = 2**31 - 1
 # The positions that are worked on at once; their trees fit the processor's cache.
 POSITIONS_AT_ONCE = 1 << 16
+# With fewer pieces than this, array operations cost more than merging each piece by itself.
+MIN_PIECES_IN_STEP = 16
 
 
 class MergeRules:
@@ -32,6 +35,12 @@ class MergeRules:
         at = np.searchsorted(self._pairs, pairs)
         return np.where(self._pairs[at] == pairs, self._ranks[at], NOTHING)
 
+    def rank_of_pair(self, left: int, right: int) -> int:
+        """:meth:`rank` for a single pair."""
+        pair, pairs = left << 32 | right, self._pairs.data
+        at = bisect_left(pairs, pair)
+        return self._ranks.item(at) if pairs[at] == pair else NOTHING
+
 
 class RankTrees:
     """One segment tree per piece, whose root is the leftmost position of the least pair rank.
@@ -64,6 +73,10 @@ class RankTrees:
         offers[1:] = self._nodes[path[:-1] ^ 1]
         self._nodes[path] = np.minimum.accumulate(offers)
 
+    def nodes_of(self, piece: int) -> np.ndarray:
+        """The tree of one piece: its root at 1, and the children of node n at 2n and 2n + 1."""
+        return self._nodes.reshape(-1, 2 * self._width)[piece]
+
 
 def merge_pieces(
     rules: MergeRules, data: np.ndarray, offsets: np.ndarray
@@ -95,7 +108,7 @@ def _merge_rows(rules: MergeRules, ids: np.ndarray, trees: RankTrees) -> None:
     after = np.tile(np.roll(np.arange(width), -1), (pieces, 1))
     before = np.tile(np.roll(np.arange(width), 1), (pieces, 1))
     rows = np.arange(pieces)
-    while len(rows):
+    while len(rows) >= MIN_PIECES_IN_STEP:
         merged, at = trees.least(rows)
         merging = merged != NOTHING
         rows, merged, at = rows[merging], merged[merging], at[merging]
@@ -106,3 +119,31 @@ def _merge_rows(rules: MergeRules, ids: np.ndarray, trees: RankTrees) -> None:
         trees.update(rows, absorbed, NOTHING)
         trees.update(rows, at, rules.rank(merged, ids[rows, right]))
         trees.update(rows, left, rules.rank(ids[rows, left], merged))
+    for row in rows.tolist():
+        state = ids[row], before[row], after[row], trees.nodes_of(row)
+        _merge_row(rules, *map(memoryview, state))
+
+
+def _merge_row(
+    rules: MergeRules, ids: memoryview, before: memoryview, after: memoryview, nodes: memoryview
+) -> None:
+    """Finish one row with plain integers; an update stops at the first node that stays as it is."""
+    width = len(ids)
+
+    def update(position: int, rank: int) -> None:
+        node, least = width + position, rank << 32 | position
+        while node and nodes[node] != least:
+            nodes[node], sibling = least, nodes[node ^ 1]
+            if sibling < least:
+                least = sibling
+            node >>= 1
+
+    while (merged := nodes[1] >> 32) != NOTHING:
+        at = nodes[1] & 0xFFFFFFFF
+        left, absorbed = before[at], after[at]
+        right = after[absorbed]
+        ids[at], ids[absorbed] = merged, NOTHING
+        after[at], before[right] = right, at
+        update(absorbed, NOTHING)
+        update(left, rules.rank_of_pair(ids[left], merged))
+        update(at, rules.rank_of_pair(merged, ids[right]))
