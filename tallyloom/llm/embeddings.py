@@ -44,7 +44,7 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
         raise ValueError("threshold must be above 0 and at most 1")
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector"))
     usable = F.col("vec_id").isNotNull() & _has_direction(F.col("vector"))
-    groups = rows.where(~usable).select(
+    alone = rows.where(~usable).select(
         "vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id")
     )
     distinct = materialize(
@@ -52,11 +52,9 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
         .groupBy("vector")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    dimensions = distinct.agg(F.max(F.size("vector"))).first()[0]
-    if dimensions:
-        linked = materialize(_link(distinct, principal_axes(distinct, dimensions), threshold))
-        copies = rows.where(usable).select("vec_id", _digest())
-        groups = lookup(copies, linked, "digest").select(groups.columns).union(groups)
+    linked = materialize(_distinct_groups(distinct, threshold))
+    copies = rows.where(usable).select("vec_id", _digest())
+    groups = lookup(copies, linked, "digest").select(alone.columns).union(alone)
     return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
@@ -89,6 +87,24 @@ def _digest() -> Column:
     return F.struct(halves[0].alias("low"), halves[1].alias("high")).alias("digest")
 
 
+def _distinct_groups(distinct: DataFrame, threshold: float) -> DataFrame:
+    """The ``digest``, ``n_links`` and ``component_id`` of every distinct vector.
+
+    A stray long vector can link only with its copies, so it isn't allowed to widen the tiles.
+    """
+    sizes = distinct.groupBy(F.size("vector").alias("size")).count()
+    dimensions = sizes.where("count > 1").agg(F.max("size")).first()[0] or 0
+    is_stray = F.size("vector") > dimensions
+    strays = distinct.where(is_stray).select(
+        _digest(), (F.col("copies") - 1).alias("n_links"), F.col("node").alias("component_id")
+    )
+    if not dimensions:
+        return strays
+    compared = distinct.where(~is_stray)
+    linked = _link(compared, principal_axes(compared, dimensions), threshold)
+    return linked.select(strays.columns).union(strays)
+
+
 def _link(distinct: DataFrame, axes: PrincipalAxes, threshold: float) -> DataFrame:
     @F.arrow_udf("double")
     def first_coordinate(lists: pa.Array) -> pa.Array:

@@ -68,6 +68,17 @@ def test_odd_vectors_the_threshold_and_repeated_rows(spark):
     ]
 
 
+def test_a_stray_long_vector_links_only_with_its_copies(spark):
+    stray = [1.0] * 200_000
+    frame = small_table(spark, enumerate([[1.0, 0], stray, [1.0, 0.1], stray]), SCHEMA)
+    assert rows(embeddings.embedding_groups(frame)) == [
+        (0, 1, 0, True),
+        (1, 1, 1, True),
+        (2, 1, 0, False),
+        (3, 1, 1, False),
+    ]
+
+
 def test_nothing_to_compare(spark):
     assert rows(embeddings.embedding_groups(small_table(spark, [], SCHEMA))) == []
     only = small_table(spark, [(3, [2.0])], SCHEMA)
