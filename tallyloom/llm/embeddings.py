@@ -21,8 +21,10 @@ from tallyloom.operators.ranking import number_rows
 from tallyloom.session import shuffle_partitions
 from tallyloom.sources.workspace import materialize
 
-# A tile holds this many numbers, so fewer vectors where they are longer.
-TILE_VALUES = 1 << 18
+# A tile holds between so many vectors, but fewer where that would be over TILE_VALUES numbers.
+TILE_ROWS_RANGE = (1 << 12, 1 << 15)
+TILE_VALUES = 1 << 20
+PAIRS_PER_PARTITION = 2
 # The first axis, from -1 to 1, is cut into this many cells to tell which tiles are within reach.
 CELLS = 256
 
@@ -76,6 +78,16 @@ def principal_axes(distinct: DataFrame, dimensions: int) -> PrincipalAxes:
     return PrincipalAxes(lower_half)
 
 
+def tile_size(n_vectors: int, dimensions: int, partitions: int) -> int:
+    """The vectors in a tile.
+
+    A tile is shuffled once for each partner, so it is as large as leaves every partition some work.
+    """
+    fewest, most = TILE_ROWS_RANGE
+    wanted = math.ceil(n_vectors / math.isqrt(2 * PAIRS_PER_PARTITION * partitions))
+    return min(max(wanted, fewest), most, max(TILE_VALUES // dimensions, 1))
+
+
 def _has_direction(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
@@ -123,9 +135,10 @@ def _link(distinct: DataFrame, axes: PrincipalAxes, threshold: float) -> DataFra
 
     placed = distinct.withColumn("coordinate", first_coordinate("vector"))
     members = number_rows(placed, ["coordinate", "node"], "key")
+    partitions = shuffle_partitions(distinct.sparkSession)
     tallies = (
-        _tile_pairs(members, max(TILE_VALUES // axes.dimensions, 1), threshold)
-        .repartition(shuffle_partitions(distinct.sparkSession), "first", "second")
+        _tile_pairs(members, tile_size(members.count(), axes.dimensions, partitions), threshold)
+        .repartition(partitions, "first", "second")
         .groupBy("first", "second")
         .applyInArrow(compare, "key bigint, node bigint, n_links bigint, root bigint")
     )

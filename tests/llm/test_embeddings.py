@@ -41,6 +41,12 @@ def test_many_tiles_against_brute_force(spark, tmp_path, monkeypatch, dimensions
         assert rows(embedding_duplicates(spark, root)) == brute_force(matrix, 0.9)
 
 
+def test_tiles_grow_with_the_table_up_to_a_bound():
+    sizes = [embeddings.tile_size(n_vectors, 64, 100) for n_vectors in (10, 10**5, 10**12)]
+    assert sizes == [4_096, 5_000, 16_384]
+    assert [embeddings.tile_size(10**12, length, 100) for length in (2, 10**7)] == [32_768, 1]
+
+
 def test_unrelated_vectors_stop_before_their_cosine_is_taken(monkeypatch):
     matrix = np.random.default_rng(0).normal(size=(1_000, 64))
     vectors, everyone = cosine_tiles.Vectors(pa.array(matrix.tolist()), 64), np.arange(1_000)
