@@ -11,6 +11,12 @@ WINDOWS_AT_ONCE = 1 << 15
 _MULTIPLIER = 0xD6E8FEB86659FD93
 
 
+def require_window(length: int) -> None:
+    """Raise ``ValueError`` if windows of this length are too short to have a minimizer."""
+    if length < MIN_WINDOW_BYTES:
+        raise ValueError(f"A passage must have at least {MIN_WINDOW_BYTES} bytes")
+
+
 def minimizer_runs(
     data: np.ndarray, offsets: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

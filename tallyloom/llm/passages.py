@@ -6,6 +6,8 @@ neighbours mostly travel together as one excerpt. Minimizers are counted first,
 whose minimizer occurs once can match nothing. Each shard then feeds its documents, batch by batch
 in the order of their ids, to a family of suffix arrays (:mod:`tallyloom.llm.suffix_levels`).
 Hashes only route suffixes; every match is a comparison of bytes.
+
+:mod:`tallyloom.llm.passage_index` keeps such a family between runs.
 """
 
 from functools import partial
@@ -16,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from tallyloom.llm.blocks import Block, BlockedCorpus, magnitudes, shard_of
-from tallyloom.llm.minimizers import MIN_WINDOW_BYTES, fingerprints, minimizer_runs
+from tallyloom.llm.minimizers import fingerprints, minimizer_runs, require_window
 from tallyloom.llm.ragged import (
     binaries,
     bounded_slices,
@@ -34,7 +36,7 @@ HOT_OCCURRENCES = 1 << 12
 EXCERPTS_AT_ONCE = 1 << 17
 
 _MESSAGE_SCHEMA = "block bigint, shard bigint, text binary, n_windows binary, owners binary"
-_RESULT_SCHEMA = """
+RESULT_SCHEMA = """
     doc_id bigint, n_bytes bigint, removed array<struct<start bigint, end bigint>>, kept binary"""
 
 
@@ -49,18 +51,24 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     and so do rows that tie in their id. A null text is empty. A null id counts as the largest.
     An empty table gives an empty result.
     """
-    if min_bytes < MIN_WINDOW_BYTES:
-        raise ValueError(f"min_bytes must be at least {MIN_WINDOW_BYTES}")
-    corpus = BlockedCorpus(docs)
+    require_window(min_bytes)
+    return cut_repeats(BlockedCorpus(docs), min_bytes)
+
+
+def cut_repeats(corpus: BlockedCorpus, min_bytes: int, *known: DataFrame) -> DataFrame:
+    """Remove a corpus' own repeats, and the windows whose starts the ``known`` replies list."""
     excerpts = partial(_Excerpts, min_bytes, corpus.n_blocks)
     counts = corpus.count(lambda block: minimizer_runs(block.data, block.offsets, min_bytes)[2])
     messages = corpus.apply(lambda *read: excerpts(*read).messages(), _MESSAGE_SCHEMA, counts)
     verdicts = corpus.answer(messages, partial(_scan_shard, min_bytes))
 
-    def cleaned(block: Block, counted: np.ndarray, seen_before: np.ndarray) -> pa.Table:
-        return _cut(block, excerpts(block, counted).repeated_windows(seen_before), min_bytes)
+    def cleaned(block: Block, counted: np.ndarray, seen: np.ndarray, *more: np.ndarray) -> pa.Table:
+        windows = excerpts(block, counted).repeated_windows(seen)
+        for starts in more:
+            windows = np.sort(np.concatenate([windows, starts.view(np.int64)]))
+        return _cut(block, windows, min_bytes)
 
-    return corpus.apply(cleaned, _RESULT_SCHEMA, counts, verdicts)
+    return corpus.apply(cleaned, RESULT_SCHEMA, counts, verdicts, *known)
 
 
 class _Excerpts:
@@ -71,7 +79,7 @@ class _Excerpts:
         self._starts, self._n_windows, routes = _recurring_runs(block, counted, length)
         doc_ids = block.doc_ids.fill_null(np.iinfo(np.int64).max).to_numpy()
         self._owners = doc_ids[np.searchsorted(block.offsets, self._starts, "right") - 1]
-        coded = _distinct_stretches(block.data, self._starts, self._n_windows + length - 1)
+        coded = distinct_stretches(block.data, self._starts, self._n_windows + length - 1)
         self._texts, self._kinds = coded.dictionary, coded.indices.to_numpy()
         self._firsts = np.unique(self._kinds, return_index=True)[1]
         self._shards = shard_of(routes[self._firsts], n_shards)
@@ -112,7 +120,7 @@ def _recurring_runs(
     return starts, np.where(single, 1, np.repeat(n_windows, n_parts)), routes
 
 
-def _distinct_stretches(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+def distinct_stretches(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Stretches of bytes, which may overlap, as a dictionary array."""
     longest = int(sizes.max(initial=1))
     rows = sliding_window_view(np.pad(data, (0, longest)), longest)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm import bpe, language, mixing, quality, secret_scan, token_shards
 from tallyloom.llm.embeddings import embedding_groups
 from tallyloom.llm.jaccard import near_duplicate_groups
+from tallyloom.llm.passage_index import PassageIndex
 from tallyloom.llm.passages import remove_repeated_passages
 from tallyloom.operators.sizing import spread_if_small
 from tallyloom.sources.tables import read_table
@@ -28,9 +29,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_documents(_documents(spark, data_dir))
 
 
-def passage_removal(spark: SparkSession, data_dir: str, *, min_bytes: int = 50) -> DataFrame:
-    """How much of each document earlier ones already hold, with a digest of what is left."""
-    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_bytes)
+def passage_removal(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_bytes: int = 50,
+    index_dir: str | None = None,
+    batch: int | None = None,
+) -> DataFrame:
+    """How much of each document earlier ones already hold, with a digest of what is left.
+
+    With ``index_dir``, the documents are the numbered ``batch`` of the index that is stored there,
+    and also lose what its earlier batches hold.
+    """
+    if (index_dir is None) != (batch is None):
+        raise ValueError("Give index_dir and batch together")
+    docs = read_table(spark, data_dir, "documents")
+    if index_dir is None:
+        cleaned = remove_repeated_passages(docs, min_bytes)
+    else:
+        cleaned = PassageIndex(spark, index_dir, min_bytes).add(docs, batch)
     return cleaned.select(
         "doc_id",
         "n_bytes",

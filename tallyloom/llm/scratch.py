@@ -24,6 +24,13 @@ def shuffles_freed(spark: SparkSession) -> AbstractContextManager:
     return changed_settings(spark, {setting: "true"})
 
 
+def store_compactly(frame: DataFrame, path: str) -> DataFrame:
+    """Compute a frame into a new compressed table, and return it as stored."""
+    with shuffles_freed(frame.sparkSession):
+        frame.write.options(**_PARQUET_OPTIONS).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 class Scratch:
     """A new folder of intermediate tables, which is removed on leaving the ``with`` block.
 
@@ -42,8 +49,5 @@ class Scratch:
         self._folder.remove()
 
     def store(self, name: str, frame: DataFrame) -> DataFrame:
-        """Compute a frame into a compressed table, and return it as stored."""
-        path = filesystem.join(self._folder.path, name)
-        with shuffles_freed(self._spark):
-            frame.write.options(**_PARQUET_OPTIONS).parquet(path)
-        return self._spark.read.schema(frame.schema).parquet(path)
+        """Compute a frame into the named table, and return it as stored."""
+        return store_compactly(frame, filesystem.join(self._folder.path, name))

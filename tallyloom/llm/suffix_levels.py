@@ -5,6 +5,11 @@ from dataclasses import dataclass
 import numpy as np
 
 
+def leading_bytes(text: np.ndarray, depth: int) -> np.ndarray:
+    """The first ``depth`` bytes of every suffix that is long enough, as a view of the text."""
+    return np.ndarray(len(text) - depth + 1, f"S{depth}", text, strides=(1,))
+
+
 @dataclass(frozen=True)
 class SuffixArray:
     """Positions in a text in the order of their suffixes, and the document that owns each."""
@@ -26,7 +31,7 @@ class SuffixLevels:
     """
 
     def __init__(self, text: np.ndarray, depth: int):
-        self._heads = np.ndarray(len(text) - depth + 1, f"S{depth}", text, strides=(1,))
+        self._heads = leading_bytes(text, depth)
         self.levels: list[SuffixArray] = []
 
     def add(self, starts: np.ndarray, owners: np.ndarray) -> np.ndarray:
