@@ -14,9 +14,16 @@ POSITIONS_AT_ONCE = 1 << 16
 # With fewer pieces than this, array operations cost more than merging each piece by itself.
 MIN_PIECES_IN_STEP = 16
 
+_SLOTS_PER_PAIR = 4
+_CROWDED = -1
+_MULTIPLIER = 0x61C8864680B583EB
+
 
 class MergeRules:
-    """The token of every byte, and the token that each pair of tokens merges into."""
+    """The token of every byte, and the token that each pair of tokens merges into.
+
+    A hash table tells a pair's place in the sorted list; the few that share a slot are searched.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self.byte_ids = np.array([ranks[bytes([value])] for value in range(256)])
@@ -27,12 +34,20 @@ class MergeRules:
             if token[:cut] in ranks and token[cut:] in ranks
         )
         self._pairs, self._ranks = np.array([*merges, (NOTHING << 32 | NOTHING, NOTHING)]).T.copy()
+        self._slot_bits = (_SLOTS_PER_PAIR * len(self._pairs)).bit_length()
+        slots, places, counts = np.unique(
+            self._slot(self._pairs), return_index=True, return_counts=True
+        )
+        self._places = np.zeros(1 << self._slot_bits, np.int32)
+        self._places[slots] = np.where(counts > 1, _CROWDED, places)
         self.byte_pair_ranks = self.rank(self.byte_ids[:, None], self.byte_ids)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank, which is also the id, of the token that joins each pair."""
         pairs = left << 32 | right
-        at = np.searchsorted(self._pairs, pairs)
+        at = self._places[self._slot(pairs)].astype(np.intp)
+        crowded = np.nonzero(at == _CROWDED)
+        at[crowded] = np.searchsorted(self._pairs, pairs[crowded])
         return np.where(self._pairs[at] == pairs, self._ranks[at], NOTHING)
 
     def rank_of_pair(self, left: int, right: int) -> int:
@@ -41,41 +56,41 @@ class MergeRules:
         at = bisect_left(pairs, pair)
         return self._ranks.item(at) if pairs[at] == pair else NOTHING
 
+    def _slot(self, pairs: np.ndarray) -> np.ndarray:
+        return ((pairs * _MULTIPLIER).view(np.uint64) >> 64 - self._slot_bits).view(np.int64)
+
 
 class RankTrees:
     """One segment tree per piece, whose root is the leftmost position of the least pair rank.
 
-    A node holds ``rank << 32 | position``, so a plain minimum breaks ties to the left.
+    Positions count on from one piece to the next. A node holds ``rank << 32 | position``, so a
+    plain minimum breaks ties to the left. All trees lie in one heap: of n pieces, piece i has its
+    root at n + i, and the children of node k are 2k and 2k + 1.
     """
 
     def __init__(self, ranks: np.ndarray):
-        pieces, self._width = ranks.shape
-        nodes = np.empty((pieces, 2 * self._width), np.int64)
-        nodes[:, self._width :] = ranks << 32 | np.arange(self._width)
-        level = self._width // 2
-        while level:
-            children = nodes[:, 2 * level : 4 * level]
-            nodes[:, level : 2 * level] = np.minimum(children[:, 0::2], children[:, 1::2])
-            level //= 2
-        self._nodes = nodes.ravel()
-        self._heights = np.arange(self._width.bit_length())[:, None]
+        self.n_pieces, self.first_leaf = len(ranks), ranks.size
+        self._height = ranks.shape[1].bit_length() - 1
+        self.nodes = np.zeros(2 * ranks.size, np.int64)
+        self.nodes[ranks.size :] = ranks.ravel() << 32 | np.arange(ranks.size)
+        for depth in reversed(range(self._height)):
+            level = self.n_pieces << depth
+            children = self.nodes[2 * level : 4 * level]
+            self.nodes[level : 2 * level] = np.minimum(children[0::2], children[1::2])
 
     def least(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least rank in each of the given pieces, and its position."""
-        roots = self._nodes[pieces * 2 * self._width + 1]
+        roots = self.nodes[pieces + self.n_pieces]
         return roots >> 32, roots & 0xFFFFFFFF
 
-    def update(self, pieces: np.ndarray, positions: np.ndarray, ranks: np.ndarray | int) -> None:
-        """Set one leaf in each of the given pieces, and mend its path up to the root."""
-        path = pieces * 2 * self._width + (positions + self._width >> self._heights)
-        offers = np.empty_like(path)
-        offers[0] = ranks << 32 | positions
-        offers[1:] = self._nodes[path[:-1] ^ 1]
-        self._nodes[path] = np.minimum.accumulate(offers)
-
-    def nodes_of(self, piece: int) -> np.ndarray:
-        """The tree of one piece: its root at 1, and the children of node n at 2n and 2n + 1."""
-        return self._nodes.reshape(-1, 2 * self._width)[piece]
+    def update(self, positions: np.ndarray, ranks: np.ndarray) -> None:
+        """Set distinct leaves, and mend their paths up to the roots one level at a time."""
+        path, least = positions + self.first_leaf, ranks << 32 | positions
+        self.nodes[path] = least
+        for _ in range(self._height):
+            np.minimum(least, self.nodes[path ^ 1], out=least)
+            path >>= 1
+            self.nodes[path] = least
 
 
 def merge_pieces(
@@ -102,44 +117,46 @@ def merge_pieces(
     return ids[alive].astype(np.uint32), offsets_of(alive)[offsets]
 
 
-def _merge_rows(rules: MergeRules, ids: np.ndarray, trees: RankTrees) -> None:
+def _merge_rows(rules: MergeRules, table: np.ndarray, trees: RankTrees) -> None:
     """Merge the tokens of every row in place until no pair of live neighbours has a rank."""
-    pieces, width = ids.shape
-    after = np.tile(np.roll(np.arange(width), -1), (pieces, 1))
-    before = np.tile(np.roll(np.arange(width), 1), (pieces, 1))
-    rows = np.arange(pieces)
+    ids, positions = table.ravel(), np.arange(table.size).reshape(table.shape)
+    after, before = np.roll(positions, -1, axis=1).ravel(), np.roll(positions, 1, axis=1).ravel()
+    rows = np.arange(len(table))
     while len(rows) >= MIN_PIECES_IN_STEP:
         merged, at = trees.least(rows)
-        merging = merged != NOTHING
+        merging = np.flatnonzero(merged != NOTHING)
         rows, merged, at = rows[merging], merged[merging], at[merging]
-        left, absorbed = before[rows, at], after[rows, at]
-        right = after[rows, absorbed]
-        ids[rows, at], ids[rows, absorbed] = merged, NOTHING
-        after[rows, at], before[rows, right] = right, at
-        trees.update(rows, absorbed, NOTHING)
-        trees.update(rows, at, rules.rank(merged, ids[rows, right]))
-        trees.update(rows, left, rules.rank(ids[rows, left], merged))
+        left, absorbed = before[at], after[at]
+        right = after[absorbed]
+        ids[at], ids[absorbed] = merged, NOTHING
+        after[at], before[right] = right, at
+        ranks = [rules.rank(ids[left], merged), rules.rank(merged, ids[right]), ids[absorbed]]
+        trees.update(np.concatenate([left, at, absorbed]), np.concatenate(ranks))
     for row in rows.tolist():
-        state = ids[row], before[row], after[row], trees.nodes_of(row)
-        _merge_row(rules, *map(memoryview, state))
+        _merge_row(rules, trees, row, ids.data, before.data, after.data)
 
 
 def _merge_row(
-    rules: MergeRules, ids: memoryview, before: memoryview, after: memoryview, nodes: memoryview
+    rules: MergeRules,
+    trees: RankTrees,
+    row: int,
+    ids: memoryview,
+    before: memoryview,
+    after: memoryview,
 ) -> None:
     """Finish one row with plain integers; an update stops at the first node that stays as it is."""
-    width = len(ids)
+    nodes, root, first_leaf = trees.nodes.data, trees.n_pieces + row, trees.first_leaf
 
     def update(position: int, rank: int) -> None:
-        node, least = width + position, rank << 32 | position
-        while node and nodes[node] != least:
+        node, least = first_leaf + position, rank << 32 | position
+        while node >= root and nodes[node] != least:
             nodes[node], sibling = least, nodes[node ^ 1]
             if sibling < least:
                 least = sibling
             node >>= 1
 
-    while (merged := nodes[1] >> 32) != NOTHING:
-        at = nodes[1] & 0xFFFFFFFF
+    while (merged := nodes[root] >> 32) != NOTHING:
+        at = nodes[root] & 0xFFFFFFFF
         left, absorbed = before[at], after[at]
         right = after[absorbed]
         ids[at], ids[absorbed] = merged, NOTHING
