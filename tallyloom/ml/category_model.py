@@ -1,18 +1,21 @@
 """Models whose features are the codes of text categories."""
 
 import statistics
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom.concurrency import map_concurrently
 from tallyloom.ml.encoding import CodeTables
 from tallyloom.ml.fitted import Fitted
 from tallyloom.ml.store import ModelStore
 from tallyloom.ml.training import Examples, with_features
+from tallyloom.operators.joins import lookup
+from tallyloom.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,14 @@ class CategoryModel:
         return dict(sorted(named, key=lambda pair: -abs(pair[1])))
 
 
+def predict_per_combination(fitted: Fitted, coded: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a costly model's output to encoded rows, asking it once for all rows with equal codes."""
+    key = F.concat_ws(",", *columns).alias("_codes")
+    combinations = with_features(coded.select(*columns).distinct(), columns)
+    outputs = materialize(fitted.predict(combinations.select(key, "features")).drop("features"))
+    return lookup(coded.select("*", key), outputs, "_codes").drop("_codes")
+
+
 def cross_validate(estimator: Estimator, examples: Examples, metric: Column) -> float | None:
     """The mean of a metric over the folds, each predicted by a model fitted on the others."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.concurrency import run_concurrently
 from tallyloom.functions.arrays import highest_entries
 from tallyloom.functions.numeric import clip
-from tallyloom.ml.category_model import CategoryModel, cross_validate
+from tallyloom.ml.category_model import CategoryModel, cross_validate, predict_per_combination
 from tallyloom.ml.encoding import CodeTables
 from tallyloom.ml.fitted import Fitted
 from tallyloom.ml.metrics import measure, regression_metrics
@@ -68,17 +68,19 @@ def pay_forest_model(
         points = Examples.pooled(split, codes.columns).training(TEST_SET)
         return _test_figures(Fitted.fit(_least_squares(), points), examples, _errors())
 
-    trained, linear_test = run_concurrently(
+    forest, linear_test = run_concurrently(
         spark,
-        lambda: _train(_forest(trees=200, depth=10), codes, examples, store, _errors()),
+        lambda: Fitted.fit(_forest(trees=200, depth=10), examples.training(TEST_SET)),
         linear_figures,
     )
+    predicted = predict_per_combination(forest, examples.rows.drop("features"), codes.columns)
+    test = measure(predicted.where(F.col("split") == "test"), _errors()).first().asDict()
+    trained = CategoryModel(codes, forest, {"test": test})
+    trained.save(store)
     store.folder.report(
-        test=trained.details["test"],
-        linear_test=linear_test,
-        importances=trained.by_field(trained.fitted.importances()),
+        test=test, linear_test=linear_test, importances=trained.by_field(forest.importances())
     )
-    return _with_pay_range(trained.fitted.predict(examples.rows), "listing_id", "pay", "split")
+    return _with_pay_range(predicted, "listing_id", "pay", "split")
 
 
 def city_classifier(

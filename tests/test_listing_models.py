@@ -2,12 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
+from tallyloom.ml.category_model import predict_per_combination
+from tallyloom.ml.fitted import Fitted
 from tallyloom.plans.listings import models, queries, scoring
 from tallyloom.plans.listings.vocabulary import CATEGORY_FIELDS
 from tallyloom.sources.tables import read_table
-from tests.support import report, rows, write_table
+from tests.support import as_on_a_cluster, report, rows, write_table
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +72,22 @@ def test_the_forest_is_one_model_whose_trees_count_listings(spark, forest_pay, m
     assert mean_root == pytest.approx(forest_pay.where("split = 'train'").count(), rel=0.01)
 
 
+def test_a_model_is_asked_once_for_each_combination_of_codes(spark):
+    asked = spark.sparkContext.accumulator(0)
+
+    def weigh(features) -> float:
+        asked.add(1)
+        return float(features[0] * 10 + features[1])
+
+    spark.udf.register("weigh", weigh, "double")
+    model = SQLTransformer(statement="SELECT *, weigh(features) AS prediction FROM __THIS__")
+    coded = spark.range(60).selectExpr("id", "id % 2 AS first", "id % 3 AS second")
+    with as_on_a_cluster(spark):
+        found = rows(predict_per_combination(Fitted(model), coded, ["first", "second"]))
+    assert found == [(n, n % 2, n % 3, n % 2 * 10 + n % 3) for n in range(60)]
+    assert asked.value == 6
+
+
 def test_adverts_are_scored_by_the_saved_models_that_exist(
     spark, data_dir, model_dir, forest_pay, classified, output_dir
 ):
