@@ -2,6 +2,7 @@
 
 import statistics
 import uuid
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -70,3 +71,9 @@ def test_a_larger_grid_takes_no_more_passes(spark, examples):
         return len(context.statusTracker().getJobIdsForGroup(group))
 
     assert jobs_for([1, 2, 3, 4, 5, 6]) < 1.5 * jobs_for([1])
+
+
+def test_tuning_fits_only_the_winner_and_the_untuned_model_apart(examples):
+    with mock.patch.object(FittedClassifier, "fit", wraps=FittedClassifier.fit) as fit:
+        tuning = selection.tune(examples, "logistic", {"c_value": [0.001, 0.01]})
+    assert (fit.call_count, tuning.figures.count()) == (2, 2)
