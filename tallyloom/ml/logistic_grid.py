@@ -24,6 +24,9 @@ from tallyloom.ml.training import TEST_SET, Examples
 # Ship the task functions by value, so that executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# So many rows stay in a core's cache, and as many factors of at most 2 can't overflow.
+_CHUNK_ROWS = 512
+
 
 class Setting(NamedTuple):
     """Minimise ``c_value`` times the summed log loss plus half the squared weights."""
@@ -44,8 +47,9 @@ def f1_by_fold(
     rows = examples.training(TEST_SET).select("fold", "label", vector_to_array("features"))
     # One task for each core, since a pass over a partition is shorter than the start of a task.
     packed = rows.mapInArrow(_pack, "fold int, labels binary, design binary")
-    cached = packed.coalesce(rows.sparkSession.sparkContext.defaultParallelism).rdd
-    blocks = cached.persist(StorageLevel.MEMORY_AND_DISK).map(_unpack)
+    blocks = packed.coalesce(rows.sparkSession.sparkContext.defaultParallelism).rdd.map(_unpack)
+    # A serialised cache would be decompressed again in every pass.
+    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         moments = _training_moments(blocks, examples)
         folds = [fold for fold, (means, _) in moments.items() if 0 < means[-1] < 1]
@@ -57,7 +61,7 @@ def f1_by_fold(
         hits, marked = _total(blocks, _count_decisions, weights, held_out, threshold)
         return dict(zip(trials, (2 * hits / np.maximum(marked, 1)).tolist()))
     finally:
-        cached.unpersist()
+        blocks.unpersist()
 
 
 def _training_moments(blocks: RDD, examples: Examples) -> dict[int, tuple]:
@@ -123,23 +127,43 @@ def _unpack(block: Row) -> tuple:
 
 
 def _sum_powers(centres: np.ndarray, held_out: np.ndarray, block: tuple) -> np.ndarray:
+    """The sums of offsets and their squares, taken from one row and then moved to each centre."""
     fold, labels, design = block
-    offsets = np.column_stack([design[:, :-1], labels]) - centres[:, None]
-    return np.array([offsets.sum(axis=1), (offsets**2).sum(axis=1)]) * (held_out != fold)[:, None]
+    values = np.column_stack([design[:, :-1], labels])
+    offsets, shifts = values - values[0], values[0] - centres
+    drift, squares = offsets.sum(axis=0), (offsets**2).sum(axis=0)
+    moved = drift + len(values) * shifts
+    return np.array([moved, squares + (drift + moved) * shifts]) * (held_out != fold)[:, None]
 
 
 def _sum_losses(weights: np.ndarray, held_out: np.ndarray, block: tuple) -> np.ndarray:
     """The log loss, followed by its gradient, of every model that learns from a block."""
     fold, labels, design = block
-    learns, signs = held_out != fold, 1 - 2 * labels
-    against = weights[learns] @ design.T * signs
-    losses = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
+    learns, signs = held_out != fold, 1 - 2 * labels[:, None]
+    learners = weights[learns]
+    chunks = (slice(start, start + _CHUNK_ROWS) for start in range(0, len(labels), _CHUNK_ROWS))
     sums = np.zeros((len(weights), 1 + design.shape[1]))
-    sums[learns, 0] = losses.sum(axis=1)
-    sums[learns, 1:] = (np.exp(against - losses) * signs) @ design
+    sums[learns] = sum(_chunk_losses(learners, design[chunk] * signs[chunk]) for chunk in chunks)
     return sums
 
 
+def _chunk_losses(weights: np.ndarray, signed: np.ndarray) -> np.ndarray:
+    """Loss and gradient over a few rows, of which those of class 1 are negated.
+
+    A row's loss is ``max(m, 0) + log(1 + exp(-|m|))`` for its margin ``m``. One logarithm of a
+    product serves all rows, and the same factors give each row's chance of the wrong class.
+    """
+    against = signed @ weights.T
+    factors = np.exp(-np.abs(against))
+    factors += 1
+    losses = np.maximum(against, 0).sum(axis=0) + np.log(factors.prod(axis=0))
+    wrong = np.reciprocal(factors, out=factors)
+    wrong -= 0.5
+    np.copysign(wrong, against, out=wrong)
+    wrong += 0.5
+    return np.column_stack([losses, wrong.T @ signed])
+
+
 def _count_decisions(
     weights: np.ndarray, held_out: np.ndarray, threshold: float, block: tuple
 ) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import statistics
 import uuid
+from dataclasses import replace
 from unittest import mock
 
 import numpy as np
@@ -9,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.concurrency import map_concurrently
+from tallyloom.ml import logistic_grid
 from tallyloom.ml.metrics import binary_metrics
-from tallyloom.ml.training import Examples, with_features
+from tallyloom.ml.training import TEST_SET, Examples, with_features
 from tallyloom.plans.credit import selection
 from tallyloom.plans.credit.models import FAMILIES, FittedClassifier, predicts_default
 from tallyloom.sources.literals import small_table
@@ -77,3 +79,27 @@ def test_tuning_fits_only_the_winner_and_the_untuned_model_apart(examples):
     with mock.patch.object(FittedClassifier, "fit", wraps=FittedClassifier.fit) as fit:
         tuning = selection.tune(examples, "logistic", {"c_value": [0.001, 0.01]})
     assert (fit.call_count, tuning.figures.count()) == (2, 2)
+
+
+@pytest.mark.parametrize("scale", [0, 1, 1000])
+def test_losses_and_gradients_hold_for_any_margin(scale):
+    chance = np.random.default_rng(3)
+    design, labels = chance.normal(size=(2500, 4)), chance.integers(2, size=2500).astype(float)
+    weights = chance.normal(size=(2, 4)) * scale
+    learner, judged = logistic_grid._sum_losses(weights, np.array([2, 1]), (1, labels, design))
+    margins = design @ weights[0]
+    loss = (np.logaddexp(0, margins) - labels * margins).sum()
+    gradient = (np.exp(-np.logaddexp(0, -margins)) - labels) @ design
+    np.testing.assert_allclose(learner, [loss, *gradient], rtol=1e-11)
+    assert not judged.any()
+
+
+def test_only_logistic_fits_are_cut_to_one_task_a_core(spark, examples):
+    cores = spark.sparkContext.defaultParallelism
+    spread = replace(examples, points=examples.points.repartition(3 * cores))
+    with mock.patch.object(FittedClassifier, "fit") as fit:
+        for family in ("logistic", "forest"):
+            selection._fit(spread, family, {}, TEST_SET)
+    logistic, forest = (call.args[1] for call in fit.call_args_list)
+    assert (logistic.rdd.getNumPartitions(), forest.rdd.getNumPartitions()) == (cores, 3 * cores)
+    assert logistic.count() == examples.training_size(TEST_SET)
