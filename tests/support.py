@@ -64,6 +64,23 @@ def as_on_a_cluster(spark: SparkSession):
         yield
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Compute a frame and count the rows that the shuffles of its plan wrote."""
+
+    def written(node) -> int:
+        kind = node.nodeName()
+        if kind == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStage"):
+            return written(node.plan())
+        own = node.longMetric("shuffleRecordsWritten").value() if kind == "Exchange" else 0
+        children = node.children()
+        return own + sum(written(children.apply(place)) for place in range(children.size()))
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data root."""
     with duckdb.connect() as connection:
