Total ratings after the catalog join in movie_audience_tasks

Symptom: movie_audience_tasks wrote and read 134 MB of shuffle for 44 MB of input (5 million ratings).
Evidence: Totals by movie and viewer profile hardly shrank the ratings, and were shuffled twice: 2.5 million rows (49 MB) to be summed, then 1.2 million (29 MB) to meet the catalog.
Fix: Look the catalog up first, with the bounded broadcast for popular movies, and total by genre list; only recent romances stay apart. So that tasks hold no more than before, these joins hash their smaller side while its partitions are within the advisory size. movie_report_database shares this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 342 -> 328 s, shuffle 1.34 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.57 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 654 -> 67 MB; at 6 GB of input CPU 1148 -> 1025 s, shuffle 8.53 -> 5.35 GB, spill 1.06 -> 0.00 GB, read 1.67 -> 3.42 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 1107 -> 134 MB; with hot keys, at 1 GB of input CPU 334 -> 355 s, shuffle 1.17 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.63 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 621 -> 84 MB.

@@ -1,12 +1,16 @@
 """Joins and merges that hold up under hot keys."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.sizing import broadcast_rows, fits_broadcast
 from tallyloom.operators.skew import hot_keys, popular_keys, sample_keys
+from tallyloom.session import changed_settings
+
+HASH_JOIN_LIMIT_SETTING = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 
 
 def lookup(
@@ -72,6 +76,17 @@ def lookup_both(
     return of_head.unionByName(of_tail)
 
 
+def bounded_hash_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the joins that run in a block hash their smaller side instead of sorting both.
+
+    Spark does so only if no shuffled partition of that side exceeds the advisory partition size,
+    or the session's own limit if it sets one. Larger joins still sort, and so can spill.
+    """
+    advisory_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    limit = spark.conf.get(HASH_JOIN_LIMIT_SETTING, advisory_size)
+    return changed_settings(spark, {HASH_JOIN_LIMIT_SETTING: limit})
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.operators import skew
-from tallyloom.plans.movies import queries
+from tallyloom.operators import joins, skew
+from tallyloom.plans.movies import audiences, jobs, queries
+from tallyloom.plans.movies.inputs import load_movie_tables
 from tallyloom.session import changed_settings
 from tests.support import as_on_a_cluster, assert_matches_sql, rows, shuffled_rows, write_table
 
@@ -33,7 +34,13 @@ def test_ratings_of_popular_movies_are_shuffled_once(spark, tmp_path):
     assert len(RATINGS) <= shuffled_rows(enriched) < 1.4 * len(RATINGS)
 
 
-@pytest.mark.parametrize("query", [queries.ratings_enriched])
+def test_only_recent_romances_are_totalled_movie_by_movie(spark, tmp_path):
+    totals = audiences.catalog_totals_by_profile(load_movie_tables(spark, write_tables(tmp_path)))
+    assert rows(totals.select("movie_id").dropna().distinct()) == [(n,) for n in range(3, 300, 6)]
+    assert rows(totals.agg(F.sum("n"))) == [(len(RATINGS),)]
+
+
+@pytest.mark.parametrize("query", [queries.ratings_enriched, jobs.movie_audience_tasks])
 def test_nulls_repeats_and_unknown_ids_count_alike_for_popular_and_rare_movies(
     spark, tmp_path, query
 ):
@@ -44,7 +51,7 @@ def test_nulls_repeats_and_unknown_ids_count_alike_for_popular_and_rare_movies(
     assert_matches_sql(spark, query, write_tables(tmp_path, movies, viewers, ratings))
 
 
-@pytest.mark.parametrize("query", [queries.ratings_enriched])
+@pytest.mark.parametrize("query", [queries.ratings_enriched, jobs.movie_audience_tasks])
 @pytest.mark.parametrize(
     "ratings",
     [[], RATINGS[::5], RATINGS[1::5], [(1, 999, 3.0, 0)] * 9],
@@ -66,3 +73,14 @@ def test_popular_keys_are_bounded_and_worth_a_pass(spark):
     sample = spark.range(4000).select(F.expr("if(id % 2 = 0, id % 4, id % 1000)").alias("key"))
     assert rows(skew.popular_keys(sample, "key", 3)) == [(0,), (1,), (2,)]
     assert skew.popular_keys(sample.where("key % 2 = 1"), "key", 3) is None
+
+
+@pytest.mark.parametrize(("size", "join"), [("1m", "ShuffledHashJoin"), ("100", "SortMergeJoin")])
+def test_only_small_partitions_are_hashed(spark, capsys, size, join):
+    joined = spark.range(8000).join(spark.range(2000), "id")
+    advisory_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": size}
+    with changed_settings(spark, advisory_size), joins.bounded_hash_joins(spark):
+        assert len(joined.collect()) == 2000
+    joined.explain()
+    assert join in capsys.readouterr().out.partition("Initial Plan")[0]
+    assert spark.conf.get(joins.HASH_JOIN_LIMIT_SETTING, None) is None
