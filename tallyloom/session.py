Count lines while parsing them in movie_files_ingest

Symptom: movie_files_ingest read 22.7 million rows for 5.7 million lines.
Evidence: Each text file was scanned once to be parsed and again, in a job of its own, only to count its lines.
Fix: Count the lines with an observation in the pass that writes the table. That pass runs in a copy of the session, because in Spark 4.1 an observation leaves its session unserialisable and breaks later model jobs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 382 -> 402 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 2.59 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 1537 -> 1534 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 29.30 -> 16.23 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 402 -> 391 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 2.58 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -32,6 +32,15 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_for_observing(spark: SparkSession) -> SparkSession:
+    """A copy of a session, with all its settings, for frames that carry an ``Observation``.
+
+    In Spark 4.1 a session that has served one can't be serialised any more, so that logistic
+    models fitted in it afterwards fail to predict.
+    """
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -3,11 +3,16 @@
 import json
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrameReader
 
 from tallyloom.plans.movies import jobs, queries
+from tallyloom.session import changed_settings
 from tallyloom.sources.database import Database
 from tallyloom.sources.workspace import materialize
 from tests.support import json_lines, report, rows, run_sql, write_table
@@ -38,6 +43,38 @@ def test_ingest_counts_bad_lines_and_keeps_text_intact(spark, files_dir, output_
     assert queries.rating_distribution(spark, output_dir).count() == 3
 
 
+def test_ingest_reads_each_text_file_once(spark, files_dir):
+    read_text = DataFrameReader.text
+    with mock.patch.object(DataFrameReader, "text", autospec=True, side_effect=read_text) as reads:
+        jobs.movie_files_ingest(spark, files_dir).collect()
+    assert sorted(Path(call.args[1]).name for call in reads.call_args_list) == sorted(FILES)
+
+
+def test_ingest_counts_files_without_a_good_line(spark, tmp_path):
+    # Made up for the test: an empty file, empty lines, and a repeated line that is cut short.
+    for name, content in {"movies.dat": "", "users.dat": "\n\n", "ratings.dat": "1\n1\n1"}.items():
+        (tmp_path / name).write_text(content)
+    assert rows(jobs.movie_files_ingest(spark, str(tmp_path))) == [
+        ("movie_ratings", 3, 0, 3, 0),
+        ("movies", 0, 0, 0, 0),
+        ("viewers", 2, 0, 2, 0),
+    ]
+
+
+def test_ingest_follows_the_settings_of_its_session(spark, files_dir, output_dir):
+    with changed_settings(spark, {"spark.sql.parquet.compression.codec": "gzip"}):
+        jobs.movie_files_ingest(spark, files_dir, output_dir=output_dir)
+    assert list(Path(output_dir, "movies.parquet").glob("*.gz.parquet"))
+
+
+def test_models_still_predict_after_an_ingest(spark, files_dir):
+    jobs.movie_files_ingest(spark, files_dir).collect()
+    labelled = spark.range(4, numPartitions=1).selectExpr("id", "double(id > 1) AS label")
+    examples = VectorAssembler(inputCols=["id"], outputCol="features").transform(labelled)
+    predicted = LogisticRegression(maxIter=3).fit(examples).transform(examples)
+    assert rows(predicted.select("id", "prediction")) == rows(labelled)
+
+
 def test_strict_ingest_fails_on_a_bad_line(spark, files_dir):
     with pytest.raises(PySparkException, match="Bad line in movies.dat"):
         jobs.movie_files_ingest(spark, files_dir, strict=True)
